@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal or E-notation number with optional sign and outer whitespace.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Optional outer whitespace, at most one leading apostrophe, then a decimal or E-notation number
+# with an optional sign; group 1 is the number.
+NUMBER_CELL = r"^\s*'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def clean_numeric_text(cell: Column) -> Column:
-    """Blank -> null; drop one leading apostrophe; a decimal or E-notation number -> double, else null."""
-    stripped = F.trim(cell)
-    unquoted = F.regexp_replace(stripped, r"^'", "")
-    return (
-        F.when(stripped == "", F.lit(None).cast("double"))
-        .when(unquoted.rlike(NUMBER_PATTERN), F.trim(unquoted).try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    """Blank -> null; drop one leading apostrophe; a decimal or E-notation number -> double, else
+    null. One regex extraction and one cast per cell keeps wide tables inside generated code."""
+    return F.regexp_extract(cell, NUMBER_CELL, 1).try_cast("double")
