@@ -145,3 +145,35 @@ def assign_ordinals(df: DataFrame, partition: Sequence[str], order: str, tie_bre
     joined = with_blk.join(offsets, cond, "inner")
     inside = Window.partitionBy(*partition, blk).orderBy(order, *tie_break)
     return joined.select(*df.columns, (F.col("__off") + F.row_number().over(inside) - 1).alias(name))
+
+
+def running_totals(df: DataFrame, partition: Sequence[str], order: str, values: Mapping[str, Column],
+                   block_size: int = 1 << 16) -> DataFrame:
+    """For each row, per value: the sum over earlier rows of its partition (``<name>_before``,
+    ordered by the integer ``order`` column) and over the whole partition (``<name>_total``).
+
+    Computed in two levels, like ``assign_ordinals``: block sums (one row per ``block_size``
+    order values) get their running offsets from a small window, and rows add the sum of earlier
+    rows inside their block. No task ever holds a whole partition, so one huge key is fine.
+    """
+    partition = list(partition)
+    names = list(values)
+    blk = "__block"
+    base = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size))) \
+        .withColumns({f"__v_{n}": values[n] for n in names})
+    sums = base.groupBy(*partition, blk).agg(*[F.sum(f"__v_{n}").alias(f"__s_{n}") for n in names])
+    before = Window.partitionBy(*partition).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*partition)
+    offsets = sums.select(
+        *[F.col(c).alias(f"__k_{i}") for i, c in enumerate(partition)], F.col(blk).alias("__kb"),
+        *[F.coalesce(F.sum(f"__s_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in names],
+        *[F.sum(f"__s_{n}").over(whole).alias(f"{n}_total") for n in names])
+    cond = [base[c].eqNullSafe(offsets[f"__k_{i}"]) for i, c in enumerate(partition)]
+    cond.append(base[blk] == offsets["__kb"])
+    joined = base.join(offsets, cond, "inner")
+    inside = Window.partitionBy(*partition, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    out = [F.col(c) for c in df.columns]
+    out += [(F.col(f"__o_{n}") + F.coalesce(F.sum(f"__v_{n}").over(inside), F.lit(0))).alias(f"{n}_before")
+            for n in names]
+    out += [F.col(f"{n}_total") for n in names]
+    return joined.select(*out)

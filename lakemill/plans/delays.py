@@ -49,3 +49,37 @@ def flight_delay_analysis_job(spark: SparkSession, csv_path: str, out: str | Non
             frame.coalesce(1).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
             results[name] = spark.read.parquet(f"{out.rstrip('/')}/{name}")
     return results
+
+
+# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+
+_NUMERIC_COLUMNS = ["year", "month", "arr_flights", "arr_del15", "carrier_ct", "weather_ct", "nas_ct",
+                    "security_ct", "late_aircraft_ct", "arr_cancelled", "arr_diverted", "arr_delay",
+                    "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
+_TEXT_COLUMNS = ["carrier", "carrier_name", "airport", "airport_name"]
+
+DELAY_PROFILE_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS count, AVG({c}) AS mean, "
+     f"STDDEV_SAMP({c}) AS stddev, CAST(MIN({c}) AS DOUBLE) AS min_num, CAST(MAX({c}) AS DOUBLE) AS max_num, "
+     f"CAST(NULL AS VARCHAR) AS min_str, CAST(NULL AS VARCHAR) AS max_str FROM delay_causes"
+     for c in _NUMERIC_COLUMNS]
+    + [f"SELECT '{c}', CAST(COUNT({c}) AS BIGINT), NULL, NULL, NULL, NULL, MIN({c}), MAX({c}) FROM delay_causes"
+       for c in _TEXT_COLUMNS])
+
+TOP_CARRIERS_BY_MEAN_DELAY_SQL = """
+SELECT carrier_name, AVG(arr_delay) AS Average_Delays FROM delay_causes GROUP BY 1
+ORDER BY Average_Delays DESC NULLS LAST, carrier_name LIMIT 5"""
+
+TOP_AIRPORTS_BY_CANCELLATIONS_SQL = """
+SELECT airport, airport_name, SUM(arr_cancelled) AS Cancellation_Count FROM delay_causes GROUP BY 1, 2
+ORDER BY Cancellation_Count DESC NULLS LAST, airport, airport_name LIMIT 3"""
+
+DELAY_CAUSE_RANKING_SQL = """
+WITH t AS (SELECT SUM(carrier_delay) AS c, SUM(weather_delay) AS w, SUM(nas_delay) AS n,
+                  SUM(security_delay) AS s, SUM(late_aircraft_delay) AS l FROM delay_causes)
+SELECT reason, total_delay FROM (
+  SELECT 'Carrier' AS reason, c AS total_delay FROM t UNION ALL SELECT 'Weather', w FROM t
+  UNION ALL SELECT 'NAS', n FROM t UNION ALL SELECT 'Security', s FROM t UNION ALL SELECT 'Late_Aircraft', l FROM t)
+ORDER BY total_delay DESC NULLS LAST, reason"""
+
+MAIN_DELAY_CAUSE_SQL = DELAY_CAUSE_RANKING_SQL + " LIMIT 1"

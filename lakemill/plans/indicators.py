@@ -51,3 +51,28 @@ def indicator_series_job(spark: SparkSession, wide: DataFrame, out: str,
 
 def indicator_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicator_series_job(spark, _indicators(spark, tables_dir), fresh_dir(spark, "indicator_series"))
+
+
+# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+
+_YEARS = [f"y{y}" for y in range(1960, 2025)]
+_CELL = r"^\s*'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
+def _cell_sql(col: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({col}, '{_CELL.replace(chr(39), chr(39) * 2)}', 1), '') AS DOUBLE)"
+
+
+CLEAN_NUMERIC_CELLS_SQL = ("SELECT country_name, country_code, indicator_name, indicator_code, "
+                           + ", ".join(f"{_cell_sql(c)} AS {c}" for c in _YEARS) + " FROM indicators")
+
+INDICATOR_SERIES_SQL = f"""
+WITH w AS ({CLEAN_NUMERIC_CELLS_SQL}
+           WHERE indicator_code IN ({', '.join(f"'{c}'" for c in DEFAULT_CODES)})),
+l AS (UNPIVOT w ON {', '.join(_YEARS)} INTO NAME ycol VALUE value),
+k AS (SELECT country_name, country_code, indicator_name, indicator_code,
+             CAST(substr(ycol, 2) AS INTEGER) AS year, value FROM l
+      WHERE value IS NOT NULL AND CAST(substr(ycol, 2) AS INTEGER) BETWEEN 1960 AND 2024),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                                   ORDER BY value, country_name, indicator_name) AS rn FROM k)
+SELECT country_name, country_code, indicator_name, indicator_code, year, value FROM r WHERE rn = 1"""

@@ -56,3 +56,26 @@ def stream_service_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_service_metrics_job(spark, stream, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/out")
+
+
+# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+
+_METRICS = """
+    SELECT function_name,
+           make_timestamp(CAST(floor(epoch_us(start_time) / 300000000) * 300000000 AS BIGINT)) AS window_start,
+           make_timestamp(CAST(floor(epoch_us(start_time) / 300000000) * 300000000 + 300000000 AS BIGINT)) AS window_end,
+           AVG(duration_ms) AS avg_duration_ms, CAST(COUNT(*) AS BIGINT) AS invocations,
+           CAST(COUNT(*) FILTER (WHERE is_error) AS BIGINT) AS errors
+    FROM function_invocations GROUP BY 1, 2, 3"""
+
+SERVICE_METRICS_5MIN_SQL = _METRICS
+
+ERROR_RATE_ALARM_SQL = f"""
+WITH m AS ({_METRICS})
+SELECT function_name, window_start, invocations, errors, errors * 100.0 / invocations AS error_rate,
+       errors * 100 > invocations AS breach FROM m"""
+
+SUM_RESULTS_FROM_LOGS_SQL = r"""
+SELECT function_name, request_id, start_time,
+       CAST(regexp_extract(log_message, 'The sum result is (-?[0-9]+(?:\.[0-9]+)?)', 1) AS DOUBLE) AS sum_result
+FROM function_invocations WHERE regexp_matches(log_message, 'The sum result is (-?[0-9]+(?:\.[0-9]+)?)')"""

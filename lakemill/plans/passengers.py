@@ -98,3 +98,93 @@ def quality_gated_passenger_load(spark: SparkSession, tables_dir: str) -> DataFr
     db = "pq_" + out.rsplit("/", 1)[-1][:12]
     return quality_gated_load_job(spark, table_path(tables_dir, "passengers"), f"{out}/kept", database=db,
                                   rule_report=f"{out}/rule_outcomes")
+
+
+# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+
+_BANDED = """
+    SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Fare, Embarked,
+           CAST(SibSp + Parch + 1 AS INTEGER) AS family_size,
+           CASE WHEN Age < 5 THEN 'baby' WHEN Age < 18 THEN 'teenagers' WHEN Age < 28 THEN 'youth'
+                WHEN Age < 40 THEN 'adults' WHEN Age < 65 THEN 'middle-aged' ELSE 'elderly' END AS age_groups
+    FROM passengers WHERE Age IS NOT NULL"""
+
+
+def _rate(pos: str, total: str) -> str:
+    """pos / total rounded half up at 4 places, in exact integer arithmetic."""
+    return f"CAST(({pos} * 20000 + {total}) // (2 * {total}) AS DOUBLE) / 10000.0"
+
+
+PASSENGER_CLEAN_LOAD_SQL = """
+SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Fare, Embarked,
+       CAST(SibSp + Parch + 1 AS INTEGER) AS family_size
+FROM passengers WHERE Age IS NOT NULL"""
+
+PASSENGER_AGE_BANDS_SQL = _BANDED
+
+SURVIVAL_BY_AGE_BAND_SQL = f"""
+WITH b AS ({_BANDED}),
+g AS (SELECT age_groups, COUNT(*) FILTER (WHERE Survived = 1) AS s, COUNT(*) FILTER (WHERE Survived = 0) AS n,
+             COUNT(*) AS t FROM b GROUP BY 1)
+SELECT age_groups, CAST(s AS BIGINT) AS Survivors, CAST(n AS BIGINT) AS Non_Survivors,
+       CAST(t AS BIGINT) AS Total_People, {_rate('s', 't')} AS Survival_Rate FROM g"""
+
+SURVIVAL_BY_CLASS_SQL = f"""
+WITH b AS ({_BANDED}),
+g AS (SELECT Pclass, COUNT(*) FILTER (WHERE Survived = 1) AS s, COUNT(*) FILTER (WHERE Survived = 0) AS n,
+             COUNT(*) AS t, AVG(Fare) AS f FROM b GROUP BY 1)
+SELECT Pclass, CAST(s AS BIGINT) AS Survivors, CAST(n AS BIGINT) AS Non_Survivors,
+       CAST(t AS BIGINT) AS Total_Class_People, ROUND(f, 4) AS Average_Fare, {_rate('s', 't')} AS Survival_Rate
+FROM g ORDER BY Pclass NULLS FIRST"""
+
+SURVIVAL_BY_SEX_SQL = f"""
+WITH b AS ({_BANDED}),
+g AS (SELECT Sex, COUNT(*) AS t, COUNT(*) FILTER (WHERE Survived = 1) AS s FROM b GROUP BY 1)
+SELECT Sex, CAST(t AS BIGINT) AS Total, CAST(s AS BIGINT) AS Survivors, {_rate('s', 't')} AS Survival_Rate FROM g"""
+
+SURVIVAL_BY_FAMILY_SIZE_SQL = f"""
+WITH b AS ({_BANDED}),
+g AS (SELECT family_size, COUNT(*) AS t, COUNT(*) FILTER (WHERE Survived = 1) AS s FROM b GROUP BY 1)
+SELECT family_size, CAST(t AS BIGINT) AS Total, CAST(s AS BIGINT) AS Survivors, {_rate('s', 't')} AS Survival_Rate
+FROM g ORDER BY family_size NULLS FIRST"""
+
+_RULE_FAILS = [
+    ("ColumnExists \"PassengerID\"", "FALSE"),
+    ("ColumnExists \"Survived\"", "FALSE"),
+    ("ColumnExists \"Pclass\"", "FALSE"),
+    ("ColumnExists \"Sex\"", "FALSE"),
+    ("ColumnExists \"Embarked\"", "FALSE"),
+    ("IsComplete \"PassengerID\"", "PassengerId IS NULL"),
+    ("IsComplete \"Age\"", "Age IS NULL"),
+    ("IsComplete \"Fare\"", "Fare IS NULL"),
+    ("IsComplete \"Embarked\"", "Embarked IS NULL"),
+    ("ColumnValues \"Age\" between 0 and 100", "COALESCE(NOT (Age > 0 AND Age < 100), TRUE)"),
+    ("ColumnValues \"Survived\" in [0, 1]", "COALESCE(Survived NOT IN (0, 1), TRUE)"),
+    ("ColumnValues \"Pclass\" in [1, 2, 3]", "COALESCE(Pclass NOT IN (1, 2, 3), TRUE)"),
+    ("ColumnValues \"Embarked\" in [\"Q\", \"C\", \"S\"]", "COALESCE(Embarked NOT IN ('Q', 'C', 'S'), TRUE)"),
+]
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+PASSENGER_RULE_OUTCOMES_SQL = f"""
+WITH b AS ({_BANDED}),
+r AS ({' UNION ALL '.join(
+    f"SELECT {i} AS pos, {_sql_text(t)} AS rule, CAST(COUNT(*) FILTER (WHERE {f}) AS BIGINT) AS failed_rows FROM b"
+    for i, (t, f) in enumerate(_RULE_FAILS))})
+SELECT rule, CASE WHEN failed_rows = 0 THEN 'Passed' ELSE 'Failed' END AS outcome, failed_rows FROM r ORDER BY pos"""
+
+_ROW_FAILS = "list_filter([" + ", ".join(
+    f"CASE WHEN {f} THEN {_sql_text(t)} END" for t, f in _RULE_FAILS) + "], lambda x: x IS NOT NULL)"
+
+PASSENGER_ROW_OUTCOMES_SQL = f"""
+WITH b AS ({_BANDED}), r AS (SELECT *, {_ROW_FAILS} AS DataQualityRulesFail FROM b)
+SELECT *, CASE WHEN len(DataQualityRulesFail) > 0 THEN 'Failed' ELSE 'Passed' END AS DataQualityEvaluationResult FROM r"""
+
+QUALITY_GATED_PASSENGER_LOAD_SQL = f"""
+WITH b AS ({_BANDED}), r AS (SELECT *, len({_ROW_FAILS}) > 0 AS failed FROM b),
+ok AS (SELECT PassengerId FROM r WHERE PassengerId IS NOT NULL GROUP BY 1 HAVING NOT bool_or(failed))
+SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Fare, Embarked, family_size, age_groups
+FROM r WHERE PassengerId IN (SELECT PassengerId FROM ok)"""

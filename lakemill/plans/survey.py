@@ -107,3 +107,44 @@ def first_respondents(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def replicate_countries(spark: SparkSession, tables_dir: str, n: int = 3, flatten: bool = True) -> DataFrame:
     return relational.repeat_rows(_survey(spark, tables_dir), "Country", n, flatten, keep=["ResponseId"])
+
+
+# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+
+_LOOKUP = "(VALUES " + ", ".join(f"('{i}', '{c}')" for i, c in COUNTRY_LOOKUP) + ") AS l(ResponseId, lookup_country)"
+
+RESPONDENT_LOOKUP_JOIN_SQL = f"""
+SELECT s.ResponseId, s.Country, l.lookup_country FROM survey_responses s JOIN {_LOOKUP} ON s.ResponseId = l.ResponseId"""
+
+COUNTRY_NAME_LENGTHS_SQL = """
+SELECT ResponseId, Country, CAST(length(Country) AS INTEGER) AS name_length FROM survey_responses"""
+
+COUNTRY_NAME_LENGTH_JOIN_SQL = f"""
+SELECT s.ResponseId, s.Country, l.lookup_country, CAST(length(s.Country) AS INTEGER) AS name_length
+FROM survey_responses s JOIN {_LOOKUP} ON length(s.Country) = length(l.lookup_country)"""
+
+RESPONDENTS_PER_COUNTRY_SQL = """
+SELECT Country, CAST(COUNT(*) AS BIGINT) AS respondents FROM survey_responses GROUP BY 1"""
+
+MEAN_PAY_BY_COUNTRY_SQL = """
+SELECT Country, AVG(ConvertedCompYearly) AS avg_comp FROM survey_responses GROUP BY 1"""
+
+TOP_COUNTRY_BY_MEAN_PAY_SQL = """
+SELECT Country, AVG(ConvertedCompYearly) AS avg_comp FROM survey_responses WHERE Country IS NOT NULL
+GROUP BY 1 HAVING AVG(ConvertedCompYearly) IS NOT NULL ORDER BY avg_comp DESC, Country LIMIT 1"""
+
+RESPONDENT_IDS_BY_COUNTRY_SQL = """
+SELECT Country, list(ResponseId ORDER BY ResponseId) AS ids FROM survey_responses GROUP BY 1"""
+
+RESPONDENT_IDS_JOINED_SQL = """
+SELECT Country, string_agg(ResponseId, '#' ORDER BY ResponseId) AS ids FROM survey_responses GROUP BY 1"""
+
+COUNT_HIGH_EARNERS_SQL = f"""
+SELECT CAST(COUNT(*) FILTER (WHERE ConvertedCompYearly > {HIGH_PAY_THRESHOLD}) AS BIGINT) AS high_earners
+FROM survey_responses"""
+
+FIRST_RESPONDENTS_SQL = """
+SELECT ResponseId, Country FROM survey_responses ORDER BY ResponseId LIMIT 10"""
+
+REPLICATE_COUNTRIES_SQL = """
+SELECT ResponseId, Country FROM survey_responses, range(3)"""

@@ -148,3 +148,72 @@ def trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     trip_reports_job(spark, tables_dir, table_path(tables_dir, "taxi_zones"), out,
                      mode="overwrite", trips_glob="trips.parquet")
     return _cleaned(spark, tables_dir)
+
+
+# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+
+_CLEAN_TRIPS = """
+    SELECT *, tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
+           strftime(timezone('UTC', tpep_pickup_datetime), '%Y-%m-%d') AS pickup_date
+    FROM trips WHERE trip_distance IS NOT NULL AND trip_distance >= 0"""
+
+CLEAN_TRIPS_SQL = _CLEAN_TRIPS
+
+WEEKEND_TRIPS_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS})
+SELECT VendorID, pickup_date, pickup_ts, trip_distance, fare_amount, total_amount
+FROM c WHERE dayofweek(timezone('UTC', pickup_ts)) IN (0, 6)"""
+
+TRIP_DISTANCE_BUCKETS_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS})
+SELECT CAST(CASE WHEN trip_distance < 1 THEN 0 WHEN trip_distance < 5 THEN 1 WHEN trip_distance < 10 THEN 2
+                 WHEN trip_distance < 15 THEN 3 ELSE 4 END AS INTEGER) AS bucket_order,
+       pickup_date, CAST(COUNT(*) AS BIGINT) AS number_of_trips
+FROM c GROUP BY 1, 2"""
+
+HOURLY_TRIP_TOTALS_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS})
+SELECT date_trunc('hour', timezone('UTC', pickup_ts)) AS trip_hour, pickup_date,
+       SUM(fare_amount) AS total_fare_hourly, CAST(COUNT(*) AS BIGINT) AS total_trip_hourly
+FROM c GROUP BY 1, 2"""
+
+TRIP_ENDPOINT_DISTANCE_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS}),
+j AS (
+  SELECT c.pickup_date, pz.longitude AS pickup_longitude, pz.latitude AS pickup_latitude,
+         dz.longitude AS dropoff_longitude, dz.latitude AS dropoff_latitude
+  FROM c LEFT JOIN taxi_zones pz ON c.PULocationID = pz.LocationID
+         LEFT JOIN taxi_zones dz ON c.DOLocationID = dz.LocationID),
+h AS (
+  SELECT *, (1 - cos(radians(dropoff_latitude) - radians(pickup_latitude))
+             + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+             * (1 - cos(radians(dropoff_longitude) - radians(pickup_longitude)))) / 2 AS h FROM j)
+SELECT pickup_date, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
+       2 * 6371.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 WHEN h < 0 THEN 0.0 ELSE h END)) AS Haversine_Distance
+FROM h"""
+
+TRIP_DURATION_SPEED_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS}),
+m AS (SELECT pickup_date, trip_distance,
+             (floor(epoch_us(dropoff_ts) / 1000000) - floor(epoch_us(pickup_ts) / 1000000)) / 60.0 AS minutes
+      FROM c)
+SELECT pickup_date, trip_distance, minutes AS trip_duration_minutes,
+       trip_distance / NULLIF(minutes, 0) AS trip_speed
+FROM m"""
+
+CONGESTION_PEAK_HOURS_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS})
+SELECT CAST(hour(timezone('UTC', pickup_ts)) AS INTEGER) AS pickup_hour, pickup_date,
+       CAST(COUNT(*) AS BIGINT) AS "count"
+FROM c WHERE cbd_congestion_fee > 0 GROUP BY 1, 2 ORDER BY "count" DESC, pickup_hour, pickup_date"""
+
+TWO_LEG_ZONE_FLOWS_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS}),
+a AS (SELECT PULocationID AS i, DOLocationID AS k, COUNT(*) AS v FROM c GROUP BY 1, 2)
+SELECT a.i AS from_zone, b.k AS to_zone, CAST(SUM(a.v * b.v) AS BIGINT) AS two_leg_trips
+FROM a JOIN a AS b ON a.k = b.i GROUP BY 1, 2"""
+
+TRIP_TABLE_SQL = """
+SELECT *, strftime(timezone('UTC', tpep_pickup_datetime), '%Y-%m-%d') AS pickup_date FROM trips"""
+
+RAW_TRIPS_SQL = "SELECT * FROM trips"

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# Partitions registered per ALTER TABLE statement.
+PARTITIONS_PER_STATEMENT = 500
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -89,17 +92,19 @@ def sync_partitions(spark: SparkSession, name: str, path: str, partition_cols: S
     on_disk = list_partition_dirs(spark, path, partition_cols, exclude)
     known = {tuple(sorted(_parse_spec(r[0]).items())) for r in spark.sql(
         f"SHOW PARTITIONS {_qualified(name)}").collect()}
-    added = 0
     seen = set()
+    specs = []
     for values, location in on_disk:
         spec_key = tuple(sorted(values.items()))
         seen.add(spec_key)
         if spec_key in known:
             continue
         spec = ", ".join(f"{_quote(k)} = {_literal(v)}" for k, v in values.items())
-        spark.sql(f"ALTER TABLE {_qualified(name)} ADD IF NOT EXISTS PARTITION ({spec}) "
-                  f"LOCATION {_literal(location)}")
-        added += 1
+        specs.append(f"PARTITION ({spec}) LOCATION {_literal(location)}")
+    for i in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+        chunk = " ".join(specs[i:i + PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {_qualified(name)} ADD IF NOT EXISTS {chunk}")
+    added = len(specs)
     missing = [dict(k) for k in known - seen]
     for spec in missing:
         log.warning("partition %s of %s no longer exists on storage; kept in the catalog", spec, name)
