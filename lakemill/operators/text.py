@@ -131,7 +131,10 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
                             (F.size(segs) - 1 + starts).alias("__h"))
     counted = running_totals(per_line, [doc], order, {"heads": F.col("__h"), "lines": F.lit(1)})
     last_line = F.col("lines_before") == F.col("lines_total") - 1
-    piece_of = lambda k: F.col("heads_before") + k + F.col("__h0")
+
+    def piece_of(k: Column) -> Column:
+        return F.col("heads_before") + k + F.col("__h0")
+
     seg_rows = counted.select(
         doc, order, F.col("heads_before"), F.col("__h0"), last_line.alias("__last"),
         F.size("__segs").alias("__n"), F.posexplode("__segs").alias("__k", "__seg"))

@@ -94,21 +94,25 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
 
 
 def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out: str,
-                     mode: str = "append", checkpoint: str | None = None,
+                     mode: str = "append", incremental: bool = True, checkpoint: str | None = None,
                      trips_glob: str | None = None) -> dict[str, str]:
-    """Read new trip files, clean them once, write the seven date-partitioned reports.
+    """Read trip files, clean them once, write the seven date-partitioned reports.
 
-    Input files are tracked by a file-stream checkpoint (by default beside ``out``), so a rerun
-    reads only files added since the last run. ``mode`` is the write mode of the first batch of a
-    run ("overwrite" replaces earlier report folders, "append" adds to them).
+    With ``incremental`` the input files are tracked by a file-stream checkpoint (by default
+    beside ``out``), so a rerun reads only files added since the last run; otherwise every run
+    reads all files. ``mode`` is the write mode: "append" adds rows to the report folders,
+    "overwrite" replaces the pickup dates it writes.
     """
     pin_utc(spark)
     zones = spark.read.parquet(zones_path)
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_SCHEMAS}
+    options = {"pathGlobFilter": trips_glob} if trips_glob else {}
+    if not incremental:
+        raw = spark.read.schema(ops.TRIP_SCHEMA).options(**options).parquet(trips_dir)
+        write_trip_reports(ops.clean_trips(raw), zones, out, mode=mode)
+        return paths
     checkpoint = checkpoint or f"{out.rstrip('/')}/_progress"
-    reader = spark.readStream.schema(ops.TRIP_SCHEMA)
-    if trips_glob:
-        reader = reader.option("pathGlobFilter", trips_glob)
-    stream = reader.parquet(trips_dir)
+    stream = spark.readStream.schema(ops.TRIP_SCHEMA).options(**options).parquet(trips_dir)
     state = {"mode": mode}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +122,7 @@ def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out:
     query = (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return {name: f"{out.rstrip('/')}/{name}" for name in REPORT_SCHEMAS}
+    return paths
 
 
 # Declared columns of each written report, for reading the folders back.

@@ -129,6 +129,8 @@ def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     are skipped.
     """
     opts = dict(options or {})
+    if not partition_cols:
+        opts.setdefault("recursiveFileLookup", "true")
     if fmt == "parquet":
         opts.setdefault("mergeSchema", "true")
     if fmt == "csv":

@@ -76,7 +76,9 @@ def write_csv_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: s
     out = df.hint("rebalance", *keys)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    out.write.mode(mode).options(**CSV_OPTIONS).partitionBy(*keys).csv(path)
+    # Overwrite replaces only the key values present in ``df``, never the whole folder.
+    out.write.mode(mode).options(**CSV_OPTIONS).option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*keys).csv(path)
 
 
 def read_csv_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -19,9 +19,11 @@ def ingest_new_files(spark: SparkSession, source: str, schema: StructType, targe
     A file stream with ``availableNow`` reads what is new, writes it through the file sink
     (whose log makes each batch visible exactly once) and stops. The progress record (file log
     and offsets) lives beside the target, so a run stopped midway restarts from the last
-    committed batch without losing or doubling rows. Returns the target's contents.
+    committed batch without losing or doubling rows. Files in sub-folders count too. Returns
+    the target's contents.
     """
-    stream = spark.readStream.format(fmt).schema(schema).options(**(options or {})).load(source)
+    opts = {"recursiveFileLookup": "true", **(options or {})}
+    stream = spark.readStream.format(fmt).schema(schema).options(**opts).load(source)
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint or progress_path(target))
              .trigger(availableNow=True).start(target))
