@@ -84,6 +84,13 @@ def positional_words(sentences: DataFrame, keys: Sequence[str], sentence: str =
     return pos.where(alphabetic(F.col("word")))
 
 
+def number_sentences(sentences: DataFrame, doc: str = "book_id", line: str = "line_no",
+                     piece: str = "sentence_no", name: str = "sentence_id") -> DataFrame:
+    """Zero-based ordinal of every sentence within its document in text order (line, then piece),
+    computed with block offsets so one huge document never lands in a single task."""
+    return assign_ordinals(sentences, [doc], line, tie_break=[piece], name=name)
+
+
 def word_pairs(sentence: Column, width: int = 5) -> Column:
     """Array of (word1, word2) structs for content words 1..width positions apart, positions as in
     ``positional_words``. Built from array slices, so a sentence costs at most width pairs per word."""

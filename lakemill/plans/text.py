@@ -43,6 +43,18 @@ def word_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_cooccurrence(ops.split_sentences(_lines(spark, tables_dir), LINE_KEYS))
 
 
+def positional_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content words of every sentence with their position after stop-word removal."""
+    keys = LINE_KEYS + ["sentence_no"]
+    return ops.positional_words(ops.split_sentences(_lines(spark, tables_dir), LINE_KEYS), keys)
+
+
+def numbered_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sentence with a zero-based ordinal within its book in text order."""
+    return ops.number_sentences(ops.split_sentences(_lines(spark, tables_dir), LINE_KEYS)) \
+        .select("book_id", "sentence_id", "line_no", "sentence_no", "sentence")
+
+
 def assemble_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.assemble_documents(_lines(spark, tables_dir))
 
@@ -117,6 +129,11 @@ WITH s AS ({_SENTENCES})
 SELECT k.keyword, s.book_id, s.line_no, s.sentence_no, s.sentence
 FROM s JOIN (VALUES ('first'), ('world'), ('day')) k(keyword) ON contains(s.sentence, k.keyword)"""
 
+NUMBERED_SENTENCES_SQL = f"""
+WITH s AS ({_SENTENCES})
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY line_no, sentence_no) - 1 AS BIGINT)
+       AS sentence_id, line_no, sentence_no, sentence FROM s"""
+
 _BOOKS = "SELECT book_id, string_agg(text, chr(10) ORDER BY line_no) AS text FROM book_lines GROUP BY 1"
 
 ASSEMBLE_BOOKS_SQL = _BOOKS

@@ -279,6 +279,23 @@ def test_word_statistics(spark, data_root, which):
     assert got_pairs == dict(pairs)
 
 
+@pytest.mark.parametrize("which", SIZES)
+def test_positional_words(spark, data_root, which):
+    tables = _tables(data_root, which)
+    stops = set(english_stop_words())
+    want = collections.Counter()
+    for r in _table(tables, "book_lines"):
+        for no, sentence in enumerate(re.split(r"[.?!][ \t\n\x0b\f\r]+", r["text"])):
+            if sentence == "":
+                continue
+            toks = [w for w in _tokens(sentence) if w not in stops]
+            for pos, w in enumerate(toks):
+                if re.fullmatch("[a-z]+", w):
+                    want[(r["book_id"], r["line_no"], no, pos, w)] += 1
+    got = collections.Counter(tuple(r) for r in text.positional_words(spark, tables).collect())
+    assert got == want and want
+
+
 @pytest.mark.parametrize("which", SIZES)
 def test_chapter_stopword_ratio(spark, data_root, which):
     tables = _tables(data_root, which)
