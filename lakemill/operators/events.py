@@ -30,15 +30,12 @@ def _text(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def parse_click_json(text: Column) -> Column:
-    """Struct of the click fields from JSON text.
+def _object_fields(obj: Column) -> Column:
+    """Struct of the click fields from a variant that is a JSON object (or null).
 
     Text fields must be JSON strings, item_id a JSON integer and price a JSON number; a field that
-    is missing or of another type is null, and text that is not a JSON object gives all nulls.
-    user_id takes any scalar as text.
+    is missing or of another type is null. user_id takes any scalar as text.
     """
-    v = F.try_parse_json(text)
-    obj = F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
     price, item = _field(obj, "price"), _field(obj, "item_id")
     return F.struct(
         _text(_field(obj, "timestamp")).alias("timestamp"),
@@ -52,12 +49,21 @@ def parse_click_json(text: Column) -> Column:
     )
 
 
-def parse_click_events(messages: DataFrame, column: str = "value") -> DataFrame:
+def parse_json_objects(df: DataFrame, text: Column, keep=()) -> DataFrame:
+    """``keep`` columns plus ``__o``: the text parsed once into a variant, null unless it is a
+    JSON object. Later expressions refer to ``__o`` by name; fields are best unpacked behind a
+    generator (see ``parse_click_events``) so filters on them are not pushed below the parse,
+    which would repeat it."""
+    parsed = df.select(*keep, F.try_parse_json(text).alias("__v"))
+    return parsed.select(*keep, F.when(F.schema_of_variant("__v").startswith("OBJECT"), F.col("__v")).alias("__o"))
+
+
+def parse_click_events(messages: DataFrame, column: str = "value", keep=()) -> DataFrame:
     """Message bytes -> flat click columns; ``timestamp`` becomes ``event_time`` (still text) and
-    ``session_id`` is dropped."""
-    parsed = messages.select(parse_click_json(decode_utf8(F.col(column))).alias("e"))
-    return parsed.select(F.col("e.timestamp").alias("event_time"), "e.user_id", "e.action", "e.item_id",
-                         "e.price")
+    ``session_id`` is dropped. A value that is not a JSON object gives all nulls."""
+    objects = parse_json_objects(messages, decode_utf8(F.col(column)), keep)
+    fields = objects.select(*keep, F.inline(F.array(_object_fields(F.col("__o")))))
+    return fields.select(*keep, F.col("timestamp").alias("event_time"), "user_id", "action", "item_id", "price")
 
 
 def priced_events(messages: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def hourly_category_revenue(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.sum("price").alias("revenue")))
 
 
-def daily_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_distinct_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct user ids per UTC event day (HyperLogLog++, relative sd ``rsd``)."""
     return (with_event_hour(events).where(F.col("user_id").isNotNull())
             .groupBy(F.to_date("event_ts").alias("day"))
@@ -104,28 +110,27 @@ def publish_frame(events: DataFrame, key: str | None = "user_id") -> DataFrame:
 
 # ---- delivery records -------------------------------------------------------------------------
 
-def _decode_record(data: Column) -> Column:
-    """Variant of a base64 UTF-8 JSON object, or null when any step fails."""
-    text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+def _decoded_records(records: DataFrame) -> DataFrame:
+    """Records with ``__v``: base64 -> UTF-8 -> JSON object as a variant, null when any step fails."""
+    text = F.try_validate_utf8(F.try_to_binary(F.col("data"), F.lit("base64")).cast("string"))
+    return parse_json_objects(records, text, keep=records.columns).withColumnRenamed("__o", "__v")
 
 
 def enrich_records(records: DataFrame) -> DataFrame:
     """Decode each record, add the item category and re-encode user_id, item_id, price and
     category as base64 JSON with result ``Ok``. Records that are not base64 of UTF-8 text holding
     one JSON object (without repeated keys) get ``ProcessingFailed`` and keep their data."""
-    v = _decode_record(F.col("data"))
-    item = _field(F.col("__v"), "item_id")
+    v = F.col("__v")
+    item = _field(v, "item_id")
     enriched = F.to_json(
-        F.struct(_field(F.col("__v"), "user_id").alias("user_id"), item.alias("item_id"),
-                 _field(F.col("__v"), "price").alias("price"), item_category(item).alias("category")),
+        F.struct(_field(v, "user_id").alias("user_id"), item.alias("item_id"),
+                 _field(v, "price").alias("price"), item_category(item).alias("category")),
         {"ignoreNullFields": "false"})
     encoded = F.regexp_replace(F.base64(F.encode(enriched, "UTF-8")), r"[\r\n]", "")
-    return (records.withColumn("__v", v)
-            .select("recordId",
-                    F.when(F.col("__v").isNotNull(), F.lit("Ok")).otherwise(F.lit("ProcessingFailed")).alias("result"),
-                    F.when(F.col("__v").isNotNull(), encoded).otherwise(F.col("data")).alias("data")))
+    out = F.struct(F.col("recordId"),
+                   F.when(v.isNotNull(), F.lit("Ok")).otherwise(F.lit("ProcessingFailed")).alias("result"),
+                   F.when(v.isNotNull(), encoded).otherwise(F.col("data")).alias("data"))
+    return _decoded_records(records).select(F.inline(F.array(out)))
 
 
 def route_failed_records(enriched: DataFrame) -> DataFrame:
@@ -144,13 +149,14 @@ def delivery_lines(enriched: DataFrame) -> DataFrame:
 
 def parse_delivered_line(lines: DataFrame, column: str = "value") -> DataFrame:
     """Delivered JSON line -> user_id text, item_id and price as their JSON text, category."""
-    v = F.try_parse_json(F.col(column))
+    v = F.col("__o")
 
     def raw(name: str) -> Column:
         f = _field(v, name)
         return F.when(f.isNotNull() & ~F.is_variant_null(f), F.to_json(f))
 
-    return lines.select(F.try_variant_get(v, "$.user_id", "string").alias("user_id"),
-                        raw("item_id").alias("item_id"),
-                        F.try_variant_get(v, "$.category", "string").alias("category"),
-                        raw("price").alias("price"))
+    objects = parse_json_objects(lines, F.col(column))
+    return objects.select(F.try_variant_get(v, "$.user_id", "string").alias("user_id"),
+                          raw("item_id").alias("item_id"),
+                          F.try_variant_get(v, "$.category", "string").alias("category"),
+                          raw("price").alias("price"))

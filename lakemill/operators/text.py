@@ -91,24 +91,26 @@ def number_sentences(sentences: DataFrame, doc: str = "book_id", line: str = "li
     return assign_ordinals(sentences, [doc], line, tie_break=[piece], name=name)
 
 
-def word_pairs(sentence: Column, width: int = 5) -> Column:
-    """Array of (word1, word2) structs for content words 1..width positions apart, positions as in
-    ``positional_words``. Built from array slices, so a sentence costs at most width pairs per word."""
-    arr = remove_stop_words(tokens(sentence))
-    n = F.size(arr)
+def word_pairs(words: Column, width: int = 5) -> Column:
+    """Array of (word1, word2) structs for words 1..width positions apart in a token array that
+    already had its stop words removed; both words must be content words. Each word pairs with a
+    slice of the next ``width`` tokens, so a sentence costs at most width pairs per word.
 
-    def partners(p: Column) -> Column:
-        later = F.filter(F.sequence(p + 1, p + width), lambda q: q < n)
-        return F.transform(later, lambda q: F.struct(arr[p].alias("word1"), arr[q].alias("word2")))
+    ``words`` should be a column reference: an expression would be re-evaluated for every array
+    element inside the lambdas.
+    """
+    def partners(w: Column, p: Column) -> Column:
+        later = F.filter(F.slice(words, p + 2, width), alphabetic)
+        return F.transform(later, lambda v: F.struct(w.alias("word1"), v.alias("word2")))
 
-    pairs = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), partners))
-    pairs = F.when(n > 1, pairs).otherwise(F.array().cast("array<struct<word1:string,word2:string>>"))
-    return F.filter(pairs, lambda s: alphabetic(s["word1"]) & alphabetic(s["word2"]))
+    none = F.array().cast("array<struct<word1:string,word2:string>>")
+    return F.flatten(F.transform(words, lambda w, p: F.when(alphabetic(w), partners(w, p)).otherwise(none)))
 
 
 def word_cooccurrence(sentences: DataFrame, width: int = 5, sentence: str = "sentence") -> DataFrame:
     """Count ordered word pairs within ``width`` positions in a sentence."""
-    return (sentences.select(F.inline(word_pairs(F.col(sentence), width)))
+    words = sentences.select(remove_stop_words(tokens(F.col(sentence))).alias("__words"))
+    return (words.select(F.inline(word_pairs(F.col("__words"), width)))
             .groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -160,22 +162,27 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
     return numbered.select(doc, F.col("chapter_id").cast("int"), "chapter_text")
 
 
+def _chapter_tokens(chapters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Chapter keys with the raw token array, computed once and referenced by name afterwards."""
+    return chapters.select(*keys, tokens(F.col("chapter_text")).alias("__t"))
+
+
 def chapter_word_stats(chapters: DataFrame, keys: Sequence[str] = ("book_id", "chapter_id")) -> DataFrame:
     """Raw token count and mean token length (empty tokens count, with length 0)."""
-    t = tokens(F.col("chapter_text"))
+    t = F.col("__t")
     total = F.aggregate(t, F.lit(0).cast("bigint"), lambda acc, x: acc + F.length(x))
-    return chapters.select(*keys, F.size(t).cast("bigint").alias("word_count"),
-                           (total / F.size(t)).alias("avg_word_length"))
+    return _chapter_tokens(chapters, keys).select(
+        *keys, F.size(t).cast("bigint").alias("word_count"), (total / F.size(t)).alias("avg_word_length"))
 
 
 def chapter_stopword_ratio(chapters: DataFrame, keys: Sequence[str] = ("book_id", "chapter_id"),
                            stop_words: tuple[str, ...] | None = None) -> DataFrame:
     stops = list(stop_words if stop_words is not None else english_stop_words())
-    t = tokens(F.col("chapter_text"))
+    t = F.col("__t")
     stop_count = F.size(F.filter(t, lambda x: x.isin(stops)))
-    return chapters.select(*keys, F.size(t).cast("bigint").alias("total_word_count"),
-                           stop_count.cast("bigint").alias("stop_word_count"),
-                           F.try_divide(stop_count, F.size(t)).alias("stop_word_ratio"))
+    return _chapter_tokens(chapters, keys).select(
+        *keys, F.size(t).cast("bigint").alias("total_word_count"), stop_count.cast("bigint").alias("stop_word_count"),
+        F.try_divide(stop_count, F.size(t)).alias("stop_word_ratio"))
 
 
 def chapter_sentiment(chapters: DataFrame, lexicon: Mapping[str, int] = LEXICON_SCORES,
@@ -183,10 +190,9 @@ def chapter_sentiment(chapters: DataFrame, lexicon: Mapping[str, int] = LEXICON_
     """Sum of lexicon scores over token occurrences; chapters without a lexicon token are absent.
     The lexicon is a literal map, so the lookup is per row with no join."""
     scores = F.create_map(*[x for w, s in lexicon.items() for x in (F.lit(w), F.lit(int(s)))])
-    t = tokens(F.col("chapter_text"))
-    hit_scores = F.transform(F.filter(t, lambda x: F.map_contains_key(scores, x)),
+    hit_scores = F.transform(F.filter(F.col("__t"), lambda x: F.map_contains_key(scores, x)),
                              lambda x: F.try_element_at(scores, x))
-    out = chapters.select(*keys, hit_scores.alias("__s"))
+    out = _chapter_tokens(chapters, keys).select(*keys, hit_scores.alias("__s"))
     return out.where(F.size("__s") > 0).select(
         *keys, F.aggregate("__s", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("chapter_emotion_scores"))
 
@@ -194,8 +200,9 @@ def chapter_sentiment(chapters: DataFrame, lexicon: Mapping[str, int] = LEXICON_
 def chapter_sentence_stats(chapters: DataFrame, keys: Sequence[str] = ("book_id", "chapter_id")) -> DataFrame:
     """Sentences spanning lines: split at end punctuation + whitespace, drop whitespace-only
     pieces; count, total and mean untrimmed length."""
-    parts = F.filter(F.split(F.col("chapter_text"), SENTENCE_BREAK, -1), lambda s: ~s.rlike(r"^\s*$"))
-    total = F.aggregate(parts, F.lit(0).cast("bigint"), lambda acc, s: acc + F.length(s))
-    return chapters.select(*keys, F.size(parts).cast("bigint").alias("num_sentences"),
-                           total.alias("sentences_length"),
-                           F.try_divide(total, F.size(parts)).alias("avg_length_sentences"))
+    parts = chapters.select(*keys, F.filter(F.split(F.col("chapter_text"), SENTENCE_BREAK, -1),
+                                            lambda s: ~s.rlike(r"^\s*$")).alias("__p"))
+    p = F.col("__p")
+    total = F.aggregate(p, F.lit(0).cast("bigint"), lambda acc, s: acc + F.length(s))
+    return parts.select(*keys, F.size(p).cast("bigint").alias("num_sentences"), total.alias("sentences_length"),
+                        F.try_divide(total, F.size(p)).alias("avg_length_sentences"))

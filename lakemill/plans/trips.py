@@ -75,21 +75,28 @@ def trip_report_frames(cleaned: DataFrame, zones: DataFrame) -> dict[str, DataFr
     }
 
 
+# Reports with one row per cleaned trip; the others are aggregates.
+ROW_REPORTS = ("weekend_trips", "trip_endpoint_distance", "trip_duration_speed", "fare_anomalies")
+
+
 def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str = "append") -> dict[str, str]:
     """Write the seven reports as header CSV, one folder each, one sub-folder per pickup_date.
 
-    ``cleaned`` is persisted (memory, spilling to disk) for the seven writes and released after,
-    so the raw input is scanned and cleaned once.
+    The cleaned trips are clustered by pickup date once and persisted (memory, spilling to disk)
+    for the seven writes, then released. Row-level reports are narrow over that clustering (the
+    zone table is broadcast, the quartiles are a scalar subquery) and write without another
+    shuffle; only the small aggregated reports are re-clustered. The raw input is scanned, cleaned
+    and shuffled once per run.
     """
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    clustered = cleaned.hint("rebalance", "pickup_date").persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     try:
-        for name, frame in trip_report_frames(cleaned, zones).items():
+        for name, frame in trip_report_frames(clustered, zones).items():
             path = f"{out.rstrip('/')}/{name}"
-            write_csv_partitioned(frame, path, ["pickup_date"], mode=mode)
+            write_csv_partitioned(frame, path, ["pickup_date"], mode=mode, cluster=name not in ROW_REPORTS)
             paths[name] = path
     finally:
-        cleaned.unpersist()
+        clustered.unpersist()
     return paths
 
 

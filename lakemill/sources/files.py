@@ -67,13 +67,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_csv_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "append",
-                          sort_within: Sequence[str] = ()) -> None:
+                          sort_within: Sequence[str] = (), cluster: bool = True) -> None:
     """Header CSV with one sub-folder per key value.
 
-    Partition values with spaces, commas, slashes or percent signs are escaped in the folder name
-    and read back unchanged.
+    With ``cluster`` the rows are first clustered by the keys (``rebalance``, which adaptive
+    execution splits for a hot key) so each folder gets few files; pass ``cluster=False`` when
+    ``df`` is already clustered by the keys. Partition values with spaces, commas, slashes or
+    percent signs are escaped in the folder name and read back unchanged.
     """
-    out = df.hint("rebalance", *keys)
+    out = df.hint("rebalance", *keys) if cluster else df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     # Overwrite replaces only the key values present in ``df``, never the whole folder.
