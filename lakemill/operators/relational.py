@@ -122,29 +122,29 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
         .select(*df.columns)
 
 
-def assign_ordinals(df: DataFrame, partition: Sequence[str], order: str, tie_break: Sequence[str] = (),
-                    name: str = "ordinal", block_size: int = 1 << 16) -> DataFrame:
-    """Zero-based ordinal of each row within ``partition`` by an integer ``order`` column.
+def _blocked(df: DataFrame, partition: Sequence[str], order: str, block_size: int) -> DataFrame:
+    """Rows shuffled once by (partition key, block of ``block_size`` order values).
 
-    A plain ``row_number`` window sends a whole partition to one task. Here rows are grouped into
-    blocks of ``block_size`` consecutive order values: block sizes are counted (a small table),
-    their running offsets are computed per partition, and each row's ordinal is its block offset
-    plus its row number inside the block. A hot partition therefore spreads over many tasks.
-    ``order`` values should be dense-ish integers (line numbers, running counters).
+    ``__pk`` packs the partition columns into one struct, which is never null and compares null
+    fields as equal, so rows with null keys are kept. Every later step (block sums, the join with
+    block offsets, the per-block window) reads this one shuffle, which Spark reuses, so the input
+    is scanned and shuffled once.
     """
-    partition = list(partition)
-    blk = "__block"
-    with_blk = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
-    counts = with_blk.groupBy(*partition, blk).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*partition).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(c).alias(f"__k_{i}") for i, c in enumerate(partition)],
-                            F.col(blk).alias("__kb"),
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    cond = [with_blk[c].eqNullSafe(offsets[f"__k_{i}"]) for i, c in enumerate(partition)]
-    cond.append(with_blk[blk] == offsets["__kb"])
-    joined = with_blk.join(offsets, cond, "inner")
-    inside = Window.partitionBy(*partition, blk).orderBy(order, *tie_break)
-    return joined.select(*df.columns, (F.col("__off") + F.row_number().over(inside) - 1).alias(name))
+    # The block key is made non-nullable so the join on it infers no null filter, which would be
+    # pushed below one copy of the shuffle and keep the copies from being shared.
+    keyed = df.withColumns({"__pk": F.struct(*[F.col(c) for c in partition]),
+                            "__block": F.coalesce(F.floor(F.col(order) / F.lit(block_size)), F.lit(0))})
+    return keyed.repartition("__pk", "__block")
+
+
+def _block_offsets(sums: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per (key, block): sum of the earlier blocks and of the whole key, for each value name."""
+    before = Window.partitionBy("__pk").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("__pk")
+    return sums.select(
+        "__pk", "__block",
+        *[F.coalesce(F.sum(f"__s_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in names],
+        *[F.sum(f"__s_{n}").over(whole).alias(f"__t_{n}") for n in names])
 
 
 def running_totals(df: DataFrame, partition: Sequence[str], order: str, values: Mapping[str, Column],
@@ -152,28 +152,35 @@ def running_totals(df: DataFrame, partition: Sequence[str], order: str, values:
     """For each row, per value: the sum over earlier rows of its partition (``<name>_before``,
     ordered by the integer ``order`` column) and over the whole partition (``<name>_total``).
 
-    Computed in two levels, like ``assign_ordinals``: block sums (one row per ``block_size``
-    order values) get their running offsets from a small window, and rows add the sum of earlier
-    rows inside their block. No task ever holds a whole partition, so one huge key is fine.
+    Computed in two levels: block sums (one row per ``block_size`` consecutive order values) get
+    running offsets from a small window, and rows add the sum of earlier rows inside their block.
+    No task ever holds a whole partition key, so one huge key is fine.
     """
-    partition = list(partition)
     names = list(values)
-    blk = "__block"
-    base = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size))) \
-        .withColumns({f"__v_{n}": values[n] for n in names})
-    sums = base.groupBy(*partition, blk).agg(*[F.sum(f"__v_{n}").alias(f"__s_{n}") for n in names])
-    before = Window.partitionBy(*partition).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*partition)
-    offsets = sums.select(
-        *[F.col(c).alias(f"__k_{i}") for i, c in enumerate(partition)], F.col(blk).alias("__kb"),
-        *[F.coalesce(F.sum(f"__s_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in names],
-        *[F.sum(f"__s_{n}").over(whole).alias(f"{n}_total") for n in names])
-    cond = [base[c].eqNullSafe(offsets[f"__k_{i}"]) for i, c in enumerate(partition)]
-    cond.append(base[blk] == offsets["__kb"])
-    joined = base.join(offsets, cond, "inner")
-    inside = Window.partitionBy(*partition, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    base = _blocked(df.withColumns({f"__v_{n}": values[n] for n in names}), partition, order, block_size)
+    sums = base.groupBy("__pk", "__block").agg(*[F.sum(f"__v_{n}").alias(f"__s_{n}") for n in names])
+    joined = base.join(_block_offsets(sums, names), ["__pk", "__block"])
+    inside = Window.partitionBy("__pk", "__block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = [F.col(c) for c in df.columns]
     out += [(F.col(f"__o_{n}") + F.coalesce(F.sum(f"__v_{n}").over(inside), F.lit(0))).alias(f"{n}_before")
             for n in names]
-    out += [F.col(f"{n}_total") for n in names]
+    out += [F.col(f"__t_{n}").alias(f"{n}_total") for n in names]
     return joined.select(*out)
+
+
+def assign_ordinals(df: DataFrame, partition: Sequence[str], order: str, tie_break: Sequence[str] = (),
+                    name: str = "ordinal", block_size: int = 1 << 16) -> DataFrame:
+    """Zero-based ordinal of each row within ``partition`` by an integer ``order`` column (ties
+    broken by ``tie_break``).
+
+    A plain ``row_number`` window sends a whole partition to one task. Here rows are grouped into
+    blocks of ``block_size`` consecutive order values: block sizes are counted, their running
+    offsets come from a small window per key, and each row's ordinal is its block offset plus its
+    row number inside the block. A hot partition therefore spreads over many tasks. ``order``
+    values should be dense-ish integers (line numbers, running counters).
+    """
+    base = _blocked(df, partition, order, block_size)
+    sums = base.groupBy("__pk", "__block").agg(F.count(F.lit(1)).alias("__s_n"))
+    joined = base.join(_block_offsets(sums, ["n"]), ["__pk", "__block"])
+    inside = Window.partitionBy("__pk", "__block").orderBy(order, *tie_break)
+    return joined.select(*df.columns, (F.col("__o_n") + F.row_number().over(inside) - 1).alias(name))

@@ -65,8 +65,10 @@ def update_rows(snapshot: DataFrame, requests: DataFrame, key: str = "id", order
 
 
 def delete_rows(snapshot: DataFrame, requests: DataFrame, key: str = "id") -> DataFrame:
-    """Remove rows named by delete requests; unknown or null ids remove nothing."""
-    dels = _requests(requests, DELETE).select(F.col("payload.id").alias("__id")).where(F.col("__id").isNotNull())
+    """Remove rows named by delete requests; unknown or null ids remove nothing. Ids are made
+    distinct first (partially, per task), so an id deleted many times is one row in the join."""
+    dels = (_requests(requests, DELETE).select(F.col("payload.id").alias("__id")).where(F.col("__id").isNotNull())
+            .distinct())
     return snapshot.join(dels, snapshot[key] == dels["__id"], "left_anti")
 
 

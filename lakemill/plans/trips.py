@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import trips as ops
-from lakemill.session import fresh_dir, pin_utc, table_path
+from lakemill.session import fresh_dir, path_exists, pin_utc, table_path
 from lakemill.sources.files import read_csv_partitioned, write_csv_partitioned
 
 
@@ -121,9 +121,16 @@ def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out:
     checkpoint = checkpoint or f"{out.rstrip('/')}/_progress"
     stream = spark.readStream.schema(ops.TRIP_SCHEMA).options(**options).parquet(trips_dir)
     state = {"mode": mode}
+    done_marks = f"{checkpoint.rstrip('/')}/reports_written"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch whose reports were all written but whose stream commit was lost (driver stop)
+        # is replayed on restart; the mark written after its last report lets it be skipped.
+        mark = f"{done_marks}/batch={batch_id}"
+        if path_exists(spark, mark):
+            return
         write_trip_reports(ops.clean_trips(batch), zones, out, mode=state["mode"])
+        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(mark)
         state["mode"] = "append"
 
     query = (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
