@@ -32,3 +32,12 @@ def item_category(item_variant: Column) -> Column:
         .otherwise(F.try_variant_get(item_variant, "$", "bigint"))
     )
     return item_category_from_int(integer)
+
+
+def item_category_of(value: Column, text: bool) -> Column:
+    """Category of an item id held in a plain column: text must be an optional sign and digits
+    (outer spaces allowed); numbers truncate toward zero; anything else is ``Other``."""
+    if text:
+        digits = F.trim(value)
+        return item_category_from_int(F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint")))
+    return item_category_from_int(value.try_cast("bigint"))

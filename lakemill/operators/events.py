@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.functions.categories import item_category, item_category_from_int
+from lakemill.functions.categories import item_category, item_category_from_int, item_category_of
 
 # Variant type names that count as a JSON number, and as a JSON integer.
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
@@ -100,6 +100,16 @@ def daily_distinct_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
+def categorize_items(df: DataFrame, column: str = "item_id", name: str = "category") -> DataFrame:
+    """Add the item category of an id column of any type (text, integer, decimal or variant)."""
+    from pyspark.sql.types import StringType, VariantType
+
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, VariantType):
+        return df.withColumn(name, item_category(F.col(column)))
+    return df.withColumn(name, item_category_of(F.col(column), isinstance(dtype, StringType)))
+
+
 def publish_frame(events: DataFrame, key: str | None = "user_id") -> DataFrame:
     """Rows -> topic messages: key = user id text, value = JSON object of the event (nulls kept)."""
     value = F.to_json(F.struct(F.col("event_time").alias("timestamp"), "user_id", "action", "item_id", "price"),

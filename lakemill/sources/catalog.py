@@ -74,12 +74,18 @@ def register_external_table(spark: SparkSession, name: str, path: str, schema: S
                             partition_cols: Sequence[str] = (), fmt: str = "parquet",
                             exclude: Sequence[str] = ()) -> DataFrame:
     """Create the database if missing and an external table with declared columns over ``path``,
-    then register its partitions. Returns the table."""
+    then register its partitions. On a rerun, declared columns the table lacks are added and new
+    partition folders registered. Returns the table."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.split('.')[0])}")
     part = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(name)} ({_ddl(schema)}) USING {fmt}{part} "
-              f"LOCATION {_literal(path)}")
+    if spark.catalog.tableExists(name):
+        current = {f.name.lower() for f in spark.table(name).schema.fields}
+        new = [f for f in schema.fields if f.name.lower() not in current and f.name not in partition_cols]
+        if new:
+            spark.sql(f"ALTER TABLE {_qualified(name)} ADD COLUMNS ({_ddl(StructType(new))})")
+    else:
+        spark.sql(f"CREATE TABLE {_qualified(name)} ({_ddl(schema)}) USING {fmt}{part} LOCATION {_literal(path)}")
     if partition_cols:
         sync_partitions(spark, name, path, partition_cols, exclude)
     return spark.table(name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemill.session import table_path
@@ -42,9 +43,30 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=False)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line in column ``text``."""
-    return spark.read.text(path)
+def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
+    """One row per line in column ``text``.
+
+    With ``line_numbers`` each file is read whole and split, giving ``(doc, line_no, text)`` with
+    the file path as ``doc`` and 0-based line numbers; the order of lines is then explicit and
+    does not depend on how the files were split into tasks. A file is one task in that mode.
+    """
+    if not line_numbers:
+        return spark.read.text(path)
+    whole = spark.read.text(path, wholetext=True)
+    return whole.select(F.input_file_name().alias("doc"),
+                        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "text"))
+
+
+def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A small literal table (for lookups joined to large tables)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Name each DataFrame as a temporary view and run ``query`` over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
 
 
 def append_parquet(df: DataFrame, path: str) -> None:

@@ -300,3 +300,34 @@ def test_user_edits(spark):
     new = applied[2:]
     assert [(n, a) for _, n, a in new] == [("new", 40), ("n2", None)]
     assert all(i > 100 for i, _, _ in new) and new[0][0] < new[1][0]
+
+
+def test_categorize_plain_columns(spark):
+    df = spark.createDataFrame([(" 249 ",), ("abc",), ("99",), (None,), ("+500",)], "item_id string")
+    assert [r.category for r in events.categorize_items(df).collect()] == \
+        ["Clothing", "Other", "Books", "Other", "Electronics"]
+    nums = spark.createDataFrame([(249.9,), (750.0,), (None,)], "item_id double")
+    assert [r.category for r in events.categorize_items(nums).collect()] == ["Clothing", "Books", "Other"]
+
+
+def test_sql_over_views_and_inline_table(spark):
+    from lakemill.sources.files import inline_table, sql_over_views
+
+    lookup = inline_table(spark, [("1", "A"), ("2", "B")], "id string, name string")
+    facts = spark.createDataFrame([("1", 5.0), ("1", 7.0), ("3", 1.0)], "id string, v double")
+    out = sql_over_views(spark, "SELECT l.name, AVG(f.v) AS m FROM facts f JOIN lookup l USING (id) GROUP BY l.name",
+                         facts=facts, lookup=lookup)
+    assert [tuple(r) for r in out.collect()] == [("A", 6.0)]
+
+
+def test_text_lines_with_numbers(spark, tmp_path):
+    path = tmp_path / "book.txt"
+    path.write_text("first line\n\nthird line")
+    rows = read_lines(spark, str(path))
+    assert [(r.line_no, r.text) for r in rows] == [(0, "first line"), (1, ""), (2, "third line")]
+
+
+def read_lines(spark, path):
+    from lakemill.sources.files import read_text_lines
+
+    return read_text_lines(spark, path, line_numbers=True).orderBy("line_no").collect()

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakemill.operators import events as event_ops
 from lakemill.operators.trips import TRIP_SCHEMA
@@ -128,6 +129,9 @@ def test_catalog_registration_adds_and_reports(spark, sf001, tmp_path):
     result = catalog.sync_partitions(spark, name, path, ["pickup_date"], exclude=[excluded])
     assert result["added"] == 1
     assert trip_tables.scan_trips_by_date(spark, name, "2030-01-01", "2030-01-01").count() == 3
+    wider = StructType(trip_tables.TRIP_SCHEMA.fields + [StructField("airport_fee", DoubleType())])
+    catalog.register_external_table(spark, name, path, wider, ["pickup_date"], exclude=[excluded])
+    assert "airport_fee" in spark.table(name).columns
 
 
 def test_catalog_discovery_adds_new_columns(spark, tmp_path):
