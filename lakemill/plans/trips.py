@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import trips as ops
-from lakemill.session import fresh_dir, path_exists, pin_utc, table_path
+from lakemill.session import fresh_dir, path_exists, pin_utc, remove_own_dir, table_path
 from lakemill.sources.files import read_csv_partitioned, write_csv_partitioned
 
 
@@ -82,21 +83,24 @@ ROW_REPORTS = ("weekend_trips", "trip_endpoint_distance", "trip_duration_speed",
 def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str = "append") -> dict[str, str]:
     """Write the seven reports as header CSV, one folder each, one sub-folder per pickup_date.
 
-    The cleaned trips are clustered by pickup date once and persisted (memory, spilling to disk)
-    for the seven writes, then released. Row-level reports are narrow over that clustering (the
-    zone table is broadcast, the quartiles are a scalar subquery) and write without another
-    shuffle; only the small aggregated reports are re-clustered. The raw input is scanned, cleaned
-    and shuffled once per run.
+    The cleaned trips are clustered by pickup date once and staged as Parquet under
+    ``out/_staging`` (durable if executors are lost, and each report reads only its columns); the
+    staging folder is removed when the reports are written. Row-level reports are narrow over that
+    clustering (the zone table is broadcast, the quartiles are a scalar subquery) and write without
+    another shuffle; only the small aggregated reports are re-clustered.
     """
-    clustered = cleaned.hint("rebalance", "pickup_date").persist(StorageLevel.MEMORY_AND_DISK)
+    spark = cleaned.sparkSession
+    stage = f"{out.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    cleaned.hint("rebalance", "pickup_date").write.parquet(stage)
     paths = {}
     try:
+        clustered = spark.read.schema(cleaned.schema).parquet(stage)
         for name, frame in trip_report_frames(clustered, zones).items():
             path = f"{out.rstrip('/')}/{name}"
             write_csv_partitioned(frame, path, ["pickup_date"], mode=mode, cluster=name not in ROW_REPORTS)
             paths[name] = path
     finally:
-        clustered.unpersist()
+        remove_own_dir(spark, stage)
     return paths
 
 

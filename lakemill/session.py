@@ -96,3 +96,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one table file inside a folder of ``<name>.parquet`` tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging data), through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
