@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Largest side, in rows, that is ever shipped whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -79,10 +80,17 @@ def matrix_multiply(a: DataFrame, b: DataFrame, i: str = "i", k: str = "k", j: s
                     v: str = "v", out: str = "v") -> DataFrame:
     """Sparse product of (i, k, v) and (k, j, v) triples: join on k, sum products per (i, j).
 
-    Only cells with at least one contributing product appear.
+    Only cells with at least one contributing product appear. Integer entries multiply and add as
+    decimal(38, 0), so large counts never overflow a 64-bit intermediate; other entries use
+    double arithmetic.
     """
-    left = a.select(F.col(i).alias("__i"), F.col(k).alias("__k"), F.col(v).alias("__a"))
-    right = b.select(F.col(k).alias("__k"), F.col(j).alias("__j"), F.col(v).alias("__b"))
+    integral = all(isinstance(df.schema[v].dataType, IntegralType) for df in (a, b))
+
+    def entry(df: DataFrame) -> Column:
+        return F.col(v).cast("decimal(38,0)") if integral else F.col(v).cast("double")
+
+    left = a.select(F.col(i).alias("__i"), F.col(k).alias("__k"), entry(a).alias("__a"))
+    right = b.select(F.col(k).alias("__k"), F.col(j).alias("__j"), entry(b).alias("__b"))
     return (left.join(right, "__k")
             .groupBy(F.col("__i").alias(i), F.col("__j").alias(j))
             .agg(F.sum(F.col("__a") * F.col("__b")).alias(out)))
