@@ -200,3 +200,39 @@ def test_user_request_high_water_mark_is_kept(spark, sf001, tmp_path):
                                            inserts, out)
     new_ids = [r.id for r in second.where(F.col("id") >= 10).collect()]
     assert new_ids and min(new_ids) > mark
+
+
+def test_stream_metrics_drop_rows_later_than_the_watermark(spark, tmp_path):
+    from lakemill.operators.metrics import windowed_service_metrics
+    from lakemill.plans import metrics
+
+    schema = ("function_name string, request_id string, start_time timestamp, duration_ms double, "
+              "memory_used_mb int, is_error boolean, log_message string")
+    t0 = dt.datetime(2025, 1, 1, 12, 0)
+
+    def rows(minutes, error=False):
+        return [("f", f"r{m}-{i}", t0 + dt.timedelta(minutes=m), 10.0, 128, error, None)
+                for i, m in enumerate(minutes)]
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first = rows([1, 2, 6, 31])
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+    stream = read_event_stream(spark, "parquet", {}, src, spark.createDataFrame([], schema).schema)
+    metrics.stream_service_metrics_job(spark, stream, out, ck).awaitTermination()
+    late = rows([3], error=True) + rows([48])  # 12:03 is 28 minutes behind the newest event
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
+    metrics.stream_service_metrics_job(spark, stream, out, ck).awaitTermination()
+    got = {r.window_start: (r.invocations, r.errors) for r in spark.read.parquet(out).collect()}
+    assert got[t0] == (2, 0)  # the late error row is not counted
+    batch = {r.window_start: (r.invocations, r.errors) for r in
+             windowed_service_metrics(spark.createDataFrame(first + late, schema)).collect()}
+    assert batch[t0] == (3, 1)
+    assert dt.datetime(2025, 1, 1, 12, 45) not in got  # still open: within ten minutes of the newest event
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from lakemill.__main__ import main
+
+    out = str(tmp_path / "books")
+    assert main(["book-report", "--lines", os.path.join(sf001, "book_lines.parquet"), "--out", out]) == 0
+    assert spark.read.parquet(f"{out}/chapter_stats").count() > 0
