@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemill.functions.text import (LEXICON_SCORES, SENTENCE_BREAK, alphabetic, english_stop_words,
                                      remove_stop_words, tokens)
-from lakemill.operators.relational import assign_ordinals, running_totals
+from lakemill.operators.relational import _blocked, assign_ordinals
 
 # Keywords searched by default in sentences (case-sensitive substrings).
 DEFAULT_KEYWORDS = ("first", "world", "day")
@@ -123,22 +123,85 @@ def assemble_documents(lines: DataFrame, doc: str = "book_id", order: str = "lin
     return lines.groupBy(doc).agg(F.array_join(F.transform(ordered, lambda x: x["t"]), "\n").alias(text))
 
 
+def _heading_lines(lines: DataFrame, doc: str, order: str, text: str, heading: str,
+                   block_size: int) -> DataFrame:
+    """Per line: its segments (cut before each heading start), whether the first segment starts a
+    heading, how many headings start in earlier lines of the document, and the line counts.
+
+    A heading may run across a line break: ``Chapter`` ends a line and the numeral starts the
+    next non-blank line. Such a line gets an extra cut before that ``Chapter``. Finding the next
+    non-blank line is a look-ahead; it is answered inside each block of ``block_size`` lines by a
+    window and, for the last non-blank line of a block, from a small per-block table, so the
+    document is never gathered in one task. Two passes over the shuffled lines: block totals,
+    then rows with their block offsets.
+    """
+    segs = F.split(F.col(text), f"(?={heading})", -1)
+    prepared = lines.select(
+        doc, order, segs.alias("__segs"), F.length(F.col(text)).alias("__len"),
+        segs[0].rlike(f"^{heading}").cast("int").alias("__h0"),
+        (F.size(segs) - 1 + segs[0].rlike(f"^{heading}").cast("int")).alias("__same"),
+        (~F.col(text).rlike(r"^\s*$")).alias("__nonblank"),
+        F.col(text).rlike(r"^\s*[IVX]").alias("__numeral"),
+        F.regexp_instr(F.col(text), F.lit(r"Chapter\s*$")).alias("__tail_pos"))
+    base = _blocked(prepared, [doc], order, block_size)
+    # Starts-with-numeral flag of the next non-blank line in the same block (null if none): the
+    # last non-null over all later rows, walked in descending order so the frame only grows and
+    # is evaluated in one pass (a frame ending at "unbounded following" would be re-scanned per row).
+    later = Window.partitionBy("__pk", "__block").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    looked = base.withColumn("__next_numeral", F.last(F.when(F.col("__nonblank"), F.col("__numeral")),
+                                                      ignorenulls=True).over(later))
+    local_tail = (F.col("__tail_pos") > 0) & F.coalesce(F.col("__next_numeral"), F.lit(False))
+    nonblank_no = F.when(F.col("__nonblank"), F.col(order))
+    blocks = looked.groupBy("__pk", "__block").agg(
+        F.sum("__same").alias("__s_same"), F.count(F.lit(1)).alias("__s_lines"),
+        F.sum(local_tail.cast("int")).alias("__s_local_tails"),
+        F.min_by(F.col("__numeral"), nonblank_no).alias("__first_numeral"),
+        F.max_by(F.col("__tail_pos") > 0, nonblank_no).alias("__last_ends_chapter"))
+    by_block = Window.partitionBy("__pk").orderBy("__block")
+    after = Window.partitionBy("__pk").orderBy(F.desc("__block")).rowsBetween(Window.unboundedPreceding, -1)
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__after_numeral", F.last("__first_numeral", ignorenulls=True).over(after))
+    cross = F.coalesce(F.col("__last_ends_chapter") & F.col("__after_numeral"), F.lit(False)).cast("int")
+    blocks = blocks.withColumn("__heads", F.col("__s_same") + F.col("__s_local_tails") + cross)
+    offsets = blocks.select(
+        "__pk", "__block", "__after_numeral", "__heads", "__s_lines",
+        F.coalesce(F.sum("__heads").over(before), F.lit(0)).alias("__o_heads"),
+        F.coalesce(F.sum("__s_lines").over(before), F.lit(0)).alias("__o_lines"),
+        F.sum("__s_lines").over(Window.partitionBy("__pk")).alias("lines_total"))
+    rows = looked.join(offsets, ["__pk", "__block"])
+    tail = (F.col("__tail_pos") > 0) & F.coalesce(F.col("__next_numeral"), F.col("__after_numeral"), F.lit(False))
+    rows = rows.withColumn("__tail", tail).withColumn("__heads_here", F.col("__same") + F.col("__tail").cast("int"))
+    # Earlier rows of the block = block total - this row - later rows; "later" uses the same
+    # descending order as the look-ahead, so one sort serves every window here.
+    later_heads = F.coalesce(F.sum("__heads_here").over(later), F.lit(0))
+    down = Window.partitionBy("__pk", "__block").orderBy(F.desc(order))
+    rows = rows.select(
+        doc, order, "__segs", "__h0", "__tail", "__tail_pos", "__len", "lines_total",
+        (F.col("__o_heads") + F.col("__heads") - F.col("__heads_here") - later_heads).alias("heads_before"),
+        (F.col("__o_lines") + F.col("__s_lines") - F.row_number().over(down)).alias("lines_before"))
+    # Cut the last segment before a trailing "Chapter" that starts a heading on the next line.
+    last = F.element_at("__segs", -1)
+    cut = F.col("__tail_pos") - 1 - (F.col("__len") - F.length(last))
+    split_last = F.concat(F.slice("__segs", 1, F.size("__segs") - 1),
+                          F.array(F.substring(last, 1, cut), F.expr("substring(element_at(__segs, -1), "
+                                                                    "__tail_pos - (__len - length(element_at(__segs, -1))))")))
+    return rows.withColumn("__segs", F.when(F.col("__tail"), split_last).otherwise(F.col("__segs")))
+
+
 def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no", text: str = "text",
-                   heading: str = CHAPTER_HEADING, min_chars: int = MIN_CHAPTER_CHARS) -> DataFrame:
+                   heading: str = CHAPTER_HEADING, min_chars: int = MIN_CHAPTER_CHARS,
+                   block_size: int = 1 << 16) -> DataFrame:
     """Cut each document, as if its lines were joined with newlines, before every heading match;
     keep pieces that start with a heading and have more than ``min_chars`` characters; number the
     kept pieces of a document from 0 (``chapter_id``).
 
     Line by line: a line splits into segments at heading starts; running heading counts (block
-    prefix sums, see ``running_totals``) give every segment its piece number; each line's newline
-    belongs to the piece open at the end of that line. Only pieces with a heading are grouped, so
-    the largest group is one chapter.
+    prefix sums) give every segment its piece number; each line's newline belongs to the piece
+    open at the end of that line. Only pieces with a heading are grouped, so the largest group is
+    one chapter. The heading pattern must be the default one or another pattern whose matches
+    start with ``Chapter`` for headings that run across lines to be found.
     """
-    segs = F.split(F.col(text), f"(?={heading})", -1)
-    starts = segs[0].rlike(f"^{heading}").cast("int")
-    per_line = lines.select(doc, order, text, segs.alias("__segs"), starts.alias("__h0"),
-                            (F.size(segs) - 1 + starts).alias("__h"))
-    counted = running_totals(per_line, [doc], order, {"heads": F.col("__h"), "lines": F.lit(1)})
+    counted = _heading_lines(lines, doc, order, text, heading, block_size)
     last_line = F.col("lines_before") == F.col("lines_total") - 1
 
     def piece_of(k: Column) -> Column:
@@ -158,7 +221,7 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
                                                         F.col("__t").alias("t")))).alias("__parts"))
               .where(F.col("__len") > min_chars)
               .select(doc, "piece", F.array_join(F.transform("__parts", lambda x: x["t"]), "").alias("chapter_text")))
-    numbered = assign_ordinals(pieces, [doc], "piece", name="chapter_id")
+    numbered = assign_ordinals(pieces, [doc], "piece", name="chapter_id", block_size=block_size)
     return numbered.select(doc, F.col("chapter_id").cast("int"), "chapter_text")
 
 

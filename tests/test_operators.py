@@ -331,3 +331,47 @@ def read_lines(spark, path):
     from lakemill.sources.files import read_text_lines
 
     return read_text_lines(spark, path, line_numbers=True).orderBy("line_no").collect()
+
+
+def _regex_chapters(lines_by_book, min_chars=1000):
+    import re
+
+    out = {}
+    for book, lines in lines_by_book.items():
+        txt = "\n".join(lines)
+        cuts = [0] + [m.start() for m in re.finditer(r"Chapter[ \t\n\x0b\f\r]+[IVX]+", txt)] + [len(txt)]
+        pieces = [txt[a:b] for a, b in zip(cuts, cuts[1:]) if txt[a:b]]
+        kept = [p for p in pieces if re.match(r"Chapter[ \t\n\x0b\f\r]+[IVX]+", p) and len(p) > min_chars]
+        out.update({(book, i): p for i, p in enumerate(kept)})
+    return out
+
+
+@pytest.mark.parametrize("block_size", [1, 2, 3, 1 << 16])
+def test_chapters_with_headings_across_lines(spark, block_size):
+    import random
+
+    rng = random.Random(7)
+    # Made-up book lines for the test: prose, blank lines, and "Chapter" at line ends.
+    words = ["the", "road", "went", "on", "Chapter", "I", "VI", "X", "day", "   ", "Chapter II", "and"]
+    books = {}
+    for book in range(4):
+        lines = []
+        for _ in range(60):
+            kind = rng.random()
+            if kind < 0.15:
+                lines.append("")
+            elif kind < 0.3:
+                lines.append(" ".join(rng.choice(words) for _ in range(rng.randint(1, 6))) + " Chapter")
+            elif kind < 0.4:
+                lines.append(rng.choice(["I went home", "  IV", "X marks", "Victory", "and then"]))
+            elif kind < 0.45:
+                lines.append("   \t")
+            else:
+                lines.append(" ".join(rng.choice(words) for _ in range(rng.randint(5, 40))))
+        books[book] = lines
+    df = spark.createDataFrame([(b, i, t) for b, ls in books.items() for i, t in enumerate(ls)],
+                               "book_id long, line_no int, text string")
+    got = {(r.book_id, r.chapter_id): r.chapter_text
+           for r in text.split_chapters(df, min_chars=40, block_size=block_size).collect()}
+    want = _regex_chapters(books, min_chars=40)
+    assert got == want and len(want) > 10
