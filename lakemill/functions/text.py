@@ -18,6 +18,7 @@ SENTENCE_BREAK = r"[.?!]\s+"
 
 
 def sentence_split_pattern() -> str:
+    """The sentence break pattern (end punctuation and whitespace)."""
     return SENTENCE_BREAK
 
 

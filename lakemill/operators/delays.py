@@ -19,17 +19,21 @@ DELAY_CAUSES = {
 
 
 def delay_profile(df: DataFrame) -> DataFrame:
+    """Profile of every column of the delay table."""
     return profile_columns(df)
 
 
 def top_carriers_by_mean_delay(df: DataFrame, k: int = 5) -> DataFrame:
+    """The k carriers with the highest mean arr_delay, ties by name."""
     return top_groups_by_mean(df, ["carrier_name"], "arr_delay", k, "Average_Delays")
 
 
 def top_airports_by_cancellations(df: DataFrame, k: int = 3) -> DataFrame:
+    """The k airports with the most cancellations, ties by code and name."""
     out = top_groups_by_sum(df, ["airport", "airport_name"], "arr_cancelled", k, "Cancellation_Count")
     return out.withColumn("Cancellation_Count", F.col("Cancellation_Count").cast("double"))
 
 
 def delay_cause_ranking(df: DataFrame, k: int | None = None) -> DataFrame:
+    """Delay minutes per cause, largest first; k keeps the first k."""
     return rank_column_totals(df, DELAY_CAUSES, k, label="reason", total="total_delay")

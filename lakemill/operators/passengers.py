@@ -27,12 +27,14 @@ def age_bands(df: DataFrame, column: str = "Age", name: str = "age_groups",
 
 
 def survival_by_age_band(banded: DataFrame) -> DataFrame:
+    """Survivors, non-survivors, total and rate per age band."""
     return outcome_rate(banded, ["age_groups"], "Survived",
                         {"positive": "Survivors", "negative": "Non_Survivors",
                          "total": "Total_People", "rate": "Survival_Rate"})
 
 
 def survival_by_class(banded: DataFrame) -> DataFrame:
+    """Survival counts, mean fare and rate per class, null class first."""
     out = outcome_rate(banded, ["Pclass"], "Survived",
                        {"positive": "Survivors", "negative": "Non_Survivors",
                         "total": "Total_Class_People", "rate": "Survival_Rate"},
@@ -44,12 +46,14 @@ def survival_by_class(banded: DataFrame) -> DataFrame:
 
 
 def survival_by_sex(banded: DataFrame) -> DataFrame:
+    """Total, survivors and rate per recorded sex value."""
     return outcome_rate(banded, ["Sex"], "Survived",
                         {"total": "Total", "positive": "Survivors", "rate": "Survival_Rate"}) \
         .select("Sex", "Total", "Survivors", "Survival_Rate")
 
 
 def survival_by_family_size(banded: DataFrame) -> DataFrame:
+    """Total, survivors and rate per family size, null first."""
     return (outcome_rate(banded, ["family_size"], "Survived",
                          {"total": "Total", "positive": "Survivors", "rate": "Survival_Rate"})
             .select("family_size", "Total", "Survivors", "Survival_Rate")

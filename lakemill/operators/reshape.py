@@ -15,6 +15,7 @@ YEAR_COLUMN = re.compile(r"^[A-Za-z]?(\d{4})$")
 
 
 def year_columns(df: DataFrame) -> list[str]:
+    """Names of the year columns, in table order."""
     return [c for c in df.columns if YEAR_COLUMN.match(c)]
 
 

@@ -28,6 +28,7 @@ MIN_CHAPTER_CHARS = 1000
 # ---- words ------------------------------------------------------------------------------------
 
 def tokenize(df: DataFrame, text: str = "text", name: str = "tokens") -> DataFrame:
+    """Add the raw token array of ``text``."""
     return df.withColumn(name, tokens(F.col(text)))
 
 
@@ -41,6 +42,7 @@ def content_words(df: DataFrame, text: str = "text", stop_words: tuple[str, ...]
 
 
 def word_frequencies(df: DataFrame, text: str = "text") -> DataFrame:
+    """Occurrences per content word."""
     return content_words(df, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -50,10 +52,12 @@ def top_words(df: DataFrame, text: str = "text", k: int = 100) -> DataFrame:
 
 
 def mean_word_length(df: DataFrame, text: str = "text") -> DataFrame:
+    """One row: mean length of content word occurrences."""
     return content_words(df, text).agg(F.avg(F.length("word")).alias("avg_word_length"))
 
 
 def word_length_histogram(df: DataFrame, text: str = "text") -> DataFrame:
+    """Content word occurrences per length."""
     return (content_words(df, text).groupBy(F.length("word").alias("word_length"))
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -240,6 +244,7 @@ def chapter_word_stats(chapters: DataFrame, keys: Sequence[str] = ("book_id", "c
 
 def chapter_stopword_ratio(chapters: DataFrame, keys: Sequence[str] = ("book_id", "chapter_id"),
                            stop_words: tuple[str, ...] | None = None) -> DataFrame:
+    """Raw token count, stop-word count and their ratio per chapter."""
     stops = list(stop_words if stop_words is not None else english_stop_words())
     t = F.col("__t")
     stop_count = F.size(F.filter(t, lambda x: x.isin(stops)))

@@ -14,22 +14,27 @@ def _delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of every delay-table column."""
     return ops.delay_profile(_delays(spark, tables_dir))
 
 
 def top_carriers_by_mean_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five carriers with the highest mean arrival delay per row."""
     return ops.top_carriers_by_mean_delay(_delays(spark, tables_dir))
 
 
 def top_airports_by_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three airports with the most cancelled arrivals."""
     return ops.top_airports_by_cancellations(_delays(spark, tables_dir))
 
 
 def delay_cause_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total delay minutes per cause, largest first."""
     return ops.delay_cause_ranking(_delays(spark, tables_dir))
 
 
 def main_delay_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cause with the most delay minutes."""
     return ops.delay_cause_ranking(_delays(spark, tables_dir), k=1)
 
 

@@ -22,6 +22,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_delivery_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records decoded, categorized and re-encoded; undecodable ones marked ProcessingFailed."""
     return ops.enrich_records(_records(spark, tables_dir))
 
 
@@ -33,11 +34,13 @@ def write_failed_records(spark: SparkSession, records: DataFrame, error_prefix:
 
 
 def route_failed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable records written under an error prefix and read back."""
     out = fresh_dir(spark, "route_failed_records")
     return write_failed_records(spark, _records(spark, tables_dir), f"{out}/processing-failed")
 
 
 def deliver_enriched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the buffered delivery stream over the records and parse the delivered lines."""
     base = fresh_dir(spark, "deliver_enriched_records")
     stream = table_stream(spark, tables_dir, "delivery_records", {"maxBytesPerTrigger": delivery.FLUSH_BYTES})
     query = delivery.deliver_enriched_records(stream, f"{base}/out", f"{base}/checkpoint",
@@ -48,6 +51,7 @@ def deliver_enriched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clickstream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the click stream to Parquet from the earliest message and return what it wrote."""
     base = fresh_dir(spark, "clickstream_to_parquet")
     query = clicks.clickstream_to_parquet(table_stream(spark, tables_dir, "click_messages"),
                                           f"{base}/out", f"{base}/checkpoint")
@@ -56,6 +60,7 @@ def clickstream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_click_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the text consumer over the click messages and return partition, offset and text."""
     base = fresh_dir(spark, "decode_click_messages")
     query = clicks.consume_text(table_stream(spark, tables_dir, "click_messages"),
                                 f"{base}/out", f"{base}/checkpoint")
@@ -72,6 +77,7 @@ def publish_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly action totals stream and return its current result."""
     pin_utc(spark)
     base = fresh_dir(spark, "hourly_action_counts")
     query = clicks.hourly_action_counts(table_stream(spark, tables_dir, "click_messages"),
@@ -81,6 +87,7 @@ def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly category revenue stream and return its current result."""
     pin_utc(spark)
     base = fresh_dir(spark, "hourly_category_revenue")
     query = clicks.hourly_category_revenue(table_stream(spark, tables_dir, "click_messages"),
@@ -90,4 +97,5 @@ def hourly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per UTC event day."""
     return ops.daily_distinct_users(ops.parse_click_events(_messages(spark, tables_dir)))

@@ -25,6 +25,7 @@ def _indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The indicator table with every year cell turned into a number (wide shape kept)."""
     df = _indicators(spark, tables_dir)
     return reshape.clean_numeric_strings(df).select(*ID_COLUMNS, *reshape.year_columns(df))
 
@@ -50,6 +51,7 @@ def indicator_series_job(spark: SparkSession, wide: DataFrame, out: str,
 
 
 def indicator_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the indicator series job into a fresh folder and return the written rows."""
     return indicator_series_job(spark, _indicators(spark, tables_dir), fresh_dir(spark, "indicator_series"))
 
 

@@ -15,19 +15,23 @@ def _invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_metrics_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean duration, invocations and errors per function and five-minute period."""
     return ops.windowed_service_metrics(_invocations(spark, tables_dir))
 
 
 def error_rate_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error rate per function and period with a breach flag above one percent."""
     return ops.error_rate_alarm(ops.windowed_service_metrics(_invocations(spark, tables_dir)))
 
 
 def sum_results_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invocations whose log reports a sum, with that number."""
     return ops.extract_log_values(_invocations(spark, tables_dir)).select(
         "function_name", "request_id", "start_time", "sum_result")
 
 
 def duration_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 duration per function and day."""
     return ops.duration_percentiles(_invocations(spark, tables_dir))
 
 

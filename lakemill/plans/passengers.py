@@ -27,34 +27,42 @@ def clean_load(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
 
 
 def passenger_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the cleaned manifest to a fresh Parquet folder and return its rows."""
     return clean_load(spark, _raw(spark, tables_dir), fresh_dir(spark, "passenger_clean_load"))
 
 
 def passenger_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned passengers with their age band."""
     return _banded(spark, tables_dir)
 
 
 def survival_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival counts and rate per age band."""
     return ops.survival_by_age_band(_banded(spark, tables_dir))
 
 
 def survival_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival counts, mean fare and rate per class, ascending."""
     return ops.survival_by_class(_banded(spark, tables_dir))
 
 
 def survival_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival counts and rate per recorded sex value."""
     return ops.survival_by_sex(_banded(spark, tables_dir))
 
 
 def survival_by_family_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival counts and rate per family size, ascending."""
     return ops.survival_by_family_size(_banded(spark, tables_dir))
 
 
 def passenger_rule_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict per quality rule over the banded passengers."""
     return quality.rule_outcomes(_banded(spark, tables_dir))
 
 
 def passenger_row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Banded passengers with the rules each row fails and its verdict."""
     return quality.row_outcomes(_banded(spark, tables_dir))
 
 
@@ -73,6 +81,7 @@ def passenger_reports_job(spark: SparkSession, raw: DataFrame, out: str, mode: s
 
 
 def passenger_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the passenger report job into a fresh folder; return the banded rows."""
     return passenger_reports_job(spark, _raw(spark, tables_dir), fresh_dir(spark, "passenger_reports"))
 
 
@@ -94,6 +103,7 @@ def quality_gated_load_job(spark: SparkSession, source: str, out: str, rules=qua
 
 
 def quality_gated_passenger_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the quality-gated load into a fresh folder; return the kept rows."""
     out = fresh_dir(spark, "quality_gated_passenger_load")
     db = "pq_" + out.rsplit("/", 1)[-1][:12]
     return quality_gated_load_job(spark, table_path(tables_dir, "passengers"), f"{out}/kept", database=db,

@@ -37,23 +37,27 @@ def inline_lookup(spark: SparkSession, rows=COUNTRY_LOOKUP) -> DataFrame:
 
 
 def respondent_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey answers inner-joined to the id-to-country lookup (shuffled join)."""
     survey = _survey(spark, tables_dir).select("ResponseId", "Country")
     return joins.inner_join(survey, inline_lookup(spark), "ResponseId")
 
 
 def respondent_broadcast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same lookup join with the checked, unique lookup broadcast to every task."""
     survey = _survey(spark, tables_dir).select("ResponseId", "Country")
     return joins.broadcast_lookup(survey, inline_lookup(spark), "ResponseId") \
         .select("ResponseId", "Country", "lookup_country")
 
 
 def country_name_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each answer with the character length of its country."""
     survey = _survey(spark, tables_dir)
     return relational.key_by(survey, F.char_length("Country"), "name_length") \
         .select("ResponseId", "Country", F.col("name_length").cast("int"))
 
 
 def country_name_length_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers joined to lookup countries whose names have the same length."""
     survey = _survey(spark, tables_dir).select("ResponseId", "Country")
     lookup = inline_lookup(spark).select("lookup_country")
     joined = joins.join_on_derived_key(survey, F.broadcast(lookup), F.char_length("Country"),
@@ -62,26 +66,32 @@ def country_name_length_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def respondents_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per country text."""
     return relational.count_by(_survey(spark, tables_dir), "Country", "respondents")
 
 
 def mean_pay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean yearly pay per country text."""
     return relational.mean_by(_survey(spark, tables_dir), "Country", "ConvertedCompYearly", "avg_comp")
 
 
 def top_country_by_mean_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country with the highest mean pay."""
     return relational.best_group(_survey(spark, tables_dir), "Country", "ConvertedCompYearly", "avg_comp")
 
 
 def respondent_ids_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted response ids per country."""
     return relational.collect_by_key(_survey(spark, tables_dir), "Country", "ResponseId", "ids")
 
 
 def respondent_ids_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted response ids per country joined with #."""
     return relational.concat_by_key(_survey(spark, tables_dir), "Country", "ResponseId", "#", "ids")
 
 
 def count_high_earners(spark: SparkSession, tables_dir: str, threshold: float = HIGH_PAY_THRESHOLD) -> DataFrame:
+    """Answers with yearly pay above the threshold."""
     return relational.count_where(_survey(spark, tables_dir), F.col("ConvertedCompYearly") > threshold,
                                   "high_earners")
 
@@ -97,15 +107,18 @@ def observed_count_write(spark: SparkSession, survey: DataFrame, out: str,
 
 
 def observed_high_earner_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the answers to Parquet and count high earners in the same pass."""
     return observed_count_write(spark, _survey(spark, tables_dir), fresh_dir(spark, "survey_copy"))
 
 
 def first_respondents(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first n answers by response id, sorted as text."""
     survey = _survey(spark, tables_dir).select("ResponseId", "Country")
     return relational.first_rows(survey, n, [F.asc("ResponseId")])
 
 
 def replicate_countries(spark: SparkSession, tables_dir: str, n: int = 3, flatten: bool = True) -> DataFrame:
+    """Each answer's country repeated n times (as rows, or as a list)."""
     return relational.repeat_rows(_survey(spark, tables_dir), "Country", n, flatten, keep=["ResponseId"])
 
 

@@ -16,30 +16,37 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each content word over all lines."""
     return ops.word_frequencies(_lines(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent content words."""
     return ops.top_words(_lines(spark, tables_dir), k=k)
 
 
 def mean_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean length of content word occurrences."""
     return ops.mean_word_length(_lines(spark, tables_dir))
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content word occurrences per word length."""
     return ops.word_length_histogram(_lines(spark, tables_dir))
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of each line, numbered within the line."""
     return ops.split_sentences(_lines(spark, tables_dir), LINE_KEYS)
 
 
 def keyword_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences containing the default keywords."""
     return ops.keyword_sentences(ops.split_sentences(_lines(spark, tables_dir), LINE_KEYS))
 
 
 def word_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered content word pairs within five positions in a sentence."""
     return ops.word_cooccurrence(ops.split_sentences(_lines(spark, tables_dir), LINE_KEYS))
 
 
@@ -56,26 +63,32 @@ def numbered_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each book's lines joined with newlines."""
     return ops.assemble_documents(_lines(spark, tables_dir))
 
 
 def book_chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chapters cut at Roman-numeral headings, numbered per book."""
     return ops.split_chapters(_lines(spark, tables_dir))
 
 
 def chapter_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw token count and mean token length per chapter."""
     return ops.chapter_word_stats(ops.split_chapters(_lines(spark, tables_dir)))
 
 
 def chapter_stopword_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop-word share of the raw tokens per chapter."""
     return ops.chapter_stopword_ratio(ops.split_chapters(_lines(spark, tables_dir)))
 
 
 def chapter_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon score sum per chapter."""
     return ops.chapter_sentiment(ops.split_chapters(_lines(spark, tables_dir)))
 
 
 def chapter_sentence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence count, total and mean length per chapter."""
     return ops.chapter_sentence_stats(ops.split_chapters(_lines(spark, tables_dir)))
 
 
@@ -111,6 +124,7 @@ def book_text_report_job(spark: SparkSession, lines: DataFrame, out: str) -> Dat
 
 
 def book_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the text report job into a fresh folder; return the per-chapter statistics."""
     return book_text_report_job(spark, _lines(spark, tables_dir), fresh_dir(spark, "book_text_report"))
 
 

@@ -1,4 +1,9 @@
-"""Trip queries and the trip report job."""
+"""Trip queries and the trip report job.
+
+Each report query returns its rows lazily; ``trip_reports_job`` writes the seven reports
+(weekend trips, distance buckets, hourly totals, endpoint distances, duration and speed,
+congestion peak hours, fare anomalies) as header CSV partitioned by pickup_date.
+"""
 
 from __future__ import annotations
 
@@ -18,48 +23,59 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with a known, non-negative distance, plus pickup_ts, dropoff_ts and pickup_date."""
     return _cleaned(spark, tables_dir)
 
 
 def weekend_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saturday and Sunday pickups (a report of the trip report job)."""
     return ops.weekend_trips(_cleaned(spark, tables_dir))
 
 
 def trip_distance_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per distance bucket ordinal and pickup date (a report of the trip report job)."""
     return ops.daily_bucket_counts(_cleaned(spark, tables_dir))
 
 
 def hourly_trip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare total and trip count per pickup hour and date (a report of the trip report job)."""
     return ops.hourly_totals(_cleaned(spark, tables_dir))
 
 
 def trip_endpoint_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle km between pickup and drop-off zone centroids (a report of the trip report job)."""
     zones = spark.read.parquet(table_path(tables_dir, "taxi_zones"))
     return ops.endpoint_distance(_cleaned(spark, tables_dir), zones)
 
 
 def trip_duration_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip minutes and miles per minute (a report of the trip report job)."""
     return ops.duration_and_speed(_cleaned(spark, tables_dir))
 
 
 def congestion_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion-fee trips per hour of day and date, most first (a report of the trip report job)."""
     return ops.peak_hours(_cleaned(spark, tables_dir))
 
 
 def fare_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate first and third quartiles of the trip total (rank error 1 %)."""
     return ops.fare_quartiles(_cleaned(spark, tables_dir))
 
 
 def fare_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals outside the 1.5 IQR fences of the approximate quartiles (a report of the trip report job)."""
     flagged = ops.flag_iqr_outliers(_cleaned(spark, tables_dir))
     return flagged.select("pickup_date", "total_amount", "amount_anomalies")
 
 
 def zone_fare_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median total and trip count per pickup zone and date."""
     return ops.zone_fare_medians(_cleaned(spark, tables_dir))
 
 
 def two_leg_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-trip chains between zone pairs: the square of the zone-to-zone trip count matrix."""
     return ops.two_leg_flows(_cleaned(spark, tables_dir))
 
 

@@ -17,6 +17,7 @@ from lakemill.session import table_path
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a Parquet file or folder, optionally with a declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

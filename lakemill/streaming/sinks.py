@@ -26,6 +26,7 @@ def stream_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
 
 def stream_to_parquet(stream: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
+    """Append-only, restartable Parquet sink."""
     return stream_to_files(stream, path, checkpoint, "parquet", trigger=trigger)
 
 
