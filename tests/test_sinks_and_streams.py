@@ -236,3 +236,22 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "books")
     assert main(["book-report", "--lines", os.path.join(sf001, "book_lines.parquet"), "--out", out]) == 0
     assert spark.read.parquet(f"{out}/chapter_stats").count() > 0
+
+
+def test_delivery_keeps_failed_records_under_the_error_prefix(spark, sf001, tmp_path):
+    import json
+
+    from lakemill.streaming import delivery
+    from lakemill.streaming.sources import table_stream
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = table_stream(spark, sf001, "delivery_records")
+    delivery.deliver_enriched_records(stream, out, ck, trigger={"availableNow": True}).awaitTermination()
+    failed = [json.loads(r.value) for r in spark.read.text(f"{out}/result=ProcessingFailed").collect()]
+    want = event_ops.route_failed_records(event_ops.enrich_records(
+        spark.read.parquet(os.path.join(sf001, "delivery_records.parquet")))).collect()
+    assert sorted((f["recordId"], f["data"]) for f in failed) == sorted((r.recordId, r.data) for r in want)
+    delivered = spark.read.text(f"{out}/result=Ok").count()
+    assert delivered + len(failed) == spark.read.parquet(os.path.join(sf001, "delivery_records.parquet")).count()
+    files = [f for f in os.listdir(f"{out}/result=Ok") if f.startswith("part-")]
+    assert files and all(f.endswith(".txt") for f in files)  # uncompressed text
