@@ -80,17 +80,22 @@ def matrix_multiply(a: DataFrame, b: DataFrame, i: str = "i", k: str = "k", j: s
                     v: str = "v", out: str = "v") -> DataFrame:
     """Sparse product of (i, k, v) and (k, j, v) triples: join on k, sum products per (i, j).
 
-    Only cells with at least one contributing product appear. Integer entries multiply and add as
-    decimal(38, 0), so large counts never overflow a 64-bit intermediate; other entries use
-    double arithmetic.
+    Only cells with at least one contributing product appear. Integer entries are multiplied and
+    summed as 64-bit integers; a double-precision sum of the same products checks every cell, and
+    a cell whose integer sum overflowed raises an error instead of returning a wrapped value.
+    Other entries use double arithmetic.
     """
     integral = all(isinstance(df.schema[v].dataType, IntegralType) for df in (a, b))
-
-    def entry(df: DataFrame) -> Column:
-        return F.col(v).cast("decimal(38,0)") if integral else F.col(v).cast("double")
-
-    left = a.select(F.col(i).alias("__i"), F.col(k).alias("__k"), entry(a).alias("__a"))
-    right = b.select(F.col(k).alias("__k"), F.col(j).alias("__j"), entry(b).alias("__b"))
-    return (left.join(right, "__k")
-            .groupBy(F.col("__i").alias(i), F.col("__j").alias(j))
-            .agg(F.sum(F.col("__a") * F.col("__b")).alias(out)))
+    cast = "bigint" if integral else "double"
+    left = a.select(F.col(i).alias("__i"), F.col(k).alias("__k"), F.col(v).cast(cast).alias("__a"))
+    right = b.select(F.col(k).alias("__k"), F.col(j).alias("__j"), F.col(v).cast(cast).alias("__b"))
+    cells = left.join(right, "__k").groupBy(F.col("__i").alias(i), F.col("__j").alias(j))
+    if not integral:
+        return cells.agg(F.sum(F.col("__a") * F.col("__b")).alias(out))
+    approx = F.col("__a").cast("double") * F.col("__b").cast("double")
+    sums = cells.agg(F.sum(F.col("__a") * F.col("__b")).alias("__exact"), F.sum(approx).alias("__approx"),
+                     F.sum(F.abs(approx)).alias("__size"))
+    fits = F.abs(F.col("__approx") - F.col("__exact")) <= F.col("__size") * F.lit(1e-6) + F.lit(1.0)
+    checked = F.when(fits, F.col("__exact")).otherwise(
+        F.raise_error(F.lit("matrix product cell exceeds 64-bit integers")).cast("bigint"))
+    return sums.select(i, j, checked.alias(out))

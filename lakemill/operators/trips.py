@@ -151,6 +151,5 @@ def two_leg_flows(cleaned: DataFrame) -> DataFrame:
     a = zone_flow_matrix(cleaned)
     b = a.select(F.col("i").alias("k"), F.col("k").alias("j"), "v")
     c = matrix_multiply(a, b, i="i", k="k", j="j", v="v", out="two_leg_trips")
-    # Exact decimal sums are cast back to bigint; a count beyond 64 bits raises instead of wrapping.
     return c.where(F.col("two_leg_trips") > 0).select(
         F.col("i").alias("from_zone"), F.col("j").alias("to_zone"), F.col("two_leg_trips").cast("bigint"))

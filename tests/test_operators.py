@@ -245,6 +245,17 @@ def test_matrix_multiply(spark):
     b = spark.createDataFrame([(0, 0, 5), (0, 1, 6), (1, 0, 7), (1, 1, 8)], "k int, j int, v int")
     got = {(r.i, r.j): r.v for r in joins.matrix_multiply(a, b).collect()}
     assert got == {(0, 0): 19, (0, 1): 22, (1, 0): 43, (1, 1): 50}
+    big = spark.createDataFrame([(0, 0, 2**40), (0, 1, 2**40)], "i int, k int, v long")
+    bigger = spark.createDataFrame([(0, 0, 2**40), (1, 0, 2**40)], "k int, j int, v long")
+    with pytest.raises(Exception):
+        joins.matrix_multiply(big, bigger).collect()
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")  # products wrap silently here; the check must catch it
+    try:
+        with pytest.raises(Exception, match="64-bit"):
+            joins.matrix_multiply(big, bigger).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
 
 
 def test_broadcast_lookup_equals_shuffled_join(spark):
