@@ -4,7 +4,7 @@ at a time in request order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -14,28 +14,26 @@ def _requests(requests: DataFrame, action: str) -> DataFrame:
     return requests.where((F.col("action") == action) & F.col("payload").isNotNull())
 
 
-def id_high_water_mark(snapshot: DataFrame, requests: DataFrame, key: str = "id",
-                       previous: int | None = None) -> Column:
-    """Largest id the batch must stay above: the snapshot's ids, every id named by a request
-    (so no later request can address a newly inserted row by accident) and ``previous``."""
-    snap = snapshot.agg(F.max(key).alias("m")).scalar()
-    named = requests.agg(F.max(F.col("payload.id")).alias("m")).scalar()
-    return F.greatest(F.coalesce(snap, F.lit(0)), F.coalesce(named, F.lit(0)),
-                      F.lit(previous if previous is not None else 0).cast("bigint"))
-
-
 def inserted_rows(snapshot: DataFrame, requests: DataFrame, key: str = "id", order: str = "request_id",
                   high_water_mark: int | None = None) -> DataFrame:
     """New rows of the insert requests with fresh ids.
 
     New id = high-water mark + 1 + (request_id - smallest insert request_id): distinct, above
-    every earlier id, increasing with request_id, and computed per row with no global sort.
+    every earlier id, increasing with request_id, and computed per row with no global sort. The
+    high-water mark covers the snapshot's ids, every id any request names (so no later request can
+    address a newly inserted row by accident) and ``high_water_mark`` from earlier runs. The
+    request statistics come from one aggregation, shared as a scalar subquery.
     """
-    inserts = _requests(requests, INSERT)
-    first = inserts.agg(F.min(order).alias("m")).scalar()
-    hwm = id_high_water_mark(snapshot, requests, key, high_water_mark)
-    return inserts.select((hwm + F.lit(1) + (F.col(order) - first)).cast("bigint").alias(key),
-                          F.col("payload.name").alias("name"), F.col("payload.age").alias("age"))
+    is_insert = (F.col("action") == INSERT) & F.col("payload").isNotNull()
+    stats = requests.agg(F.max(F.col("payload.id")).alias("named"),
+                         F.min(F.when(is_insert, F.col(order))).alias("first")) \
+        .select(F.struct("named", "first")).scalar()
+    snap = snapshot.agg(F.max(key).alias("m")).scalar()
+    hwm = F.greatest(F.coalesce(snap, F.lit(0)), F.coalesce(stats["named"], F.lit(0)),
+                     F.lit(high_water_mark if high_water_mark is not None else 0).cast("bigint"))
+    return requests.where(is_insert).select(
+        (hwm + F.lit(1) + (F.col(order) - stats["first"])).cast("bigint").alias(key),
+        F.col("payload.name").alias("name"), F.col("payload.age").alias("age"))
 
 
 def insert_rows(snapshot: DataFrame, requests: DataFrame, key: str = "id", order: str = "request_id",

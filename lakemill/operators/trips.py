@@ -117,11 +117,13 @@ def flag_iqr_outliers(cleaned: DataFrame, column: str = "total_amount", k: float
     The quartiles are a scalar subquery: one partially aggregated sketch, computed once and
     shared by every row, with no join. Null values give a null flag.
     """
-    q = cleaned.agg(quantile_column(column, [0.25, 0.75], rel_error).alias("__q")).scalar()
-    q1, q3 = q[0], q[1]
-    iqr = q3 - q1
+    q = F.col("__q")
+    iqr = q[1] - q[0]
+    fences = (cleaned.agg(quantile_column(column, [0.25, 0.75], rel_error).alias("__q"))
+              .select(F.struct((q[0] - F.lit(k) * iqr).alias("lo"), (q[1] + F.lit(k) * iqr).alias("hi")))
+              .scalar())
     v = F.col(column)
-    return cleaned.withColumn(name, (v < q1 - F.lit(k) * iqr) | (v > q3 + F.lit(k) * iqr))
+    return cleaned.withColumn(name, (v < fences["lo"]) | (v > fences["hi"]))
 
 
 def zone_fare_medians(cleaned: DataFrame, rel_error: float = 0.01) -> DataFrame:
