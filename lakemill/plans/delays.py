@@ -56,7 +56,7 @@ def flight_delay_analysis_job(spark: SparkSession, csv_path: str, out: str | Non
     return results
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _NUMERIC_COLUMNS = ["year", "month", "arr_flights", "arr_del15", "carrier_ct", "weather_ct", "nas_ct",
                     "security_ct", "late_aircraft_ct", "arr_cancelled", "arr_diverted", "arr_delay",

@@ -55,7 +55,7 @@ def indicator_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicator_series_job(spark, _indicators(spark, tables_dir), fresh_dir(spark, "indicator_series"))
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _YEARS = [f"y{y}" for y in range(1960, 2025)]
 _CELL = r"^\s*'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"

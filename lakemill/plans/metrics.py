@@ -62,7 +62,7 @@ def stream_service_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _METRICS = """
     SELECT function_name,

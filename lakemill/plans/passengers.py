@@ -110,7 +110,7 @@ def quality_gated_passenger_load(spark: SparkSession, tables_dir: str) -> DataFr
                                   rule_report=f"{out}/rule_outcomes")
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _BANDED = """
     SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Fare, Embarked,

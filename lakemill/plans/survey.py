@@ -122,7 +122,7 @@ def replicate_countries(spark: SparkSession, tables_dir: str, n: int = 3, flatte
     return relational.repeat_rows(_survey(spark, tables_dir), "Country", n, flatten, keep=["ResponseId"])
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _LOOKUP = "(VALUES " + ", ".join(f"('{i}', '{c}')" for i, c in COUNTRY_LOOKUP) + ") AS l(ResponseId, lookup_country)"
 

@@ -128,7 +128,7 @@ def book_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return book_text_report_job(spark, _lines(spark, tables_dir), fresh_dir(spark, "book_text_report"))
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _SENTENCES = r"""
     SELECT book_id, line_no, CAST(i - 1 AS INTEGER) AS sentence_no, parts[i] AS sentence

@@ -188,7 +188,7 @@ def trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaned(spark, tables_dir)
 
 
-# ---- reference SQL (DuckDB dialect, one view per input table) --------------------------------
+# ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _CLEAN_TRIPS = """
     SELECT *, tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
