@@ -8,6 +8,7 @@ congestion peak hours, fare anomalies) as header CSV partitioned by pickup_date.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,13 +109,17 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
     spark = cleaned.sparkSession
     stage = f"{out.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     cleaned.hint("rebalance", "pickup_date").write.parquet(stage)
-    paths = {}
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_SCHEMAS}
     try:
         clustered = spark.read.schema(cleaned.schema).parquet(stage)
-        for name, frame in trip_report_frames(clustered, zones).items():
-            path = f"{out.rstrip('/')}/{name}"
-            write_csv_partitioned(frame, path, ["pickup_date"], mode=mode, cluster=name not in ROW_REPORTS)
-            paths[name] = path
+        frames = trip_report_frames(clustered, zones)
+        # The seven writes are independent jobs; submitting them together lets Spark's scheduler
+        # overlap them instead of waiting for each job's slowest task in turn.
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = [pool.submit(write_csv_partitioned, frame, paths[name], ["pickup_date"], mode,
+                                   (), name not in ROW_REPORTS) for name, frame in frames.items()]
+            for future in futures:
+                future.result()
     finally:
         remove_own_dir(spark, stage)
     return paths
