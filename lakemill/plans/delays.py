@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.operators import delays as ops
-from lakemill.session import table_path
+from lakemill.session import run_concurrently, table_path
 from lakemill.sources.files import read_csv_inferred
 
 
@@ -50,9 +52,10 @@ def flight_delay_analysis_job(spark: SparkSession, csv_path: str, out: str | Non
         "delay_cause_ranking": ops.delay_cause_ranking(df),
     }
     if out:
-        for name, frame in results.items():
-            frame.coalesce(1).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
-            results[name] = spark.read.parquet(f"{out.rstrip('/')}/{name}")
+        root = out.rstrip("/")
+        run_concurrently(partial(frame.coalesce(1).write.mode("overwrite").parquet, f"{root}/{name}")
+                         for name, frame in results.items())
+        results = {name: spark.read.parquet(f"{root}/{name}") for name in results}
     return results
 
 

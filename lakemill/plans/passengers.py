@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import passengers as ops
 from lakemill.operators import quality
-from lakemill.session import fresh_dir, table_path
+from lakemill.session import fresh_dir, run_concurrently, table_path
 from lakemill.sources.catalog import discover_table
 from lakemill.sources.files import append_parquet, write_csv
 
@@ -71,12 +73,13 @@ def passenger_reports_job(spark: SparkSession, raw: DataFrame, out: str, mode: s
     survival tables as header CSV, one folder each. Returns the banded rows."""
     cleaned = clean_load(spark, raw, f"{out}/clean")
     banded = ops.age_bands(cleaned)
-    write_csv(banded, f"{out}/passenger_age_bands", mode)
+    writes = [partial(write_csv, banded, f"{out}/passenger_age_bands", mode)]
     for name, build in (("survival_by_age_band", ops.survival_by_age_band),
                         ("survival_by_class", ops.survival_by_class),
                         ("survival_by_sex", ops.survival_by_sex),
                         ("survival_by_family_size", ops.survival_by_family_size)):
-        write_csv(build(banded).coalesce(1), f"{out}/{name}", mode)
+        writes.append(partial(write_csv, build(banded).coalesce(1), f"{out}/{name}", mode))
+    run_concurrently(writes)
     return banded
 
 

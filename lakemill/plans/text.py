@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import text as ops
-from lakemill.session import fresh_dir, table_path
+from lakemill.session import fresh_dir, run_concurrently, table_path
 
 LINE_KEYS = ["book_id", "line_no"]
 
@@ -109,9 +111,9 @@ def book_text_report_job(spark: SparkSession, lines: DataFrame, out: str) -> Dat
         "keyword_sentences": ops.keyword_sentences(sentences),
         "word_cooccurrence": ops.word_cooccurrence(sentences),
     }
-    for name, frame in reports.items():
-        frame.write.mode("overwrite").parquet(f"{root}/{name}")
-    ops.split_chapters(lines).write.mode("overwrite").parquet(f"{root}/chapters")
+    writes = [partial(frame.write.mode("overwrite").parquet, f"{root}/{name}") for name, frame in reports.items()]
+    writes.append(partial(ops.split_chapters(lines).write.mode("overwrite").parquet, f"{root}/chapters"))
+    run_concurrently(writes)
     chapters = spark.read.parquet(f"{root}/chapters")
     keys = ["book_id", "chapter_id"]
     stats = (ops.chapter_word_stats(chapters)

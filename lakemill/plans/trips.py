@@ -8,13 +8,13 @@ congestion peak hours, fare anomalies) as header CSV partitioned by pickup_date.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import trips as ops
-from lakemill.session import fresh_dir, path_exists, pin_utc, remove_own_dir, table_path
+from lakemill.session import fresh_dir, path_exists, pin_utc, remove_own_dir, run_concurrently, table_path
 from lakemill.sources.files import read_csv_partitioned, write_csv_partitioned
 
 
@@ -115,11 +115,8 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
         frames = trip_report_frames(clustered, zones)
         # The seven writes are independent jobs; submitting them together lets Spark's scheduler
         # overlap them instead of waiting for each job's slowest task in turn.
-        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            futures = [pool.submit(write_csv_partitioned, frame, paths[name], ["pickup_date"], mode,
-                                   (), name not in ROW_REPORTS) for name, frame in frames.items()]
-            for future in futures:
-                future.result()
+        run_concurrently(partial(write_csv_partitioned, frame, paths[name], ["pickup_date"], mode,
+                                 cluster=name not in ROW_REPORTS) for name, frame in frames.items())
     finally:
         remove_own_dir(spark, stage)
     return paths

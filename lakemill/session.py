@@ -105,3 +105,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs and return their
+    results in order; the first failure is raised after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]
