@@ -255,3 +255,33 @@ def test_delivery_keeps_failed_records_under_the_error_prefix(spark, sf001, tmp_
     assert delivered + len(failed) == spark.read.parquet(os.path.join(sf001, "delivery_records.parquet")).count()
     files = [f for f in os.listdir(f"{out}/result=Ok") if f.startswith("part-")]
     assert files and all(f.endswith(".txt") for f in files)  # uncompressed text
+
+
+def test_stream_metrics_equal_batch_metrics_on_emitted_windows(spark, sf001):
+    from lakemill.plans import metrics
+
+    streamed = rows_of_spark(metrics.stream_service_metrics(spark, sf001).select(
+        "function_name", "window_start", "window_end", "avg_duration_ms", "invocations", "errors", "error_rate", "breach"))
+    batch = metrics.service_metrics_5min(spark, sf001).join(
+        metrics.error_rate_alarm(spark, sf001).select("function_name", "window_start", "error_rate", "breach"),
+        ["function_name", "window_start"])
+    batch_rows = {r[:2]: r for r in rows_of_spark(batch.select(
+        "function_name", "window_start", "window_end", "avg_duration_ms", "invocations", "errors", "error_rate", "breach"))}
+    assert streamed and len(streamed) >= 0.95 * len(batch_rows)
+    assert_same_rows(streamed, [batch_rows[r[:2]] for r in streamed])
+
+
+def test_text_report_equals_the_chapter_queries(spark, sf001, tmp_path):
+    from lakemill.plans import text as text_plans
+
+    lines = spark.read.parquet(os.path.join(sf001, "book_lines.parquet"))
+    stats = text_plans.book_text_report_job(spark, lines, str(tmp_path / "books"))
+    keys = ["book_id", "chapter_id"]
+    want = (text_plans.chapter_word_stats(spark, sf001)
+            .join(text_plans.chapter_stopword_ratio(spark, sf001), keys)
+            .join(text_plans.chapter_sentence_stats(spark, sf001), keys)
+            .join(text_plans.chapter_sentiment(spark, sf001), keys, "left")
+            .withColumn("chapter_emotion_scores", F.coalesce("chapter_emotion_scores", F.lit(0).cast("bigint"))))
+    assert_same_rows(rows_of_spark(stats), rows_of_spark(want.select(*stats.columns)))
+    top = spark.read.parquet(str(tmp_path / "books" / "top_words"))
+    assert_same_rows(rows_of_spark(top), rows_of_spark(text_plans.top_words(spark, sf001)))
