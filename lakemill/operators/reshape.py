@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.numeric import clean_numeric_text
 
-# A year column: optionally one letter prefix, then four digits (y1960 or 1960).
-YEAR_COLUMN = re.compile(r"^[A-Za-z]?(\d{4})$")
+# A year column: "y" (either case) and four digits, or four digits alone (y1960 or 1960).
+YEAR_COLUMN = re.compile(r"^[yY]?(\d{4})$")
 
 
 def year_columns(df: DataFrame) -> list[str]:
