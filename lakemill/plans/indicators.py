@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemill.operators import reshape
 from lakemill.operators.relational import dedupe_by_key, filter_in, filter_observed_range

@@ -11,7 +11,6 @@ import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemill.operators import trips as ops
 from lakemill.session import fresh_dir, path_exists, pin_utc, remove_own_dir, run_concurrently, table_path

@@ -4,9 +4,7 @@ import datetime as dt
 import os
 import uuid
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
