@@ -194,7 +194,7 @@ def _heading_lines(lines: DataFrame, doc: str, order: str, text: str, heading: s
 
 def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no", text: str = "text",
                    heading: str = CHAPTER_HEADING, min_chars: int = MIN_CHAPTER_CHARS,
-                   block_size: int = 1 << 16) -> DataFrame:
+                   block_size: int = 1 << 16, stage: str | None = None) -> DataFrame:
     """Cut each document, as if its lines were joined with newlines, before every heading match;
     keep pieces that start with a heading and have more than ``min_chars`` characters; number the
     kept pieces of a document from 0 (``chapter_id``).
@@ -204,6 +204,10 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
     open at the end of that line. Only pieces with a heading are grouped, so the largest group is
     one chapter. The heading pattern must be the default one or another pattern whose matches
     start with ``Chapter`` for headings that run across lines to be found.
+
+    Numbering reads the kept pieces twice (block counts, then rows). With ``stage`` (a folder on
+    shared storage) the pieces are written there once and numbered from the written table, so
+    the cut runs once; otherwise Spark evaluates the cut for each of the two reads.
     """
     counted = _heading_lines(lines, doc, order, text, heading, block_size)
     last_line = F.col("lines_before") == F.col("lines_total") - 1
@@ -225,6 +229,9 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
                                                         F.col("__t").alias("t")))).alias("__parts"))
               .where(F.col("__len") > min_chars)
               .select(doc, "piece", F.array_join(F.transform("__parts", lambda x: x["t"]), "").alias("chapter_text")))
+    if stage is not None:
+        pieces.write.parquet(stage)
+        pieces = lines.sparkSession.read.parquet(stage)
     numbered = assign_ordinals(pieces, [doc], "piece", name="chapter_id", block_size=block_size)
     return numbered.select(doc, F.col("chapter_id").cast("int"), "chapter_text")
 

@@ -69,29 +69,34 @@ def assemble_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.assemble_documents(_lines(spark, tables_dir))
 
 
+def _chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chapters of the book lines, the cut pieces staged once under the shared folder."""
+    return ops.split_chapters(_lines(spark, tables_dir), stage=fresh_dir(spark, "chapter_pieces"))
+
+
 def book_chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chapters cut at Roman-numeral headings, numbered per book."""
-    return ops.split_chapters(_lines(spark, tables_dir))
+    return _chapters(spark, tables_dir)
 
 
 def chapter_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw token count and mean token length per chapter."""
-    return ops.chapter_word_stats(ops.split_chapters(_lines(spark, tables_dir)))
+    return ops.chapter_word_stats(_chapters(spark, tables_dir))
 
 
 def chapter_stopword_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop-word share of the raw tokens per chapter."""
-    return ops.chapter_stopword_ratio(ops.split_chapters(_lines(spark, tables_dir)))
+    return ops.chapter_stopword_ratio(_chapters(spark, tables_dir))
 
 
 def chapter_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon score sum per chapter."""
-    return ops.chapter_sentiment(ops.split_chapters(_lines(spark, tables_dir)))
+    return ops.chapter_sentiment(_chapters(spark, tables_dir))
 
 
 def chapter_sentence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentence count, total and mean length per chapter."""
-    return ops.chapter_sentence_stats(ops.split_chapters(_lines(spark, tables_dir)))
+    return ops.chapter_sentence_stats(_chapters(spark, tables_dir))
 
 
 def book_text_report_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -112,7 +117,8 @@ def book_text_report_job(spark: SparkSession, lines: DataFrame, out: str) -> Dat
         "word_cooccurrence": ops.word_cooccurrence(sentences),
     }
     writes = [partial(frame.write.mode("overwrite").parquet, f"{root}/{name}") for name, frame in reports.items()]
-    writes.append(partial(ops.split_chapters(lines).write.mode("overwrite").parquet, f"{root}/chapters"))
+    chapters = ops.split_chapters(lines, stage=f"{root}/_pieces")
+    writes.append(partial(chapters.write.mode("overwrite").parquet, f"{root}/chapters"))
     run_concurrently(writes)
     chapters = spark.read.parquet(f"{root}/chapters")
     keys = ["book_id", "chapter_id"]
