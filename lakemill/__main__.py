@@ -64,12 +64,12 @@ def _apply_user_requests(spark, a):
     users.apply_user_requests_job(spark, snapshot, spark.read.parquet(a.requests), a.out)
 
 
-def _stream_source(spark, a):
+def _stream_source(spark, a, file_options=None):
     from lakemill.streaming.sources import read_event_stream
     if a.kafka_servers:
         return read_event_stream(spark, "kafka", {"kafka.bootstrap.servers": a.kafka_servers, "subscribe": a.topic})
     schema = spark.read.parquet(a.schema_from).schema
-    return read_event_stream(spark, "parquet", {}, a.source, schema)
+    return read_event_stream(spark, "parquet", file_options or {}, a.source, schema)
 
 
 def _clickstream(spark, a):
@@ -82,8 +82,8 @@ def _clickstream(spark, a):
 def _deliver_records(spark, a):
     from lakemill.streaming import delivery
     trigger = None if a.continuous else {"availableNow": True}
-    delivery.deliver_enriched_records(_stream_source(spark, a), a.out, a.checkpoint,
-                                      trigger).awaitTermination()
+    source = _stream_source(spark, a, {"maxBytesPerTrigger": delivery.FLUSH_BYTES})
+    delivery.deliver_enriched_records(source, a.out, a.checkpoint, trigger).awaitTermination()
 
 
 def _service_metrics(spark, a):
