@@ -30,5 +30,6 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], value: str = "value") -> Da
     """Every year column becomes a (year int, value) row; nulls are kept."""
     cols = year_columns(df)
     long = df.unpivot(list(ids), cols, "__year_col", value)
-    year = F.regexp_extract(F.col("__year_col"), r"(\d{4})$", 1).cast("int")
-    return long.select(*ids, year.alias("year"), value)
+    # Column name -> year, decided once from the schema instead of per row.
+    years = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(int(YEAR_COLUMN.match(c).group(1))))])
+    return long.select(*ids, years[F.col("__year_col")].alias("year"), value)
