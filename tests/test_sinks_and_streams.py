@@ -283,3 +283,12 @@ def test_text_report_equals_the_chapter_queries(spark, sf001, tmp_path):
     assert_same_rows(rows_of_spark(stats), rows_of_spark(want.select(*stats.columns)))
     top = spark.read.parquet(str(tmp_path / "books" / "top_words"))
     assert_same_rows(rows_of_spark(top), rows_of_spark(text_plans.top_words(spark, sf001)))
+
+
+def test_observed_count_job_writes_every_row_once(spark, sf001, tmp_path):
+    from lakemill.plans import survey
+
+    rows = spark.read.parquet(os.path.join(sf001, "survey_responses.parquet"))
+    count = survey.observed_count_write(spark, rows, str(tmp_path / "copy")).first().high_earners
+    assert count == survey.count_high_earners(spark, sf001).first().high_earners
+    assert_same_rows(rows_of_spark(spark.read.parquet(str(tmp_path / "copy"))), rows_of_spark(rows))
