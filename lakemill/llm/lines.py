@@ -66,22 +66,27 @@ class LineCounts:
         return np.where((at >= 0) & (self.prints[at] == keys.astype(np.uint32)), self.counts[at], 0)
 
 
+def line_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines of each text (an empty text has one), then the text, start and end of every line."""
+    breaks = np.flatnonzero(texts.data == 10)
+    owner = np.searchsorted(texts.bounds, breaks, "right") - 1
+    number = 1 + np.bincount(owner, minlength=len(texts))
+    doc = np.repeat(np.arange(len(texts)), number)
+    opens = np.zeros(len(doc), bool)
+    opens[np.cumsum(number) - number] = True
+    starts, ends = np.empty(len(doc), np.int64), np.empty(len(doc), np.int64)
+    starts[opens], starts[~opens] = texts.bounds[:-1], breaks + 1
+    last = np.roll(opens, -1)
+    ends[last], ends[~last] = texts.bounds[1:], breaks
+    return number, doc, starts, ends
+
+
 class Lines:
     """The lines of a chunk of texts and their keys: outer white space off, A-Z in lower case."""
 
     def __init__(self, table: pa.Table, min_chars: int):
         self.texts = texts = Texts(table["text"], lower=True)
-        breaks = np.flatnonzero(texts.data == 10)
-        owner = np.searchsorted(texts.bounds, breaks, "right") - 1
-        self.number = 1 + np.bincount(owner, minlength=len(texts))
-        first = np.cumsum(self.number) - self.number
-        self.doc = np.repeat(np.arange(len(texts)), self.number)
-        opens = np.zeros(len(self.doc), bool)
-        opens[first] = True
-        self.starts, self.ends = np.empty(len(opens), np.int64), np.empty(len(opens), np.int64)
-        self.starts[opens], self.starts[~opens] = texts.bounds[:-1], breaks + 1
-        last = np.roll(opens, -1)
-        self.ends[last], self.ends[~last] = texts.bounds[1:], breaks
+        self.number, self.doc, self.starts, self.ends = line_spans(texts)
         texts.words()
         a, b = np.searchsorted(texts.starts, self.starts), np.searchsorted(texts.starts, self.ends)
         self.keyed = np.flatnonzero(b > a)

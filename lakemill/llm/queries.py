@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.llm import backoff, lines, passages
+from lakemill.llm import backoff, lines, packing, passages, quality, simhash, toxicity
 from lakemill.session import table_path
 
 
@@ -13,6 +13,10 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "labels"))
+
+
 def _fold(parts: int):
     """A fixed part of the documents, from 0 to ``parts`` - 1, by a checksum of the id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
@@ -24,6 +28,38 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backoff.score_texts(docs, ~F.col("held_out")).drop("text")
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every text and whether it is kept: the fixed rules first, then a classifier
+    fitted on the labelled documents."""
+    return quality.judge_quality(_documents(spark, tables_dir).select("doc_id", "text"), _labels(spark, tables_dir)).drop("text")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in sequences of 4096: each piece's place and a checksum of its ids."""
+    pieces = packing.pack_texts(_documents(spark, tables_dir).select("doc_id", "text"), length=4096)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of texts whose fingerprints of three-word shingles differ in two bits or fewer."""
+    groups = simhash.group_near_duplicates(_documents(spark, tables_dir).select("doc_id", "text"), shingle=3, reach=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each text is good, learned without the labels of a held-out fifth."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
+    scored = quality.score_quality(docs, _labels(spark, tables_dir).where(_fold(5) != 0))
+    return scored.drop("text").withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each text is toxic, learned without the labels of a held-out quarter."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", (_fold(4) == 2).alias("held_out"))
+    scored = toxicity.score_toxicity(docs, _labels(spark, tables_dir).where(_fold(4) != 2))
+    return scored.drop("text").withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document holds: word counts and a
     digest of the kept words."""

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Separators for words of letters and digits only; characters beyond ASCII count as letters.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BASE = 0x9E3779B97F4A7C15
@@ -119,13 +121,13 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def words(self) -> None:
+    def words(self, separators: np.ndarray = SPACE) -> None:
         """Find the words: ``starts``, ``ends``, and ``first[i]``, the first word of text i."""
         n = len(self.data)
         edge = np.zeros(n + 1, bool)
         edge[self.bounds] = True
         full = np.zeros(n + 2, bool)
-        full[1:-1] = ~SPACE[self.data]
+        full[1:-1] = ~separators[self.data]
         self.starts = np.flatnonzero(full[1:-1] & (~full[:-2] | edge[:-1]))
         self.ends = np.flatnonzero(full[1:-1] & (~full[2:] | edge[1:])) + 1
         self.first = np.searchsorted(self.starts, self.bounds)
