@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.llm import backoff, lines, packing, passages, quality, simhash, toxicity
+from lakemill.llm import backoff, contamination, lines, packing, passages, quality, simhash, toxicity
 from lakemill.session import table_path
 
 
@@ -53,6 +53,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.drop("text").withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies inside 13-word passages of benchmark items, and of which."""
+    found = contamination.find_contamination(_documents(spark, tables_dir).select("doc_id", "text"), spark.read.parquet(table_path(tables_dir, "benchmark")), width=13, min_percent=5)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each text is toxic, learned without the labels of a held-out quarter."""
     docs = _documents(spark, tables_dir).select("doc_id", "text", (_fold(4) == 2).alias("held_out"))
