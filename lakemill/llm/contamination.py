@@ -53,12 +53,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, m
     sizes = [r["size"] for r in windows.select("size").distinct().orderBy("size").collect()]  # at most ``width`` numbers
     kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "hits", "contaminated")]
     hashable = [column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    keyed = docs.select(F.struct(*[column(c) for c in kept]).alias("row"), F.xxhash64(*hashable).alias("key"), words_of(column(text)).alias("words"))
+    keyed = docs.select(F.struct(*[column(c) for c in kept]).alias("row"), F.xxhash64(*hashable).alias("key"), column(text).alias("text"))
     hashes = F.array(*[F.struct(F.lit(s).alias("size"), window_hashes(F.col("words"), s).alias("hashes")) for s in sizes]) if sizes else F.array().cast("array<struct<size:int,hashes:array<bigint>>>")
-    by_size = keyed.select("key", F.explode(hashes).alias("of")).select("key", "of.size", F.posexplode("of.hashes").alias("at", "hash"))
+    by_size = keyed.select("key", words_of(F.col("text")).alias("words")).select("key", F.explode(hashes).alias("of")).select("key", "of.size", F.posexplode("of.hashes").alias("at", "hash"))
     found = by_size.join(bounded_broadcast(windows.select("size", "hash", "window", "items")), ["size", "hash"])
     found = found.groupBy("key").agg(F.collect_set(F.struct("at", "size", "window", "items")).alias("found"))
-    joined = keyed.join(found, "key", "left").select(
+    joined = keyed.drop("text").join(found, "key", "left").withColumn("words", words_of(F.col(f"row.`{text}`"))).select(
         "row", F.size("words").cast("long").alias("n_words"),
         F.array_sort(F.filter(F.coalesce("found", F.array().cast(found.schema["found"].dataType)),
                               lambda h: F.slice("words", h["at"] + 1, h["size"]) == h["window"])).alias("found"))
