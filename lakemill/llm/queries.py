@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.llm import backoff, contamination, lines, packing, passages, quality, simhash, toxicity
+from lakemill.llm import backoff, contamination, lines, packing, passages, personal_data, quality, simhash, toxicity
 from lakemill.session import table_path
 
 
@@ -59,6 +59,17 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: certain finds by kind with a digest of their places, and all
+    spans, as kind:start:end."""
+    found = personal_data.find_personal_data(_documents(spark, tables_dir).select("doc_id", "text"))
+    written = lambda kind, s: F.concat_ws(":", kind, s["start"], s["end"])
+    base = F.concat(*[F.transform(k, lambda s, k=k: written(F.lit(k), s)) for k in personal_data.KINDS])
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+                        F.array_join(F.transform("spans", lambda s: written(s["kind"], s)), ",").alias("spans"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each text is toxic, learned without the labels of a held-out quarter."""
     docs = _documents(spark, tables_dir).select("doc_id", "text", (_fold(4) == 2).alias("held_out"))
