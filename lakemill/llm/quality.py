@@ -108,7 +108,7 @@ def _scored(docs: DataFrame, text: str, model: QualityModel) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", doc_id: str = "doc_id",
-                  max_rows: int = 6000, max_bytes: int = 8 << 20) -> DataFrame:
+                  max_rows: int = 6000, max_bytes: int = 6 << 20) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that a text is good, learned from trusted good
     texts and unlabelled web text.
 
