@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemill.operators import metrics as ops
 from lakemill.session import fresh_dir, pin_utc, table_path
+from lakemill.streaming.sources import table_stream
 
 
 def _invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,9 +54,7 @@ def stream_service_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming metrics job over the invocation table as a file stream and return the
     periods it closed."""
     pin_utc(spark)
-    schema = spark.read.parquet(table_path(tables_dir, "function_invocations")).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "function_invocations.parquet")
-              .parquet(tables_dir))
+    stream = table_stream(spark, tables_dir, "function_invocations")
     base = fresh_dir(spark, "stream_service_metrics")
     query = stream_service_metrics_job(spark, stream, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()

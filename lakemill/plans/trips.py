@@ -140,7 +140,7 @@ def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out:
         write_trip_reports(ops.clean_trips(raw), zones, out, mode=mode)
         return paths
     checkpoint = checkpoint or f"{out.rstrip('/')}/_progress"
-    stream = spark.readStream.schema(ops.TRIP_SCHEMA).options(**options).parquet(trips_dir)
+    stream = spark.readStream.schema(ops.TRIP_SCHEMA).options(maxFileAge="36500d", **options).parquet(trips_dir)
     state = {"mode": mode}
     done_marks = f"{checkpoint.rstrip('/')}/reports_written"
 
@@ -184,8 +184,8 @@ def read_trip_report(spark: SparkSession, out: str, name: str) -> DataFrame:
 def trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the trip report job on the trips table into a fresh folder; return the cleaned trips."""
     out = fresh_dir(spark, "trip_reports")
-    trip_reports_job(spark, tables_dir, table_path(tables_dir, "taxi_zones"), out,
-                     mode="overwrite", trips_glob="trips.parquet")
+    trip_reports_job(spark, f"{tables_dir.rstrip('/')}/trips.parque[t]", table_path(tables_dir, "taxi_zones"), out,
+                     mode="overwrite")
     return _cleaned(spark, tables_dir)
 
 

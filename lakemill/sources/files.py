@@ -81,7 +81,8 @@ def write_parquet_partitioned(df: DataFrame, path: str, keys: Sequence[str],
     df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).parquet(path)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -22,7 +22,7 @@ def ingest_new_files(spark: SparkSession, source: str, schema: StructType, targe
     committed batch without losing or doubling rows. Files in sub-folders count too. Returns
     the target's contents.
     """
-    opts = {"recursiveFileLookup": "true", **(options or {})}
+    opts = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **(options or {})}
     stream = spark.readStream.format(fmt).schema(schema).options(**opts).load(source)
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint or progress_path(target))

@@ -22,11 +22,12 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
         return spark.readStream.format("kafka").options(**opts).load()
     if schema is None or path is None:
         raise ValueError("file streams need a path and a declared schema")
+    opts.setdefault("maxFileAge", "36500d")  # older files count too, however late they arrive
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(path)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, options: dict | None = None) -> DataFrame:
-    """One ``<name>.parquet`` table of a folder, read as a file stream."""
+    """One ``<name>.parquet`` table of a folder, a file or a folder of files, read as a file stream."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    opts = {"pathGlobFilter": f"{name}.parquet", **(options or {})}
-    return read_event_stream(spark, "parquet", opts, tables_dir, schema)
+    # a pattern, as a stream takes a single file only by one
+    return read_event_stream(spark, "parquet", options, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
