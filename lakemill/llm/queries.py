@@ -64,7 +64,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans, as kind:start:end."""
     found = personal_data.find_personal_data(_documents(spark, tables_dir).select("doc_id", "text"))
     written = lambda kind, s: F.concat_ws(":", kind, s["start"], s["end"])
-    base = F.concat(*[F.transform(k, lambda s, k=k: written(F.lit(k), s)) for k in personal_data.KINDS])
+    listed = lambda kind: F.transform(kind, lambda s: written(F.lit(kind), s))
+    base = F.concat(*[listed(k) for k in personal_data.KINDS])
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
                         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("spans", lambda s: written(s["kind"], s)), ",").alias("spans"))

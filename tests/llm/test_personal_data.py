@@ -1,7 +1,9 @@
+import hashlib
 import random
 import re
 
 from lakemill.llm.personal_data import KINDS, find_personal_data
+from lakemill.llm.queries import personal_data_spans
 
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -54,3 +56,11 @@ def test_trees_find_disguised_addresses_and_leave_codes_alone(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_digest_names_kind_and_place_of_each_certain_find(spark, tmp_path):
+    """The address and the number are made up for the test."""
+    spark.createDataFrame([(1, "é a@b.c or 1.2.3.4"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    assert got[1].base_sha256 == hashlib.sha256(b"email:2:7,ip:11:18").hexdigest() and got[1].spans == "email:2:7,ip:11:18"
+    assert got[2].base_sha256 == hashlib.sha256(b"").hexdigest() and got[2].spans == ""
