@@ -1,7 +1,7 @@
 """Run a lakemill job from the command line, e.g. under spark-submit:
 
     spark-submit --py-files lakemill.zip -m lakemill trip-reports \\
-        --trips s3://bucket/trips --zones s3://bucket/taxi_zones.parquet --out s3://bucket/reports
+        --trips /data/trips --zones /data/taxi_zones.parquet --out /data/reports
 
 ``python -m lakemill --help`` lists the jobs. The master and resources come from spark-submit or
 the Spark configuration, never from the job.
@@ -82,8 +82,7 @@ def _clickstream(spark, a):
 def _deliver_records(spark, a):
     from lakemill.streaming import delivery
     trigger = None if a.continuous else {"availableNow": True}
-    source = _stream_source(spark, a, {"maxBytesPerTrigger": delivery.FLUSH_BYTES})
-    delivery.deliver_enriched_records(source, a.out, a.checkpoint, trigger).awaitTermination()
+    delivery.deliver_enriched_records(_stream_source(spark, a), a.out, a.checkpoint, trigger).awaitTermination()
 
 
 def _service_metrics(spark, a):

@@ -17,6 +17,11 @@ def item_category_from_int(item_id: Column) -> Column:
     return expr.otherwise(F.lit("Books"))
 
 
+def _integer(converted: Column) -> Column:
+    """An integer beyond 64 bits converts to null; it lies in no range, just as zero does."""
+    return F.coalesce(converted, F.lit(0).cast("bigint"))
+
+
 def item_category(item_variant: Column) -> Column:
     """Category of an item id held in a variant (JSON) value.
 
@@ -28,7 +33,8 @@ def item_category(item_variant: Column) -> Column:
     kind = F.schema_of_variant(item_variant)
     integer = (
         F.when(kind == "STRING",
-               F.when(F.trim(as_text).rlike(r"^[+-]?[0-9]+$"), F.trim(as_text).try_cast("bigint")))
+               F.when(F.trim(as_text).rlike(r"^[+-]?[0-9]+$"), _integer(F.trim(as_text).try_cast("bigint"))))
+        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), _integer(F.try_variant_get(item_variant, "$", "bigint")))
         .otherwise(F.try_variant_get(item_variant, "$", "bigint"))
     )
     return item_category_from_int(integer)
@@ -39,5 +45,6 @@ def item_category_of(value: Column, text: bool) -> Column:
     (outer spaces allowed); numbers truncate toward zero; anything else is ``Other``."""
     if text:
         digits = F.trim(value)
-        return item_category_from_int(F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint")))
-    return item_category_from_int(value.try_cast("bigint"))
+        return item_category_from_int(F.when(digits.rlike(r"^[+-]?[0-9]+$"), _integer(digits.try_cast("bigint"))))
+    finite = F.abs(value.try_cast("double")) < F.lit(float("inf"))
+    return item_category_from_int(F.when(finite, _integer(value.try_cast("bigint"))))

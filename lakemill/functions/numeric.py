@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional outer whitespace, at most one leading apostrophe, then a decimal or E-notation number
+# At most one apostrophe at the very start, optional outer whitespace, then a decimal or E-notation number
 # with an optional sign; group 1 is the number.
-NUMBER_CELL = r"^\s*'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_CELL = r"^'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def clean_numeric_text(cell: Column) -> Column:

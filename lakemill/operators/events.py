@@ -3,6 +3,8 @@ JSON). Everything is stateless per row, so it runs unchanged on batch and stream
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +55,16 @@ def parse_json_objects(df: DataFrame, text: Column, keep=()) -> DataFrame:
     """``keep`` columns plus ``__o``: the text parsed once into a variant, null unless it is a
     JSON object. Later expressions refer to ``__o`` by name; fields are best unpacked behind a
     generator (see ``parse_click_events``) so filters on them are not pushed below the parse,
-    which would repeat it."""
-    parsed = df.select(*keep, F.try_parse_json(text).alias("__v"))
-    return parsed.select(*keep, F.when(F.schema_of_variant("__v").startswith("OBJECT"), F.col("__v")).alias("__o"))
+    which would repeat it.
+
+    The JSON reader stops after the first value. To accept only whole texts, each is read as the
+    first of two array elements, the other being its own hash, which no text can bring along."""
+    mark = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = df.select(*keep, F.struct(whole.alias("v"), mark.alias("mark")).alias("__v"))
+    first = F.try_variant_get("__v.v", "$[0]", "variant")
+    closed = (F.try_variant_get("__v.v", "$[1]", "bigint") == F.col("__v.mark")) & F.try_variant_get("__v.v", "$[2]", "variant").isNull()
+    return parsed.select(*keep, F.when(closed & F.schema_of_variant(first).startswith("OBJECT"), first).alias("__o"))
 
 
 def parse_click_events(messages: DataFrame, column: str = "value", keep=()) -> DataFrame:
@@ -126,10 +135,11 @@ def _decoded_records(records: DataFrame) -> DataFrame:
     return parse_json_objects(records, text, keep=records.columns).withColumnRenamed("__o", "__v")
 
 
-def enrich_records(records: DataFrame) -> DataFrame:
+def enrich_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode each record, add the item category and re-encode user_id, item_id, price and
     category as base64 JSON with result ``Ok``. Records that are not base64 of UTF-8 text holding
-    one JSON object (without repeated keys) get ``ProcessingFailed`` and keep their data."""
+    one JSON object (without repeated keys) get ``ProcessingFailed`` and keep their data. ``keep`` names further
+    input columns to return."""
     v = F.col("__v")
     item = _field(v, "item_id")
     enriched = F.to_json(
@@ -139,7 +149,7 @@ def enrich_records(records: DataFrame) -> DataFrame:
     encoded = F.regexp_replace(F.base64(F.encode(enriched, "UTF-8")), r"[\r\n]", "")
     out = F.struct(F.col("recordId"),
                    F.when(v.isNotNull(), F.lit("Ok")).otherwise(F.lit("ProcessingFailed")).alias("result"),
-                   F.when(v.isNotNull(), encoded).otherwise(F.col("data")).alias("data"))
+                   F.when(v.isNotNull(), encoded).otherwise(F.col("data")).alias("data"), *keep)
     return _decoded_records(records).select(F.inline(F.array(out)))
 
 
@@ -150,9 +160,9 @@ def route_failed_records(enriched: DataFrame) -> DataFrame:
 
 def delivery_lines(enriched: DataFrame) -> DataFrame:
     """One text line per record: the enriched JSON object for Ok records; for failed records a
-    JSON object holding the id and the original data. ``result`` says which."""
+    JSON object holding all columns of the record. ``result`` says which."""
     ok_line = F.decode(F.unbase64(F.col("data")), "UTF-8")
-    failed_line = F.to_json(F.struct("recordId", "data"))
+    failed_line = F.to_json(F.struct(*[c for c in enriched.columns if c != "result"]))
     return enriched.select(
         F.when(F.col("result") == "Ok", ok_line).otherwise(failed_line).alias("value"), "result")
 

@@ -32,16 +32,13 @@ def broadcast_lookup(big: DataFrame, small: DataFrame, key: str, max_rows: int =
                      check_unique: bool = True) -> DataFrame:
     """Map-side inner join against a small lookup with unique keys.
 
-    The lookup's size is checked before it is broadcast, and its keys are checked to be unique so
-    the result equals the shuffled join row for row. A lookup over the limit falls back to a
-    shuffled join.
+    The lookup's keys are checked to be unique at any size, and its size is checked before it is
+    broadcast. A lookup over the limit falls back to a shuffled join with the same result.
     """
+    if check_unique and not small.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        raise ValueError(f"lookup keys in column {key!r} are not unique")
     if not fits_broadcast(small, max_rows):
         return inner_join(big, small, key)
-    if check_unique:
-        dupes = small.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-        if dupes:
-            raise ValueError(f"lookup keys in column {key!r} are not unique")
     return big.join(F.broadcast(small), on=key, how="inner")
 
 

@@ -100,7 +100,7 @@ def duration_and_speed(cleaned: DataFrame) -> DataFrame:
     a null speed and negative durations are kept."""
     minutes = (F.unix_timestamp("dropoff_ts") - F.unix_timestamp("pickup_ts")) / F.lit(60.0)
     return cleaned.select(
-        "pickup_date", "trip_distance", minutes.alias("trip_duration_minutes"),
+        "pickup_date", "VendorID", "trip_distance", minutes.alias("trip_duration_minutes"),
         F.try_divide(F.col("trip_distance"), minutes).alias("trip_speed"))
 
 

@@ -42,11 +42,12 @@ def route_failed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deliver_enriched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the buffered delivery stream over the records and parse the delivered lines."""
     base = fresh_dir(spark, "deliver_enriched_records")
-    stream = table_stream(spark, tables_dir, "delivery_records", {"maxBytesPerTrigger": delivery.FLUSH_BYTES})
+    stream = table_stream(spark, tables_dir, "delivery_records")
     query = delivery.deliver_enriched_records(stream, f"{base}/out", f"{base}/checkpoint",
                                               trigger={"availableNow": True})
     query.awaitTermination()
-    lines = spark.read.text(f"{base}/out/result=Ok")
+    # read from the top, where the sink's log tells which files belong to finished batches
+    lines = spark.read.text(f"{base}/out").where("result = 'Ok'")
     return ops.parse_delivered_line(lines)
 
 

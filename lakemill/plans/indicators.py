@@ -57,7 +57,7 @@ def indicator_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _YEARS = [f"y{y}" for y in range(1960, 2025)]
-_CELL = r"^\s*'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+_CELL = r"^'?\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def _cell_sql(col: str) -> str:

@@ -22,9 +22,10 @@ def _banded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.age_bands(ops.clean_passengers(_raw(spark, tables_dir)))
 
 
-def clean_load(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    """Append the cleaned manifest to a Parquet folder and return the folder's contents."""
-    append_parquet(ops.clean_passengers(raw), out)
+def clean_load(spark: SparkSession, raw: DataFrame, out: str, mode: str = "append") -> DataFrame:
+    """Write the cleaned manifest to a Parquet folder, by default beside what it holds, and return
+    the folder's contents."""
+    ops.clean_passengers(raw).write.mode(mode).parquet(out)
     return spark.read.parquet(out)
 
 
@@ -69,9 +70,9 @@ def passenger_row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_reports_job(spark: SparkSession, raw: DataFrame, out: str, mode: str = "append") -> DataFrame:
-    """Clean manifest appended to ``out/clean``; read back, banded and written with the four
+    """Clean manifest written to ``out/clean`` in the same mode; read back, banded and written with the four
     survival tables as header CSV, one folder each. Returns the banded rows."""
-    cleaned = clean_load(spark, raw, f"{out}/clean")
+    cleaned = clean_load(spark, raw, f"{out}/clean", mode)
     banded = ops.age_bands(cleaned)
     writes = [partial(write_csv, banded, f"{out}/passenger_age_bands", mode)]
     for name, build in (("survival_by_age_band", ops.survival_by_age_band),

@@ -11,9 +11,11 @@ import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakemill.operators import trips as ops
-from lakemill.session import fresh_dir, path_exists, pin_utc, remove_own_dir, run_concurrently, table_path
+from lakemill.session import fresh_dir, list_dir, path_exists, pin_utc, remove_own_dir, run_concurrently, table_path
 from lakemill.sources.files import read_csv_partitioned, write_csv_partitioned
 
 
@@ -96,7 +98,8 @@ def trip_report_frames(cleaned: DataFrame, zones: DataFrame) -> dict[str, DataFr
 ROW_REPORTS = ("weekend_trips", "trip_endpoint_distance", "trip_duration_speed", "fare_anomalies")
 
 
-def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str = "append") -> dict[str, str]:
+def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str = "append",
+                       all_trips: DataFrame | None = None) -> dict[str, str]:
     """Write the seven reports as header CSV, one folder each, one sub-folder per pickup_date.
 
     The cleaned trips are clustered by pickup date once and staged as Parquet under
@@ -104,59 +107,83 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
     staging folder is removed when the reports are written. Row-level reports are narrow over that
     clustering (the zone table is broadcast, the quartiles are a scalar subquery) and write without
     another shuffle; only the small aggregated reports are re-clustered.
+
+    The fare fences span all dates. When ``cleaned`` holds some dates only, ``all_trips`` gives the
+    trips that the fare report is about.
     """
     spark = cleaned.sparkSession
     stage = f"{out.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     cleaned.hint("rebalance", "pickup_date").write.parquet(stage)
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_SCHEMAS}
+    clustered = set(ROW_REPORTS)
+    order = {"congestion_peak_hours": ("pickup_date", F.desc("count"), "pickup_hour")}
     try:
-        clustered = spark.read.schema(cleaned.schema).parquet(stage)
-        frames = trip_report_frames(clustered, zones)
+        frames = trip_report_frames(spark.read.schema(cleaned.schema).parquet(stage), zones)
+        if all_trips is not None:
+            frames["fare_anomalies"] = trip_report_frames(all_trips, zones)["fare_anomalies"]
+            clustered.remove("fare_anomalies")
         # The seven writes are independent jobs; submitting them together lets Spark's scheduler
         # overlap them instead of waiting for each job's slowest task in turn.
         run_concurrently(partial(write_csv_partitioned, frame, paths[name], ["pickup_date"], mode,
-                                 cluster=name not in ROW_REPORTS) for name, frame in frames.items())
+                                 sort_within=order.get(name, ()), cluster=name not in clustered)
+                         for name, frame in frames.items())
     finally:
         remove_own_dir(spark, stage)
     return paths
 
 
+def _last_reported(spark: SparkSession, marks: str) -> int:
+    """The newest batch of trips that all reports include, -1 before the first."""
+    return max((int(n[6:]) for n in list_dir(spark, marks) if n.startswith("batch=") and path_exists(spark, f"{marks}/{n}/_SUCCESS")), default=-1)
+
+
 def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out: str,
                      mode: str = "append", incremental: bool = True, checkpoint: str | None = None,
                      trips_glob: str | None = None) -> dict[str, str]:
     """Read trip files, clean them once, write the seven date-partitioned reports.
 
     With ``incremental`` the input files are tracked by a file-stream checkpoint (by default
-    beside ``out``), so a rerun reads only files added since the last run; otherwise every run
-    reads all files. ``mode`` is the write mode: "append" adds rows to the report folders,
-    "overwrite" replaces the pickup dates it writes.
+    beside ``out``), so a rerun reads only files added since the last run. Their cleaned trips join
+    those of earlier runs under ``out/_trips``, and the reports of every date they touch are
+    computed anew from all trips of that date and replaced; the fare report, whose fences span all
+    dates, is replaced whole. A run stopped at any point is made good by the next one.
+
+    Otherwise every run reads all files, and ``mode`` is the write mode: "append" adds rows to the
+    report folders, "overwrite" replaces the pickup dates it writes.
     """
     pin_utc(spark)
     zones = spark.read.parquet(zones_path)
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_SCHEMAS}
+    out = out.rstrip("/")
+    paths = {name: f"{out}/{name}" for name in REPORT_SCHEMAS}
     options = {"pathGlobFilter": trips_glob} if trips_glob else {}
     if not incremental:
         raw = spark.read.schema(ops.TRIP_SCHEMA).options(**options).parquet(trips_dir)
         write_trip_reports(ops.clean_trips(raw), zones, out, mode=mode)
         return paths
-    checkpoint = checkpoint or f"{out.rstrip('/')}/_progress"
+    checkpoint = (checkpoint or f"{out}/_progress").rstrip("/")
     stream = spark.readStream.schema(ops.TRIP_SCHEMA).options(maxFileAge="36500d", **options).parquet(trips_dir)
-    state = {"mode": mode}
-    done_marks = f"{checkpoint.rstrip('/')}/reports_written"
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch whose reports were all written but whose stream commit was lost (driver stop)
-        # is replayed on restart; the mark written after its last report lets it be skipped.
-        mark = f"{done_marks}/batch={batch_id}"
-        if path_exists(spark, mark):
-            return
-        write_trip_reports(ops.clean_trips(batch), zones, out, mode=state["mode"])
-        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(mark)
-        state["mode"] = "append"
-
-    query = (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is replayed after a stop replaces its own folder.
+        (ops.clean_trips(batch).hint("rebalance", "pickup_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("pickup_date").parquet(f"{out}/_trips/batch={batch_id}"))
+
+    query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+    marks = f"{checkpoint}/reports_written"
+    stored = [int(n[6:]) for n in list_dir(spark, f"{out}/_trips") if n.startswith("batch=")]
+    reported = _last_reported(spark, marks)
+    if max(stored, default=-1) <= reported:
+        return paths
+    schema = ops.clean_trips(spark.createDataFrame([], ops.TRIP_SCHEMA)).schema
+    trips = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(f"{out}/_trips")
+    # one short text per calendar day
+    dates = [r[0] for r in trips.where(F.col("batch") > reported).select("pickup_date").distinct().collect()]
+    touched = trips.where(F.col("pickup_date").isin([d for d in dates if d is not None]) | (F.col("pickup_date").isNull() & F.lit(None in dates)))
+    write_trip_reports(touched.drop("batch"), zones, out, mode="overwrite", all_trips=trips.drop("batch"))
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={max(stored)}")
     return paths
 
 
@@ -169,7 +196,7 @@ REPORT_SCHEMAS = {
                           "pickup_date string",
     "trip_endpoint_distance": "pickup_longitude double, pickup_latitude double, dropoff_longitude double, "
                               "dropoff_latitude double, Haversine_Distance double, pickup_date string",
-    "trip_duration_speed": "trip_distance double, trip_duration_minutes double, trip_speed double, "
+    "trip_duration_speed": "VendorID int, trip_distance double, trip_duration_minutes double, trip_speed double, "
                            "pickup_date string",
     "congestion_peak_hours": "pickup_hour int, count bigint, pickup_date string",
     "fare_anomalies": "total_amount double, amount_anomalies boolean, pickup_date string",
@@ -233,10 +260,10 @@ FROM h"""
 
 TRIP_DURATION_SPEED_SQL = f"""
 WITH c AS ({_CLEAN_TRIPS}),
-m AS (SELECT pickup_date, trip_distance,
+m AS (SELECT pickup_date, VendorID, trip_distance,
              (floor(epoch_us(dropoff_ts) / 1000000) - floor(epoch_us(pickup_ts) / 1000000)) / 60.0 AS minutes
       FROM c)
-SELECT pickup_date, trip_distance, minutes AS trip_duration_minutes,
+SELECT pickup_date, VendorID, trip_distance, minutes AS trip_duration_minutes,
        trip_distance / NULLIF(minutes, 0) AS trip_speed
 FROM m"""
 

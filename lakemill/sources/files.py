@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,7 @@ def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = False)
     does not depend on how the files were split into tasks. A file is one task in that mode.
     """
     if not line_numbers:
-        return spark.read.text(path)
+        return spark.read.text(path).withColumnRenamed("value", "text")
     whole = spark.read.text(path, wholetext=True)
     return whole.select(F.input_file_name().alias("doc"),
                         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "text"))
@@ -91,7 +91,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_csv_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "append",
-                          sort_within: Sequence[str] = (), cluster: bool = True) -> None:
+                          sort_within: Sequence[str | Column] = (), cluster: bool = True) -> None:
     """Header CSV with one sub-folder per key value.
 
     With ``cluster`` the rows are first clustered by the keys (``rebalance``, which adaptive

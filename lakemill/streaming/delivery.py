@@ -10,16 +10,15 @@ from lakemill.streaming.sinks import stream_to_files
 
 # Flush interval of the delivery buffer.
 FLUSH_INTERVAL = "60 seconds"
-# Size bound of one flush, applied on file sources as the bytes read per micro-batch.
-FLUSH_BYTES = str(50 * 1024 * 1024)
 
 
 def deliver_enriched_records(records: DataFrame, prefix: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Enrich each record and write one uncompressed JSON line per record under ``prefix``:
     ``result=Ok/`` holds the enriched objects, ``result=ProcessingFailed/`` (the error prefix)
-    the failed records unchanged. The default trigger flushes every 60 seconds; read file sources
-    with ``maxBytesPerTrigger`` (``FLUSH_BYTES``) to also bound a flush by size."""
-    lines = ops.delivery_lines(ops.enrich_records(records))
+    the failed records with all their columns. The default trigger flushes all that has arrived
+    every 60 seconds, so a backlog never waits for later intervals."""
+    others = [c for c in records.columns if c not in ("recordId", "data")]
+    lines = ops.delivery_lines(ops.enrich_records(records, keep=others))
     return stream_to_files(lines, prefix, checkpoint, "text", partition_by=["result"],
                            trigger=trigger or {"processingTime": FLUSH_INTERVAL})

@@ -49,17 +49,17 @@ def test_duration_and_speed(spark):
     t0 = dt.datetime(2025, 1, 1, 10, 0)
     rows = [(t0, t0 + dt.timedelta(minutes=4), 2.0), (t0, t0, 2.0), (t0, t0 - dt.timedelta(minutes=4), 2.0)]
     df = spark.createDataFrame(rows, "pickup_ts timestamp, dropoff_ts timestamp, trip_distance double") \
-        .withColumn("pickup_date", F.lit("2025-01-01"))
+        .withColumns({"pickup_date": F.lit("2025-01-01"), "VendorID": F.lit(1)})
     got = [r.trip_speed for r in trips.duration_and_speed(df).collect()]
     assert got == [0.5, None, -0.5]
 
 
 def test_iqr_flags(spark):
-    df = spark.createDataFrame([(v,) for v in (-5.0, -5.1, 35.0, 35.1, None)], "total_amount double")
-    flagged = df.withColumn("q1", F.lit(10.0)).withColumn("q3", F.lit(20.0))
-    iqr = F.col("q3") - F.col("q1")
-    expr = (F.col("total_amount") < F.col("q1") - 1.5 * iqr) | (F.col("total_amount") > F.col("q3") + 1.5 * iqr)
-    assert [r[0] for r in flagged.select(expr).collect()] == [False, True, False, True, None]
+    """Quartiles 10 and 20 put the fences at -5 and 35, which themselves are no outliers."""
+    rows = [-5.0, -5.1, 35.0, 35.1, None] + [10.0] * 40 + [20.0] * 40
+    flagged = trips.flag_iqr_outliers(spark.createDataFrame([(v,) for v in rows], "total_amount double"))
+    got = {r.total_amount: r.amount_anomalies for r in flagged.collect()}
+    assert got == {-5.0: False, -5.1: True, 35.0: False, 35.1: True, None: None, 10.0: False, 20.0: False}
 
 
 def test_flag_iqr_outliers_uses_global_quartiles(spark):
@@ -386,3 +386,26 @@ def test_chapters_with_headings_across_lines(spark, block_size):
            for r in text.split_chapters(df, min_chars=40, block_size=block_size).collect()}
     want = _regex_chapters(books, min_chars=40)
     assert got == want and len(want) > 10
+
+
+def test_records_hold_one_whole_json_object(spark):
+    """Made-up records, some with text after the object."""
+    texts = {'{"item_id":1}': "Books", ' {"item_id":100} ': "Clothing", '{"item_id":1} xyz': None, '{"item_id":1}{"item_id":2}': None,
+             '{"item_id":1},{"item_id":2}': None, '{"item_id":1},5]': None, "": None, "[1]": None,
+             '{"item_id":99999999999999999999}': "Books", '{"item_id":"99999999999999999999"}': "Books", '{"item_id":"1e3"}': "Other"}
+    rows = [(t, base64.b64encode(t.encode()).decode()) for t in texts]
+    got = events.enrich_records(spark.createDataFrame(rows, "recordId string, data string")).collect()
+    assert {r.recordId: json.loads(base64.b64decode(r.data))["category"] if r.result == "Ok" else None for r in got} == texts
+
+
+def test_apostrophe_counts_only_at_the_very_start(spark):
+    cells = {"'1.5": 1.5, " '1.5": None, "' 1.5 ": 1.5, "''1": None, " 2 ": 2.0}
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert {r.c: r.v for r in df.select("c", clean_numeric_text(F.col("c")).alias("v")).collect()} == cells
+
+
+def test_lookup_keys_are_checked_at_any_size(spark):
+    big, small = spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
+    for limit in (1, 10):
+        with pytest.raises(ValueError):
+            joins.broadcast_lookup(big, small, "k", max_rows=limit)

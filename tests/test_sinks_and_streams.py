@@ -292,3 +292,47 @@ def test_observed_count_job_writes_every_row_once(spark, sf001, tmp_path):
     count = survey.observed_count_write(spark, rows, str(tmp_path / "copy")).first().high_earners
     assert count == survey.count_high_earners(spark, sf001).first().high_earners
     assert_same_rows(rows_of_spark(spark.read.parquet(str(tmp_path / "copy"))), rows_of_spark(rows))
+
+
+def test_trip_reports_cover_files_of_all_runs(spark, sf001, tmp_path):
+    """A second file for the same date, after a run that stopped before its reports were complete."""
+    src, out, zones = str(tmp_path / "in"), str(tmp_path / "out"), os.path.join(sf001, "taxi_zones.parquet")
+    tables = tmp_path / "tables"
+    spark.createDataFrame(_trip_rows(5, day=4) + _trip_rows(2, day=5), TRIP_SCHEMA).coalesce(1).write.parquet(f"{src}/f=1")
+    trips.trip_reports_job(spark, src, zones, out)
+    spark.createDataFrame(_trip_rows(3, day=4), TRIP_SCHEMA).coalesce(1).write.parquet(f"{src}/f=2")
+    whole_job, trips.write_trip_reports = trips.write_trip_reports, lambda *a, **k: 1 / 0
+    try:
+        trips.trip_reports_job(spark, src, zones, out)
+    except ZeroDivisionError:
+        pass
+    finally:
+        trips.write_trip_reports = whole_job
+    spark.read.schema(TRIP_SCHEMA).parquet(src).write.parquet(str(tables / "trips.parquet"))
+    spark.read.parquet(zones).write.parquet(str(tables / "taxi_zones.parquet"))
+    for _ in range(2):
+        trips.trip_reports_job(spark, src, zones, out)
+        for name in trips.REPORT_SCHEMAS:
+            want = getattr(trips, name)(spark, str(tables))
+            assert_same_rows(rows_of_spark(trips.read_trip_report(spark, out, name).select(*want.columns)), rows_of_spark(want))
+
+
+def test_user_ids_are_not_reused_after_deletes_and_stops(spark, tmp_path):
+    """Made-up users; the highest id is deleted, and one run stops between snapshot and mark."""
+    out, payload = str(tmp_path / "users"), "request_id long, action string, payload struct<id:long,name:string,age:int>, received_at timestamp"
+    request = lambda n, action, id_: spark.createDataFrame([(n, action, (id_, "x", 1), dt.datetime(2025, 1, 1))], payload)
+    snapshot = spark.createDataFrame([(1, "a", 1), (10, "b", 2)], "id long, name string, age int")
+    users.apply_user_requests_job(spark, snapshot, request(1, "delete", 10), out)
+    spark.range(1).write.parquet(f"{out}/snapshots/v=1")
+    got = users.apply_user_requests_job(spark, users.latest_snapshot(spark, out), request(2, "insert", None), out)
+    assert sorted(r.id for r in got.collect())[0] == 1 and got.agg(F.max("id")).first()[0] > 10
+    assert users.latest_snapshot(spark, out).count() == 2
+
+
+def test_passenger_reports_equal_their_queries_after_an_overwrite(spark, odd, tmp_path):
+    raw = spark.read.parquet(os.path.join(odd, "passengers.parquet"))
+    for _ in range(2):
+        passengers.passenger_reports_job(spark, raw, str(tmp_path / "out"), mode="overwrite")
+    want = passengers.survival_by_sex(spark, odd)
+    got = spark.read.schema(want.schema).options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(str(tmp_path / "out" / "survival_by_sex"))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
