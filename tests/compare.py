@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["trips", "taxi_zones", "passengers", "click_messages", "delivery_records", "indicators",
-          "delay_causes", "function_invocations", "book_lines", "users", "user_requests", "survey_responses"]
+          "delay_causes", "function_invocations", "book_lines", "users", "flowers", "user_requests", "survey_responses"]
 
 
 def duck(tables_dir: str):
