@@ -54,6 +54,26 @@ def test_trees_find_disguised_addresses_and_leave_codes_alone(spark):
     assert [[s.kind for s in r.spans] for r in got] == [["email"], ["phone"], []]
 
 
+def test_common_disguised_data_is_found(spark):
+    """Invented contact data in every fifth text, and look-alikes: part numbers, wrong card numbers and
+    IP addresses, dates, order numbers and prices."""
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    sure = [lambda: f"joe{digits(3)}@mail.example.org", lambda: f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", lambda: "4111 1111 1111 1111", lambda: f"10.{rng.randrange(256)}.7.{rng.randrange(100, 256)}"]
+    alike = [lambda: f"x{digits(9)}b", lambda: "4111 1111 1111 1112", lambda: f"10.{rng.randrange(256, 999)}.7.{digits(3)}", lambda: f"20{digits(2)}-10-1{digits(1)}", lambda: f"1{digits(8)}", lambda: "pears @ 3.50"]
+    hidden = [(lambda: f"ann{digits(2)} (at) example (dot) org", "email"), (lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", "phone")]
+    texts, want = [], []
+    for i in range(1000):
+        made, kind = hidden[i // 5 % 2] if i % 5 == 0 else (rng.choice(alike), None)
+        value = made()
+        texts.append(f"write to {rng.choice(sure)()} or see {value}. Then wait")
+        want.append((kind, texts[-1].index(value), texts[-1].index(value) + len(value)) if kind else None)
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        certain = {(k, s.start, s.end) for k in KINDS for s in got[i][k]}
+        assert {tuple(s) for s in got[i].spans} - certain == ({want[i]} if want[i] else set()), text
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
