@@ -105,14 +105,15 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return (float(fit[0]), float(fit[1])) if fit[0] > 0 else (1.0, 0.0)
 
 
-def bounded_sample(texts: DataFrame, max_bytes: int, text: str = "text") -> pa.Table:
-    """Rows of ``texts`` with about ``max_bytes`` of text in all, chosen by a hash of the row; all
-    rows if they have no more. Rows without text are left out."""
+def bounded_sample(texts: DataFrame, max_bytes: int, text: str = "text", *more: str) -> pa.Table:
+    """``text`` and the columns ``more`` of rows with about ``max_bytes`` of text in all; of all rows if
+    they have no more. Rows are chosen by a hash of all their columns, so copies of a text under
+    different ids are taken in proportion. Rows without text are left out."""
     texts = texts.where(rows.column(text).isNotNull())
-    size = texts.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length(rows.column(text)) + 64)).first()[0] or 0
     if size > max_bytes:
-        texts = texts.where(F.pmod(F.xxhash64(*texts.columns), F.lit(1 << 20)) < int(max_bytes / size * (1 << 20)))
-    return texts.toArrow()
+        texts = texts.where(rows.row_chunk(texts, 1 << 20) < int(max_bytes / size * (1 << 20)))
+    return texts.select(rows.column(text).alias("text"), *more).toArrow()
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int,
@@ -124,4 +125,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     if count > max_rows:  # which bounds what is broadcast
         known = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(max_rows / count * (1 << 20)))
     texts = docs.select(rows.column(doc_id).alias("key"), rows.column(text).alias("text"))
-    return bounded_sample(texts.join(F.broadcast(known), "key").select("text", "label"), max_bytes)
+    return bounded_sample(texts.join(F.broadcast(known), "key"), max_bytes, "text", "label")

@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", te
     marks = known["label"].to_numpy()
     fit, check = _held_back(known)
     prior = float(np.clip(marks.mean() if len(marks) else 0.5, 0.02, 0.98))
-    unlabelled = bounded_sample(docs.select(rows.column(text).alias("text")), max_bytes)
+    unlabelled = bounded_sample(docs, max_bytes, text)
     model = fit_positive_unlabelled(fit.filter(pa.array(fit["label"].to_numpy() > 0)), unlabelled, prior)
     if len(np.unique(check["label"].to_numpy())) == 2:
         model.slope, model.shift = calibrate(model.logits(bags_of(check["text"])), check["label"].to_numpy())

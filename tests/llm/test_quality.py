@@ -3,6 +3,7 @@ import random
 import pytest
 
 from lakemill.llm import quality, toxicity
+from lakemill.llm.bags import labelled_sample
 
 SYMBOLS = "#*$%&|<>"
 
@@ -61,6 +62,18 @@ def test_verdicts_keep_good_prose(corpus):
     assert sum(r.kept == bool(rows[r.doc_id][2]) for r in got) > 0.97 * len(got)
 
 
+def test_samples_hold_copies_in_proportion(spark, monkeypatch):
+    """A third of the invented rows have the same text."""
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, repeat('same ', 20), concat(repeat('other', 19), 10000 + id)) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    samples, fit = [labelled_sample(docs, labels, "quality", 6000, 200_000)], quality.fit_positive_unlabelled
+    monkeypatch.setattr(quality, "fit_positive_unlabelled", lambda good, unlabelled, prior: samples.append(unlabelled) or fit(good, unlabelled, prior))
+    quality.score_quality(docs, labels, max_bytes=200_000)
+    for sample in samples:
+        texts = sample["text"].to_pylist()
+        assert 1000 < len(texts) < 1450 and 0.25 < sum(t.startswith("same") for t in texts) / len(texts) < 0.42
+
+
 @pytest.mark.parametrize("work", [quality.score_quality, quality.judge_quality, toxicity.score_toxicity])
 def test_without_labels_or_texts(spark, work):
     docs = spark.createDataFrame([(1, "some words"), (2, None), (None, "")], "doc_id long, text string")
