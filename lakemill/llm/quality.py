@@ -26,6 +26,11 @@ def bags_of(column) -> Bags:
     return Bags(column, BUCKETS, SIZES, lower=False, pairs=True)
 
 
+def bags_in_parts(column, size: int = 1 << 20) -> list[Bags]:
+    """Bags of about ``size`` bytes of text each, which bounds the working memory of a fit."""
+    return [bags_of(part["text"]) for part in parts(pa.table({"text": column}), size=size)]
+
+
 @dataclass
 class QualityModel:
     """Logistic regression over the mean features of a text's words."""
@@ -48,11 +53,13 @@ def _held_back(sample: pa.Table) -> tuple[pa.Table, pa.Table]:
     return sample.filter(pa.array(~check)), sample.filter(pa.array(check))
 
 
-def _descend(model: QualityModel, bags: Bags, slopes: Callable[[np.ndarray], np.ndarray], steps: int, rate: float) -> None:
+def _descend(model: QualityModel, bags: list[Bags], slopes: Callable[[np.ndarray], np.ndarray], steps: int, rate: float) -> None:
     offset, descent = np.array([model.offset]), Descent(rate)
+    ends = np.cumsum([len(b.texts) for b in bags])
     for _ in range(steps):
-        error = slopes(model.logits(bags))
-        descent.step(weights=(model.weights, bags.gradient(error, bags.texts.first, BUCKETS)), offset=(offset, np.array([error.sum()]) * 0.1))
+        error = slopes(np.concatenate([model.logits(b) for b in bags]))
+        gradient = sum(b.gradient(e, b.texts.first, BUCKETS) for b, e in zip(bags, np.split(error, ends[:-1])))
+        descent.step(weights=(model.weights, gradient), offset=(offset, np.array([error.sum()]) * 0.1))
         model.offset = float(offset[0])
 
 
@@ -64,7 +71,7 @@ def fit_logistic(sample: pa.Table, steps: int = 60, rate: float = 1.0) -> Qualit
     if not len(labels) or labels.min() == labels.max():
         model.shift = (6.0 * labels[0] - 3.0) if len(labels) else 0.0
         return model
-    _descend(model, bags_of(fit["text"]), lambda logits: (sigmoid(logits) - labels) / len(labels), steps, rate)
+    _descend(model, bags_in_parts(fit["text"]), lambda logits: (sigmoid(logits) - labels) / len(labels), steps, rate)
     model.slope, model.shift = calibrate(model.logits(bags_of(check["text"])), check["label"].to_numpy())
     return model
 
@@ -81,8 +88,8 @@ def fit_positive_unlabelled(good: pa.Table, unlabelled: pa.Table, prior: float,
     if not len(good) or not len(unlabelled):
         model.shift = float(np.log(prior / (1 - prior)))
         return model
-    bags = bags_of(pa.chunked_array([*good["text"].chunks, *unlabelled["text"].chunks]))
-    is_good = np.arange(len(bags.texts)) < len(good)
+    bags = bags_in_parts(pa.chunked_array([*good["text"].chunks, *unlabelled["text"].chunks]))
+    is_good = np.arange(len(good) + len(unlabelled)) < len(good)
     weight = np.where(is_good, prior / len(good), 1 / len(unlabelled))
 
     def slopes(logits: np.ndarray) -> np.ndarray:
@@ -108,7 +115,7 @@ def _scored(docs: DataFrame, text: str, model: QualityModel) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", doc_id: str = "doc_id",
-                  max_rows: int = 6000, max_bytes: int = 6 << 20) -> DataFrame:
+                  max_rows: int = 6000, max_bytes: int = 8 << 20) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that a text is good, learned from trusted good
     texts and unlabelled web text.
 

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakemill.llm import quality, toxicity
@@ -74,6 +76,15 @@ def test_samples_hold_copies_in_proportion(spark, monkeypatch):
         assert 1000 < len(texts) < 1450 and 0.25 < sum(t.startswith("same") for t in texts) / len(texts) < 0.42
 
 
+def test_a_fit_in_parts_equals_one_over_all_texts(corpus, monkeypatch):
+    good, others = (pa.table({"text": [r[1] for r in corpus[0] if r[2] == k or not k]}) for k in (1, 0))
+    fits, cut = [], quality.bags_in_parts
+    for size in (1 << 14, 1 << 30):
+        monkeypatch.setattr(quality, "bags_in_parts", lambda column: cut(column, size))
+        fits.append(quality.fit_positive_unlabelled(good, others, 0.8, steps=10))
+    assert len(cut(others["text"], 1 << 14)) > 3 and np.allclose(fits[0].weights, fits[1].weights) and np.any(fits[0].weights)
+
+
 @pytest.mark.parametrize("work", [quality.score_quality, quality.judge_quality, toxicity.score_toxicity])
 def test_without_labels_or_texts(spark, work):
     docs = spark.createDataFrame([(1, "some words"), (2, None), (None, "")], "doc_id long, text string")
