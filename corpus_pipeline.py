@@ -33,11 +33,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies. Documents
-    without an id stay, as nothing tells them apart."""
-    groups = simhash.group_near_duplicates(docs.select("doc_id", "text"), shingle=3, reach=2)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return _as_documents(docs.join(copies, "doc_id", "left_anti"), docs)
+    """Keep one document of each group of near copies: the one with the smallest id, or any one if
+    none has an id. Ids may repeat, so each row gets a number of its own, fixed by writing it."""
+    path = fresh_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.group_near_duplicates(numbered.select(key.alias("key"), "text"), shingle=3, reach=2, doc_id="key")
+    copies = groups.where("key != component_id").select("key._row")
+    return _as_documents(numbered.join(copies, "_row", "left_anti"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,3 +12,11 @@ def test_stages_keep_the_documents_columns(spark, sf001):
         assert kept.schema.simpleString() == docs.schema.simpleString() and left <= ids and len(left) > len(ids) / 2, name
         docs, ids = kept, left
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, sf001).select("doc_id").collect()} == ids
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    """Invented texts; ids repeat or are missing."""
+    a, b, c = (" ".join(f"{word}{i}" for i in range(60)) for word in ("oak", "elm", "fir"))
+    rows = [(5, a), (1, a), (1, a), (None, a), (None, b), (None, b), (5, c)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 1), (b, None), (c, 5)])
