@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.llm import backoff, contamination, lines, packing, passages, personal_data, quality, simhash, toxicity
+from lakemill.llm import (backoff, contamination, fill_in_middle, lines, mixing, packing, passages, personal_data, quality, simhash,
+                          toxicity, whitening)
 from lakemill.session import table_path
 
 
@@ -90,3 +91,27 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     what is left of each text."""
     kept = lines.drop_shared_lines(_documents(spark, tables_dir).select("doc_id", "text"), min_docs=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of the documents rearranged so that their middle comes last: where they were cut, and
+    digests of the output and of the text restored from it."""
+    moved = fill_in_middle.rearrange_texts(_documents(spark, tables_dir).select("doc_id", "text"), seed=42, percent=50, suffix_first=80)
+    back = fill_in_middle.restore_texts(moved.withColumn("output_sha256", F.sha2("text", 256)))
+    return back.withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of each document, its sources
+    weighing 3, 1 and 2 in turn and none taken more than twice."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "source")
+    return mixing.mix_sources(docs, weights=(3, 1, 2), budget=1.5, most=2).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened principal components of every usable embedding, one a row."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", "embedding")
+    white = whitening.whiten(vectors, most=32)
+    each = white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+                       "of.whitened", "of.explained", "identity_error")
