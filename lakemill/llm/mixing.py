@@ -3,8 +3,8 @@
 Each document of a source should be taken equally often, say 0.7 or 1.3 times. Pivotal rounding
 makes these numbers whole: of two documents, one gives words to the other until either has a whole
 number of copies, in a random direction that changes neither's expected copies. So the source keeps
-its words throughout, and only its very last open document is rounded. Blocks of documents settle
-on their own and pass their one open document on to the next level of a reduction tree.
+its words throughout. Blocks of documents settle on their own and pass their one open document on
+to the next level of a reduction tree; only the last one of a source has to be rounded.
 """
 
 from __future__ import annotations
@@ -47,6 +47,11 @@ def source_targets(sources: DataFrame, weights: Sequence[float], budget: float,
             .select(*sources.columns, "target"))
 
 
+def _in_order() -> Column:
+    """A group's units, by their field ``order``. Spark can't sort rows that hold maps by itself."""
+    return F.array_sort(F.collect_list("unit"), lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0))
+
+
 def _transfer(state: Column, other: Column) -> Column:
     """Move words between the document held open and the next one until one is settled; its share
     is then 0 or 1. The other is held open for the next step."""
@@ -70,12 +75,27 @@ def _settle(units: DataFrame, level: int) -> DataFrame:
     drawn = F.xxhash64("unit.draw", F.lit(level))
     chance = F.pmod(F.xxhash64(drawn), F.lit(1 << 53)) / float(1 << 53)
     unit = F.col("unit").withField("chance", chance).withField("order", F.struct(-F.col("unit.size"), drawn))
-    together = units.groupBy("name", "documents", F.pmod(drawn, blocks).alias("block")).agg(F.collect_list(unit).alias("units"))
-    in_order = F.array_sort("units", lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0))
+    together = units.withColumn("unit", unit).groupBy("name", "documents", F.pmod(drawn, blocks).alias("block")).agg(_in_order().alias("units"))
     start = F.struct(F.element_at("units", 1).alias("held"), F.slice("units", 1, 0).alias("done"))
-    folded = together.withColumn("units", in_order).select(
-        "name", "documents", F.aggregate(F.slice("units", 2, BLOCK ** 2), start, _transfer, lambda s: F.concat(s["done"], F.array(s["held"]))).alias("units"))
-    return folded.select("name", "documents", F.explode("units").alias("unit"))
+    settled = F.aggregate(F.slice("units", 2, BLOCK ** 2), start, _transfer, lambda s: F.concat(s["done"], F.array(s["held"])))
+    return together.select("name", "documents", F.explode(settled).alias("unit"))
+
+
+def _round(units: DataFrame) -> DataFrame:
+    """Round the last open document of each source. The words that this adds or takes are made up
+    for by other documents of the last block, from large to small, as far as that helps."""
+    words = F.col("unit.size") * (F.col("unit.share") - F.round("unit.share"))
+    together = units.groupBy("name", "documents").agg(F.sum(words).alias("owed"), _in_order().alias("units"))
+
+    def make_up(state: Column, unit: Column) -> Column:
+        share = F.round(unit["share"])
+        less = state["owed"] - unit["size"] * (1 - 2 * share)
+        helps = F.abs(less) < F.abs(state["owed"])
+        return F.struct(F.when(helps, less).otherwise(state["owed"]).alias("owed"),
+                        F.concat(state["done"], F.array(unit.withField("share", F.when(helps, 1 - share).otherwise(share)))).alias("done"))
+
+    start = F.struct("owed", F.slice("units", 1, 0).alias("done"))
+    return together.select("name", "documents", F.explode(F.aggregate("units", start, make_up, lambda s: s["done"])).alias("unit"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1,), budget: float = 1.0, most: float = 2.0, seed: int = 42,
@@ -86,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1,), budget: float
     ``docs`` but for the text, and ``size`` (words), ``source_size``, ``target`` (its source's),
     ``copies`` and ``taken`` (words, repeats counted). Every document of a source is expected
     equally often; its copies are that number rounded up or down. A source misses its target by
-    half a document at most. Null texts have no words and nothing to take.
+    half a document at most, mostly by a few words. Null texts have no words and nothing to take.
 
     The choice depends on ``seed`` and the rows alone, so reruns agree. Rows that are equal but for
     their texts' spelling share their copies evenly. The texts are read once and never shuffled.
@@ -117,11 +137,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1,), budget: float
 
     is_open = (F.col("unit.share") > 0) & (F.col("unit.share") < 1)
     done, level = units.where(~is_open), 0
-    while BLOCK ** level < largest or not level:
+    while True:
         _settle(units.where(is_open), level).write.parquet(f"{folder}/level-{level}")
-        units = spark.read.parquet(f"{folder}/level-{level}")
-        done, level = done.unionByName(units.where(~is_open)), level + 1
-    done = done.unionByName(units.where(is_open).withColumn("unit", F.col("unit").withField("share", F.round("unit.share"))))
+        units, level = spark.read.parquet(f"{folder}/level-{level}"), level + 1
+        if BLOCK ** level >= largest:  # one block for each source
+            break
+        done = done.unionByName(units.where(~is_open))
+    done = done.unionByName(_round(units))
 
     copies = F.col("unit.copies") + F.col("unit.share").cast("long")
     each = done.select("unit", copies.alias("all"), F.explode(F.sequence(F.lit(1), F.col("unit.rows"))).alias("nth"))
