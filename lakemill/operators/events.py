@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.categories import item_category, item_category_from_int, item_category_of
+from lakemill.operators.timelines import merge_runs
 
 # Variant type names that count as a JSON number, and as a JSON integer.
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
@@ -109,6 +110,19 @@ def daily_distinct_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
+def user_sessions(messages: DataFrame, gap_seconds: int = 1800, column: str = "value") -> DataFrame:
+    """Visits of each user: events that follow each other by at most ``gap_seconds``, with their
+    number, the checkouts among them and the prices paid in these.
+
+    Messages with equal bytes are redeliveries and count once. Events without a user or a valid time
+    text are left out; late ones count at their own time.
+    """
+    events = with_event_hour(parse_click_events(messages.select(column).distinct(), column)).where(F.col("user_id").isNotNull())
+    paid = F.col("action").eqNullSafe("checkout")
+    return merge_runs(events, ["user_id"], "event_ts", gap_seconds, start="session_start", end="session_end", sums={
+        "events": F.lit(1), "checkouts": paid.cast("int"), "spent": F.when(paid, F.col("price"))})
+
+
 def categorize_items(df: DataFrame, column: str = "item_id", name: str = "category") -> DataFrame:
     """Add the item category of an id column of any type (text, integer, decimal or variant)."""
     from pyspark.sql.types import StringType, VariantType

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.operators.aggregates import quantile_column
+from lakemill.operators.timelines import merge_runs
 
 # A log line reporting a sum: the phrase, one space, then a signed decimal number.
 SUM_RESULT_PATTERN = r"The sum result is (-?[0-9]+(?:\.[0-9]+)?)"
@@ -38,6 +39,16 @@ def error_rate_alarm(metrics: DataFrame, threshold: float = 1.0) -> DataFrame:
                           F.coalesce(rate > F.lit(threshold), F.lit(False)).alias("breach"))
 
 
+def alarm_episodes(alarms: DataFrame, period_seconds: int = 300) -> DataFrame:
+    """Merge breaching periods of a function that follow each other directly into one episode, with
+    its length, calls, errors and highest error rate. A period without calls ends an episode."""
+    episodes = merge_runs(alarms.where("breach"), ["function_name"], "window_start", period_seconds, start="episode_start", end="__last",
+                          sums={"periods": F.lit(1), "invocations": F.col("invocations"), "errors": F.col("errors")},
+                          maxima={"peak_error_rate": F.col("error_rate")})
+    end = F.timestamp_micros(F.unix_micros("__last") + period_seconds * 1_000_000)
+    return episodes.select("function_name", "episode_start", end.alias("episode_end"), "periods", "invocations", "errors", "peak_error_rate")
+
+
 def extract_log_values(logs: DataFrame, pattern: str = SUM_RESULT_PATTERN, column: str = "log_message",
                        name: str = "sum_result") -> DataFrame:
     """Rows whose log line matches ``pattern`` with the captured number as a double."""

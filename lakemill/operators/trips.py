@@ -11,6 +11,7 @@ from lakemill.functions.bands import DISTANCE_EDGES, band_ordinal
 from lakemill.functions.geo import haversine_km
 from lakemill.operators.aggregates import quantile_column
 from lakemill.operators.joins import bounded_broadcast
+from lakemill.operators.timelines import look_back, peak_concurrency
 
 # Declared columns of the raw trip files.
 TRIP_SCHEMA = StructType([
@@ -73,6 +74,20 @@ def peak_hours(cleaned: DataFrame) -> DataFrame:
             .orderBy(F.desc("count"), "pickup_hour", "pickup_date"))
 
 
+def peak_trips_in_progress(cleaned: DataFrame) -> DataFrame:
+    """Most trips under way at the same moment of each hour, and when that was."""
+    return peak_concurrency(cleaned, "pickup_ts", "dropoff_ts", name="peak_trips")
+
+
+def daily_revenue_trend(cleaned: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup date, beside the revenue of the seven days that end with it and
+    of the day a week before."""
+    daily = cleaned.where(F.col("pickup_date").isNotNull()).groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    return look_back(daily, [], F.unix_date(F.to_date("pickup_date")),
+                     {"revenue_7_days": ("revenue", 0, 6), "revenue_week_before": ("revenue", 7, 7)})
+
+
 def attach_endpoints(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Left-join the zone centroids twice, as pickup and drop-off. The zone table is broadcast
     after a size check, so the trip side is never shuffled; unknown zones give null coordinates

@@ -40,6 +40,11 @@ def main_delay_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.delay_cause_ranking(_delays(spark, tables_dir), k=1)
 
 
+def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of delayed arrivals per carrier and month, beside that of a year earlier."""
+    return ops.carrier_delay_trend(_delays(spark, tables_dir))
+
+
 def flight_delay_analysis_job(spark: SparkSession, csv_path: str, out: str | None = None) -> dict[str, DataFrame]:
     """Read the delay CSV (header, inferred types) once, then profile it, find the top carriers
     and airports and rank the delay causes. With ``out``, each result is also written as Parquet
@@ -90,4 +95,10 @@ SELECT reason, total_delay FROM (
   UNION ALL SELECT 'NAS', n FROM t UNION ALL SELECT 'Security', s FROM t UNION ALL SELECT 'Late_Aircraft', l FROM t)
 ORDER BY total_delay DESC NULLS LAST, reason"""
 
+CARRIER_DELAY_TREND_SQL = """
+WITH m AS (SELECT carrier, year, month, sum(arr_flights) AS flights, sum(arr_del15) AS delayed FROM delay_causes
+           WHERE arr_flights IS NOT NULL AND arr_del15 IS NOT NULL GROUP BY ALL)
+SELECT m.*, m.delayed / nullif(m.flights, 0) AS delayed_share, p.delayed / nullif(p.flights, 0) AS last_year_share
+FROM m LEFT JOIN m p ON p.carrier = m.carrier AND p.month = m.month AND p.year = m.year - 1"""
+
 MAIN_DELAY_CAUSE_SQL = DELAY_CAUSE_RANKING_SQL + " LIMIT 1"

@@ -97,6 +97,11 @@ def hourly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each user, separated by more than half an hour without events."""
+    return ops.user_sessions(_messages(spark, tables_dir))
+
+
 def daily_distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users per UTC event day."""
     return ops.daily_distinct_users(ops.parse_click_events(_messages(spark, tables_dir)))

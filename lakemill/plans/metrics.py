@@ -25,6 +25,11 @@ def error_rate_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.error_rate_alarm(ops.windowed_service_metrics(_invocations(spark, tables_dir)))
 
 
+def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of breaching periods per function, from the first to the end of the last."""
+    return ops.alarm_episodes(error_rate_alarm(spark, tables_dir))
+
+
 def sum_results_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invocations whose log reports a sum, with that number."""
     return ops.extract_log_values(_invocations(spark, tables_dir)).select(
@@ -78,6 +83,15 @@ WITH m AS ({_METRICS})
 SELECT function_name, window_start, invocations, errors, errors * 100.0 / invocations AS error_rate,
        errors * 100 > invocations AS breach FROM m"""
 
+ALARM_EPISODES_SQL = f"""
+WITH m AS ({_METRICS}),
+b AS (SELECT *, errors * 100.0 / invocations AS error_rate FROM m WHERE errors * 100 > invocations),
+r AS (SELECT *, epoch_us(window_start) // 300000000
+                - row_number() OVER (PARTITION BY function_name ORDER BY window_start) AS run FROM b)
+SELECT function_name, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS periods,
+       CAST(sum(invocations) AS BIGINT) AS invocations, CAST(sum(errors) AS BIGINT) AS errors, max(error_rate) AS peak_error_rate
+FROM r GROUP BY function_name, run"""
+
 SUM_RESULTS_FROM_LOGS_SQL = r"""
 SELECT function_name, request_id, start_time,
        CAST(regexp_extract(log_message, 'The sum result is (-?[0-9]+(?:\.[0-9]+)?)', 1) AS DOUBLE) AS sum_result

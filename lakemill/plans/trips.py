@@ -60,6 +60,16 @@ def congestion_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.peak_hours(_cleaned(spark, tables_dir))
 
 
+def peak_trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most trips under way at the same moment of each hour."""
+    return ops.peak_trips_in_progress(_cleaned(spark, tables_dir))
+
+
+def daily_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per pickup date, its seven-day total and the revenue of a week before."""
+    return ops.daily_revenue_trend(_cleaned(spark, tables_dir))
+
+
 def fare_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate first and third quartiles of the trip total (rank error 1 %)."""
     return ops.fare_quartiles(_cleaned(spark, tables_dir))
@@ -225,6 +235,13 @@ _CLEAN_TRIPS = """
 
 CLEAN_TRIPS_SQL = _CLEAN_TRIPS
 
+DAILY_REVENUE_TREND_SQL = f"""
+WITH c AS ({_CLEAN_TRIPS}),
+d AS (SELECT pickup_date, CAST(pickup_date AS DATE) AS day, count(*) AS trips, sum(total_amount) AS revenue FROM c GROUP BY 1, 2)
+SELECT d.pickup_date, d.trips, d.revenue,
+       (SELECT sum(e.revenue) FROM d e WHERE e.day BETWEEN d.day - 6 AND d.day) AS revenue_7_days,
+       (SELECT sum(e.revenue) FROM d e WHERE e.day = d.day - 7) AS revenue_week_before FROM d"""
+
 WEEKEND_TRIPS_SQL = f"""
 WITH c AS ({_CLEAN_TRIPS})
 SELECT VendorID, pickup_date, pickup_ts, trip_distance, fare_amount, total_amount

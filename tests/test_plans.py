@@ -9,6 +9,7 @@ LAZY_QUERIES = [
     trips.clean_trips, trips.weekend_trips, trips.trip_distance_buckets, trips.hourly_trip_totals,
     trips.trip_endpoint_distance, trips.trip_duration_speed, trips.congestion_peak_hours, trips.fare_quartiles,
     trips.fare_anomalies, trips.zone_fare_medians_approx, trips.two_leg_zone_flows,
+    trips.peak_trips_in_progress, trips.daily_revenue_trend,
     passengers.passenger_age_bands, passengers.survival_by_age_band, passengers.survival_by_class,
     passengers.survival_by_sex, passengers.survival_by_family_size, passengers.passenger_rule_outcomes,
     passengers.passenger_row_outcomes,
@@ -18,7 +19,7 @@ LAZY_QUERIES = [
     survey.count_high_earners, survey.first_respondents, survey.replicate_countries,
     delays.delay_profile, delays.top_carriers_by_mean_delay, delays.top_airports_by_cancellations,
     delays.delay_cause_ranking, delays.main_delay_cause, indicators.clean_numeric_cells,
-    metrics.service_metrics_5min, metrics.error_rate_alarm, metrics.sum_results_from_logs,
+    metrics.service_metrics_5min, metrics.error_rate_alarm, metrics.alarm_episodes, events.user_sessions, delays.carrier_delay_trend, metrics.sum_results_from_logs,
     metrics.duration_percentiles_approx, events.enrich_delivery_records, events.daily_distinct_users_approx,
     text.word_frequencies, text.top_words, text.mean_word_length, text.word_length_histogram,
     text.split_sentences, text.keyword_sentences, text.word_cooccurrence, text.assemble_books,
