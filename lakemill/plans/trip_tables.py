@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakemill.operators.trips import TRIP_SCHEMA
 from lakemill.session import pin_utc
 from lakemill.sources.catalog import register_external_table, scan_date_range
+from lakemill.sources.compaction import MIB, merge_small_files
 from lakemill.sources.files import write_parquet_partitioned
 
 # Declared columns of the cataloged trip table: the raw columns plus the pickup date partition.
@@ -22,6 +23,12 @@ def write_trips_by_date(trips: DataFrame, path: str, mode: str = "append") -> No
     write_parquet_partitioned(dated, path, ["pickup_date"], mode=mode)
 
 
+def compact_trip_table(spark: SparkSession, path: str, aim: int = 128 * MIB, small: int = 64 * MIB) -> DataFrame:
+    """Merge the small files that many writes leave in each pickup date's folder; returns the table."""
+    merge_small_files(spark, path, TRIP_SCHEMA, aim, small)
+    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(path)
+
+
 def register_trip_table(spark: SparkSession, name: str, path: str, exclude=()) -> DataFrame:
     """Create the database and the external trip table over ``path`` with declared columns and
     register its date partitions (rerun to pick up new ones). Returns the table."""
