@@ -126,18 +126,23 @@ def fare_quartiles(cleaned: DataFrame, column: str = "total_amount", rel_error:
 
 
 def flag_iqr_outliers(cleaned: DataFrame, column: str = "total_amount", k: float = 1.5,
-                      rel_error: float = 0.01, name: str = "amount_anomalies") -> DataFrame:
+                      rel_error: float = 0.01, name: str = "amount_anomalies",
+                      quartiles: tuple[float, float] | None = None) -> DataFrame:
     """Flag values strictly outside [Q1 - k*IQR, Q3 + k*IQR] of the global quartiles.
 
     The quartiles are a scalar subquery: one partially aggregated sketch, computed once and
-    shared by every row, with no join. Null values give a null flag.
+    shared by every row, with no join. Null values give a null flag. ``quartiles`` gives them
+    instead, for rows that are a part of all.
     """
+    v = F.col(column)
+    if quartiles is not None:
+        low, high = quartiles
+        return cleaned.withColumn(name, (v < low - k * (high - low)) | (v > high + k * (high - low)))
     q = F.col("__q")
     iqr = q[1] - q[0]
     fences = (cleaned.agg(quantile_column(column, [0.25, 0.75], rel_error).alias("__q"))
               .select(F.struct((q[0] - F.lit(k) * iqr).alias("lo"), (q[1] + F.lit(k) * iqr).alias("hi")))
               .scalar())
-    v = F.col(column)
     return cleaned.withColumn(name, (v < fences["lo"]) | (v > fences["hi"]))
 
 

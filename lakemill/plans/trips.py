@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakemill.operators import trips as ops
+from lakemill.operators.sketches import merged_quantiles, quantile_sketch, quantiles_hold
 from lakemill.session import fresh_dir, list_dir, path_exists, pin_utc, remove_own_dir, run_concurrently, table_path
 from lakemill.sources.files import read_csv_partitioned, write_csv_partitioned
 
@@ -92,7 +93,7 @@ def two_leg_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Report name -> builder over cleaned trips (and zones). Each report carries pickup_date.
-def trip_report_frames(cleaned: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+def trip_report_frames(cleaned: DataFrame, zones: DataFrame, quartiles: tuple[float, float] | None = None) -> dict[str, DataFrame]:
     return {
         "weekend_trips": ops.weekend_trips(cleaned),
         "trip_distance_buckets": ops.daily_bucket_counts(cleaned),
@@ -100,16 +101,18 @@ def trip_report_frames(cleaned: DataFrame, zones: DataFrame) -> dict[str, DataFr
         "trip_endpoint_distance": ops.endpoint_distance(cleaned, zones),
         "trip_duration_speed": ops.duration_and_speed(cleaned),
         "congestion_peak_hours": ops.peak_hours(cleaned),
-        "fare_anomalies": ops.flag_iqr_outliers(cleaned).select("pickup_date", "total_amount", "amount_anomalies"),
+        "fare_anomalies": ops.flag_iqr_outliers(cleaned, quartiles=quartiles).select("pickup_date", "total_amount", "amount_anomalies"),
     }
 
 
+FARE_QUARTILES = (0.25, 0.75)
+
 # Reports with one row per cleaned trip; the others are aggregates.
 ROW_REPORTS = ("weekend_trips", "trip_endpoint_distance", "trip_duration_speed", "fare_anomalies")
 
 
 def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str = "append",
-                       all_trips: DataFrame | None = None) -> dict[str, str]:
+                       all_trips: DataFrame | None = None, quartiles: tuple[float, float] | None = None) -> dict[str, str]:
     """Write the seven reports as header CSV, one folder each, one sub-folder per pickup_date.
 
     The cleaned trips are clustered by pickup date once and staged as Parquet under
@@ -118,8 +121,8 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
     clustering (the zone table is broadcast, the quartiles are a scalar subquery) and write without
     another shuffle; only the small aggregated reports are re-clustered.
 
-    The fare fences span all dates. When ``cleaned`` holds some dates only, ``all_trips`` gives the
-    trips that the fare report is about.
+    The fare fences span all dates. When ``cleaned`` holds some dates only, ``quartiles`` gives
+    those of all trips; if they have changed, ``all_trips`` gives the trips to flag anew.
     """
     spark = cleaned.sparkSession
     stage = f"{out.rstrip('/')}/_staging/{uuid.uuid4().hex}"
@@ -128,9 +131,9 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
     clustered = set(ROW_REPORTS)
     order = {"congestion_peak_hours": ("pickup_date", F.desc("count"), "pickup_hour")}
     try:
-        frames = trip_report_frames(spark.read.schema(cleaned.schema).parquet(stage), zones)
+        frames = trip_report_frames(spark.read.schema(cleaned.schema).parquet(stage), zones, quartiles)
         if all_trips is not None:
-            frames["fare_anomalies"] = trip_report_frames(all_trips, zones)["fare_anomalies"]
+            frames["fare_anomalies"] = trip_report_frames(all_trips, zones, quartiles)["fare_anomalies"]
             clustered.remove("fare_anomalies")
         # The seven writes are independent jobs; submitting them together lets Spark's scheduler
         # overlap them instead of waiting for each job's slowest task in turn.
@@ -147,6 +150,32 @@ def _last_reported(spark: SparkSession, marks: str) -> int:
     return max((int(n[6:]) for n in list_dir(spark, marks) if n.startswith("batch=") and path_exists(spark, f"{marks}/{n}/_SUCCESS")), default=-1)
 
 
+def _fare_quartiles(trips: DataFrame, out: str, checkpoint: str, batches: list[int], reported: int) -> tuple[tuple[float, float] | None, bool]:
+    """Quartiles of all stored trips for the fare report, and whether they differ from those that
+    the report was written with.
+
+    Each batch is summed up once in a sketch under ``out/_fares``. The quartiles in use stay while
+    their ranks are right to one percent. New ones are recorded before any report is written, so a
+    run that stops halfway leaves a record newer than the last complete report, and the next run
+    writes the whole fare report.
+    """
+    spark = trips.sparkSession
+    for batch in batches:
+        if not path_exists(spark, f"{out}/_fares/batch={batch}/_SUCCESS"):
+            sketch = trips.where(F.col("batch") == batch).agg(quantile_sketch("total_amount").alias("sketch"))
+            sketch.write.mode("overwrite").parquet(f"{out}/_fares/batch={batch}")
+    sketches, folder = spark.read.schema("sketch binary").parquet(f"{out}/_fares"), f"{checkpoint}/quartiles"
+    known = max((int(n[6:]) for n in list_dir(spark, folder) if n.startswith("batch=") and path_exists(spark, f"{folder}/{n}/_SUCCESS")), default=None)
+    if known is not None and known <= reported:
+        used = spark.read.schema("q array<double>").parquet(f"{folder}/batch={known}").first().q
+        if quantiles_hold(sketches, used, FARE_QUARTILES, rel_error=0.01):
+            return tuple(used), False
+    new = merged_quantiles(sketches, FARE_QUARTILES)
+    if new is not None:
+        spark.createDataFrame([(new,)], "q array<double>").coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={max(batches)}")
+    return new and tuple(new), True
+
+
 def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out: str,
                      mode: str = "append", incremental: bool = True, checkpoint: str | None = None,
                      trips_glob: str | None = None) -> dict[str, str]:
@@ -155,8 +184,9 @@ def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out:
     With ``incremental`` the input files are tracked by a file-stream checkpoint (by default
     beside ``out``), so a rerun reads only files added since the last run. Their cleaned trips join
     those of earlier runs under ``out/_trips``, and the reports of every date they touch are
-    computed anew from all trips of that date and replaced; the fare report, whose fences span all
-    dates, is replaced whole. A run stopped at any point is made good by the next one.
+    computed anew from all trips of that date and replaced. The fare report, whose fences span all
+    dates, is replaced whole only when new trips move the quartiles by more than their error. A run
+    stopped at any point is made good by the next one.
 
     Otherwise every run reads all files, and ``mode`` is the write mode: "append" adds rows to the
     report folders, "overwrite" replaces the pickup dates it writes.
@@ -192,7 +222,8 @@ def trip_reports_job(spark: SparkSession, trips_dir: str, zones_path: str, out:
     # one short text per calendar day
     dates = [r[0] for r in trips.where(F.col("batch") > reported).select("pickup_date").distinct().collect()]
     touched = trips.where(F.col("pickup_date").isin([d for d in dates if d is not None]) | (F.col("pickup_date").isNull() & F.lit(None in dates)))
-    write_trip_reports(touched.drop("batch"), zones, out, mode="overwrite", all_trips=trips.drop("batch"))
+    quartiles, moved = _fare_quartiles(trips, out, checkpoint, stored, reported)
+    write_trip_reports(touched.drop("batch"), zones, out, mode="overwrite", all_trips=trips.drop("batch") if moved else None, quartiles=quartiles)
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={max(stored)}")
     return paths
 

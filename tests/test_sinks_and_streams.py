@@ -1,10 +1,12 @@
 """Sinks read back what they wrote; reruns and restarts neither lose nor repeat rows."""
 
 import datetime as dt
+import math
 import os
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -317,6 +319,44 @@ def test_trip_reports_cover_files_of_all_runs(spark, sf001, tmp_path):
             assert_same_rows(rows_of_spark(trips.read_trip_report(spark, out, name).select(*want.columns)), rows_of_spark(want))
 
 
+def _fare_rows(spark, day, fares):
+    rows = [(1, dt.datetime(2025, 1, day, 8), dt.datetime(2025, 1, day, 9), 1, 2.0, 1, 2, f, f, 0.0) for f in fares]
+    return spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1)
+
+
+def test_old_fare_reports_are_rewritten_only_when_the_quartiles_move(spark, sf001, tmp_path):
+    src, out, zones = str(tmp_path / "in"), str(tmp_path / "out"), os.path.join(sf001, "taxi_zones.parquet")
+
+    def files(day):
+        return {p.name: p.stat().st_mtime_ns for p in (tmp_path / "out" / "fare_anomalies" / f"pickup_date=2025-01-{day:02}").glob("part*")}
+
+    def flags():
+        rows = trips.read_trip_report(spark, out, "fare_anomalies").collect()
+        return sorted({r.total_amount for r in rows if r.amount_anomalies}), len(rows)
+
+    _fare_rows(spark, 1, [float(f) for f in range(1000)] + [5000.0]).write.parquet(f"{src}/f=1")
+    trips.trip_reports_job(spark, src, zones, out)
+    assert flags() == ([5000.0], 1001)
+    first = files(1)
+    _fare_rows(spark, 2, [float(f) for f in range(0, 1000, 20)] + [6000.0]).write.parquet(f"{src}/f=2")
+    trips.trip_reports_job(spark, src, zones, out)
+    assert files(1) == first and flags() == ([5000.0, 6000.0], 1052)
+
+    _fare_rows(spark, 3, [10.0] * 2000).write.parquet(f"{src}/f=3")
+    whole_job, trips.write_trip_reports = trips.write_trip_reports, lambda *a, **k: 1 / 0
+    try:
+        with pytest.raises(ZeroDivisionError):
+            trips.trip_reports_job(spark, src, zones, out)
+    finally:
+        trips.write_trip_reports = whole_job
+    trips.trip_reports_job(spark, src, zones, out)
+    assert files(1) != first
+    found, n = flags()
+    values = [*range(1000), 5000, *range(0, 1000, 20), 6000, *[10] * 2000]
+    low, high = (sorted(values)[math.ceil(p * len(values)) - 1] for p in (0.25, 0.75))
+    assert n == len(values) and found == sorted({float(v) for v in values if not low - 1.5 * (high - low) <= v <= high + 1.5 * (high - low)})
+
+
 def test_user_ids_are_not_reused_after_deletes_and_stops(spark, tmp_path):
     """Made-up users; the highest id is deleted, and one run stops between snapshot and mark."""
     out, payload = str(tmp_path / "users"), "request_id long, action string, payload struct<id:long,name:string,age:int>, received_at timestamp"
