@@ -184,3 +184,18 @@ def assign_ordinals(df: DataFrame, partition: Sequence[str], order: str, tie_bre
     joined = base.join(_block_offsets(sums, ["n"]), ["__pk", "__block"])
     inside = Window.partitionBy("__pk", "__block").orderBy(order, *tie_break)
     return joined.select(*df.columns, (F.col("__o_n") + F.row_number().over(inside) - 1).alias(name))
+
+
+def with_next(df: DataFrame, partition: Sequence[str], order: str, value: str, name: str = "next", block_size: int = 1 << 16) -> DataFrame:
+    """Add the ``value`` of the following row of the same partition, by an integer ``order`` column
+    without ties; null for the last row.
+
+    Rows look ahead inside blocks of ``block_size`` order values. The last row of a block takes the
+    first value of the partition's next block, so no task holds a whole partition.
+    """
+    base = _blocked(df.withColumn("__value", F.struct(value)), partition, order, block_size)
+    firsts = base.groupBy("__pk", "__block").agg(F.min_by("__value", order).alias("__first"))
+    after = firsts.select("__pk", "__block", F.lead("__first").over(Window.partitionBy("__pk").orderBy("__block")).alias("__after"))
+    inside = F.lead("__value").over(Window.partitionBy("__pk", "__block").orderBy(order))
+    joined = base.join(after, ["__pk", "__block"]).withColumn("__next", F.coalesce(inside, F.col("__after")))
+    return joined.select(*df.columns, F.col(f"__next.{value}").alias(name))

@@ -4,9 +4,13 @@ at a time in request order."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.operators.relational import with_next
+
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
@@ -15,25 +19,26 @@ def _requests(requests: DataFrame, action: str) -> DataFrame:
 
 
 def inserted_rows(snapshot: DataFrame, requests: DataFrame, key: str = "id", order: str = "request_id",
-                  high_water_mark: int | None = None) -> DataFrame:
-    """New rows of the insert requests with fresh ids.
-
-    New id = high-water mark + 1 + (request_id - smallest insert request_id): distinct, above
-    every earlier id, increasing with request_id, and computed per row with no global sort. The
-    high-water mark covers the snapshot's ids, every id any request names (so no later request can
-    address a newly inserted row by accident) and ``high_water_mark`` from earlier runs. The
-    request statistics come from one aggregation, shared as a scalar subquery.
+                  high_water_mark: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """New rows of the insert requests with fresh ids, and the requests' columns named in ``keep``.
+
+    New ids lie above every id of the snapshot and ``high_water_mark`` (that of earlier runs), grow
+    with the request id, and are computed per row with no global sort: the distance from the first
+    insert request is added to the start of a range. Ranges as wide as the inserts' request ids
+    follow each other above the old ids, and the first that no request names an id of is taken. So
+    no request can address a new row by chance, whatever ids it names.
     """
     is_insert = (F.col("action") == INSERT) & F.col("payload").isNotNull()
-    stats = requests.agg(F.max(F.col("payload.id")).alias("named"),
-                         F.min(F.when(is_insert, F.col(order))).alias("first")) \
-        .select(F.struct("named", "first")).scalar()
-    snap = snapshot.agg(F.max(key).alias("m")).scalar()
-    hwm = F.greatest(F.coalesce(snap, F.lit(0)), F.coalesce(stats["named"], F.lit(0)),
-                     F.lit(high_water_mark if high_water_mark is not None else 0).cast("bigint"))
+    inserts = requests.where(is_insert).agg(F.min(order).alias("first"), (F.max(order) - F.min(order) + 1).alias("width")) \
+        .select(F.struct("first", "width")).scalar()
+    mark = F.greatest(F.coalesce(snapshot.agg(F.max(key)).scalar(), F.lit(0)), F.lit(high_water_mark or 0)).cast("bigint")
+    above = (F.col("payload.id") - mark - 1).alias("above")
+    named = requests.where(F.col("payload.id") > mark).select(above, inserts["width"].alias("width")).selectExpr("above div width as range").distinct()
+    after = named.select((F.col("range") + 1).alias("range")).unionByName(requests.sparkSession.range(1).withColumnRenamed("id", "range"))
+    free = after.join(named, "range", "left_anti").agg(F.min("range")).scalar()
     return requests.where(is_insert).select(
-        (hwm + F.lit(1) + (F.col(order) - stats["first"])).cast("bigint").alias(key),
-        F.col("payload.name").alias("name"), F.col("payload.age").alias("age"))
+        (mark + 1 + free * inserts["width"] + (F.col(order) - inserts["first"])).cast("bigint").alias(key),
+        F.col("payload.name").alias("name"), F.col("payload.age").alias("age"), *keep)
 
 
 def insert_rows(snapshot: DataFrame, requests: DataFrame, key: str = "id", order: str = "request_id",
@@ -74,9 +79,34 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame, key: str = "id", or
                    high_water_mark: int | None = None) -> DataFrame:
     """New snapshot after a batch of insert, update and delete requests.
 
-    Inserted ids lie above every id the requests name, so updates and deletes only ever address
-    rows of the old snapshot; a row deleted at any point is gone (an update after its delete does
+    No request names an inserted id, so updates and deletes only ever address rows of the old
+    snapshot; a row deleted at any point is gone (an update after its delete does
     nothing, one before it is lost with the row); the last update wins for survivors.
     """
     survivors = delete_rows(update_rows(snapshot, requests, key, order), requests, key)
     return survivors.unionByName(inserted_rows(snapshot, requests, key, order, high_water_mark))
+
+
+def request_history(snapshot: DataFrame, requests: DataFrame, key: str = "id", order: str = "request_id", time: str = "received_at",
+                    high_water_mark: int | None = None) -> DataFrame:
+    """Every version of every row with the time it was valid, after a batch of requests.
+
+    Rows of the snapshot are first versions without a request or a start; each insert and update
+    starts one, and the row's next update or its delete ends it. Requests count as in
+    :func:`apply_requests`, whose result is the versions without an end.
+    """
+    started, ended = F.col(time).alias("valid_from"), F.col("__until").alias("valid_to")
+    no_request = [F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in (order, time)]
+    inserts = inserted_rows(snapshot, requests, key, order, high_water_mark, keep=[order, time])
+
+    changes = requests.where(F.col("action").isin(UPDATE, DELETE) & F.col("payload.id").isNotNull()).select(
+        F.col("payload.id").alias(key), order, time, (F.col("action") == DELETE).alias("__ends"), F.col("payload.name").alias("name"), F.col("payload.age").alias("age"))
+    deletes = changes.where("__ends").groupBy(key).agg(F.min(order).alias("__deleted"))
+    counting = changes.join(snapshot.select(key), key, "left_semi").join(deletes, key, "left").where(
+        F.col("__deleted").isNull() | (F.col(order) <= F.col("__deleted"))).drop("__deleted")
+    first_change = counting.groupBy(key).agg(F.min_by(time, order).alias("__until"))
+
+    old = snapshot.select(key, "name", "age", *no_request).join(first_change, key, "left")
+    updated = with_next(counting, [key], order, time, "__until").where("not __ends").select(*old.columns)
+    new = inserts.withColumn("__until", F.lit(None).cast(requests.schema[time].dataType)).select(*old.columns)
+    return old.unionByName(updated).unionByName(new).select(key, order, "name", "age", started, ended)

@@ -420,3 +420,37 @@ def test_insert_users(spark, data_root, which):
                      key=lambda r: r["request_id"])
     assert [(r.name, r.age) for r in new_rows] == [(r["payload"]["name"], r["payload"]["age"]) for r in inserts]
     assert len(got) == len(snapshot) + len(inserts) == len({r.id for r in got})
+
+
+def _histories(snapshot, requests):
+    """Versions as (id or None if new, request, name, age, from, to), one request at a time."""
+    closed, live = [], {r["id"]: (None, r["name"], r["age"], None) for r in snapshot}
+    new = []
+    for r in sorted(requests, key=lambda r: r["request_id"]):
+        p = r["payload"]
+        if p is None:
+            continue
+        version = (r["request_id"], p["name"], p["age"], r["received_at"])
+        if r["action"] == "insert":
+            new.append((None, *version, None))
+        elif r["action"] in ("update", "delete") and p["id"] in live:
+            closed.append((p["id"], *live.pop(p["id"]), r["received_at"]))
+            if r["action"] == "update":
+                live[p["id"]] = version
+    return collections.Counter(closed + new + [(i, *v, None) for i, v in live.items()])
+
+
+@pytest.mark.parametrize("which", SIZES)
+def test_user_history(spark, data_root, which):
+    tables = _tables(data_root, which)
+    snapshot = _table(tables, "users")
+    plain = lambda t: t and t.replace(tzinfo=None)
+    requests = [r | {"received_at": plain(r["received_at"])} for r in _table(tables, "user_requests")]
+    got = users.user_history(spark, tables).collect()
+    old = {r["id"] for r in snapshot}
+    assert collections.Counter((r.id if r.id in old else None, r.request_id, r.name, r.age, r.valid_from, r.valid_to) for r in got) == _histories(snapshot, requests)
+    added = sorted((r.request_id, r.id) for r in got if r.id not in old)
+    ids = [i for _, i in added]
+    assert ids == sorted(set(ids)) and ids[0] > max(old) and not set(ids) & {r["payload"]["id"] for r in requests if r["payload"]}
+    still = collections.Counter((r.name, r.age) for r in got if r.valid_to is None)
+    assert still == collections.Counter((r.name, r.age) for r in users.apply_user_requests(spark, tables).collect())

@@ -409,3 +409,30 @@ def test_lookup_keys_are_checked_at_any_size(spark):
     for limit in (1, 10):
         with pytest.raises(ValueError):
             joins.broadcast_lookup(big, small, "k", max_rows=limit)
+
+
+@pytest.mark.parametrize("named", [2**63 - 1, 4, 5, 6, 8])
+def test_new_ids_are_named_by_no_request(spark, named):
+    snapshot = spark.createDataFrame([(1, "a", 1), (3, "b", 2)], "id long, name string, age int")
+    rows = [(10, "insert", (None, "n1", 1)), (12, "insert", (None, "n2", 2)), (13, "update", (named, "x", 0)), (14, "delete", (named, None, None)),
+            (15, "update", (7, "x", 0)), (16, "update", (2**63 - 1, "x", 0))]
+    requests = spark.createDataFrame(rows, "request_id long, action string, payload struct<id long, name string, age int>")
+    got = sorted(table_edits.apply_requests(snapshot, requests).collect())
+    assert [r.name for r in got] == ["a", "b", "n1", "n2"]
+    new = [r.id for r in got[2:]]
+    assert 3 < new[0] < new[1] < 20 and not {named, 7} & set(new)
+
+
+def test_one_insert_beside_the_largest_id(spark):
+    snapshot = spark.createDataFrame([], "id long, name string, age int")
+    rows = [(1, "insert", (1, "n", 1)), (2, "update", (2**63 - 1, "x", 0))]
+    requests = spark.createDataFrame(rows, "request_id long, action string, payload struct<id long, name string, age int>")
+    assert [tuple(r) for r in table_edits.apply_requests(snapshot, requests).collect()] == [(2, "n", 1)]
+
+
+def test_next_row_across_blocks(spark):
+    rows = [(k, i, i * 10 if i % 7 else None) for k, step in (("a", 1), ("b", 9), (None, 30)) for i in range(0, 60, step)]
+    table = spark.createDataFrame(rows, "k string, i long, v int").repartition(4)
+    for size in (1, 8, 1000):
+        got = {(r.k, r.i): r.next for r in relational.with_next(table, ["k"], "i", "v", block_size=size).collect()}
+        assert got == {a[:2]: b[2] if a[0] == b[0] else None for a, b in zip(rows, [*rows[1:], ("", 0, 0)])}

@@ -25,6 +25,7 @@ LAZY_QUERIES = [
     text.split_sentences, text.keyword_sentences, text.word_cooccurrence, text.assemble_books,
     text.book_chapters, text.chapter_word_stats, text.chapter_stopword_ratio, text.chapter_sentiment,
     text.chapter_sentence_stats, users.insert_users, users.update_users, users.delete_users,
+    users.user_history,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
