@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from lakemill.operators.relational import running_totals
+
 
 def sketch_accuracy(rel_error: float) -> int:
     """Accuracy argument of ``percentile_approx`` for a rank error bound.
@@ -40,6 +42,21 @@ def quantiles(df: DataFrame, column: str, probs: Sequence[float], rel_error: flo
     return q.select(*[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of the non-null values per key: the mean of the two middle ones if their number
+    is even. Keys without values have no row.
+
+    Equal values are counted first. Running counts over blocks of values then tell which value holds
+    the middle ranks, so a key of any size spreads over many tasks.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    ranked = running_totals(counted, keys, "__v", {"__rank": F.col("__n")})
+    holds = lambda rank: (F.col("__rank_before") <= rank) & (rank < F.col("__rank_before") + F.col("__n"))
+    lower, upper = F.floor((F.col("__rank_total") - 1) / 2), F.floor(F.col("__rank_total") / 2)
+    share = (holds(lower).cast("int") + holds(upper).cast("int")) / 2
+    return ranked.withColumn("__share", share).where("__share > 0").groupBy(*keys).agg(F.sum(F.col("__v") * F.col("__share")).alias(name))
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of every column, one row per column.
 

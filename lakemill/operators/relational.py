@@ -122,6 +122,13 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
         .select(*df.columns)
 
 
+def conflicting_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Keys whose rows hold two different values or more, with their number, the lowest and the highest."""
+    different = df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
+    return (different.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_values"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .where("distinct_values > 1"))
+
+
 def _blocked(df: DataFrame, partition: Sequence[str], order: str, block_size: int) -> DataFrame:
     """Rows shuffled once by (partition key, block of ``block_size`` order values).
 

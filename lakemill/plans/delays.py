@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.operators import delays as ops
-from lakemill.session import run_concurrently, table_path
+from lakemill.session import fresh_dir, run_concurrently, table_path
 from lakemill.sources.files import read_csv_inferred
 
 
@@ -46,10 +46,12 @@ def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_delay_analysis_job(spark: SparkSession, csv_path: str, out: str | None = None) -> dict[str, DataFrame]:
-    """Read the delay CSV (header, inferred types) once, then profile it, find the top carriers
-    and airports and rank the delay causes. With ``out``, each result is also written as Parquet
-    in its own folder."""
-    df = read_csv_inferred(spark, csv_path)
+    """Read the delay CSV (header, inferred types), then profile it, find the top carriers and
+    airports and rank the delay causes. With ``out``, each result is also written as Parquet in its
+    own folder. The text is parsed once, into a typed table that all results read."""
+    typed = f"{fresh_dir(spark, 'flight-delays')}/rows"
+    read_csv_inferred(spark, csv_path).write.parquet(typed)
+    df = spark.read.parquet(typed)
     results = {
         "delay_profile": ops.delay_profile(df),
         "top_carriers_by_mean_delay": ops.top_carriers_by_mean_delay(df),

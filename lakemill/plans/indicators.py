@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.operators import reshape
-from lakemill.operators.relational import dedupe_by_key, filter_in, filter_observed_range
+from lakemill.operators.relational import conflicting_values, dedupe_by_key, filter_in, filter_observed_range
 from lakemill.session import fresh_dir, table_path
 from lakemill.sources.files import read_csv_partitioned, write_csv_partitioned
 
@@ -45,10 +45,21 @@ def indicator_series_job(spark: SparkSession, wide: DataFrame, out: str,
     """Write the long series as header CSV partitioned by indicator name and year; return it read back."""
     series = indicator_series_frame(wide, codes)
     write_csv_partitioned(series, out, ["indicator_name", "year"], mode=mode)
-    back = read_csv_partitioned(spark, out, SERIES_SCHEMA)
+    back = read_csv_partitioned(spark, out, SERIES_SCHEMA, ["indicator_name", "year"])
     return back.select("country_name", "country_code", "indicator_name", "indicator_code", "year", "value")
 
 
+def country_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GDP, population growth and health spending side by side for each country and year."""
+    return reshape.country_year_panel(indicator_series_frame(_indicators(spark, tables_dir)))
+
+
+def indicator_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries, indicators and years for which the rows of the table disagree on the number."""
+    long = reshape.unpivot_years(reshape.clean_numeric_strings(_indicators(spark, tables_dir)), ID_COLUMNS)
+    return conflicting_values(filter_observed_range(long, "year", "value", 1960, 2024), ["country_code", "indicator_code", "year"], "value")
+
+
 def indicator_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the indicator series job into a fresh folder and return the written rows."""
     return indicator_series_job(spark, _indicators(spark, tables_dir), fresh_dir(spark, "indicator_series"))
@@ -67,6 +78,12 @@ def _cell_sql(col: str) -> str:
 CLEAN_NUMERIC_CELLS_SQL = ("SELECT country_name, country_code, indicator_name, indicator_code, "
                            + ", ".join(f"{_cell_sql(c)} AS {c}" for c in _YEARS) + " FROM indicators")
 
+INDICATOR_CONFLICTS_SQL = f"""
+WITH w AS ({CLEAN_NUMERIC_CELLS_SQL}), l AS (UNPIVOT w ON {', '.join(_YEARS)} INTO NAME ycol VALUE value)
+SELECT country_code, indicator_code, CAST(substr(ycol, 2) AS INTEGER) AS year, count(DISTINCT value) AS distinct_values,
+       min(value) AS low, max(value) AS high
+FROM l WHERE value IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT value) > 1"""
+
 INDICATOR_SERIES_SQL = f"""
 WITH w AS ({CLEAN_NUMERIC_CELLS_SQL}
            WHERE indicator_code IN ({', '.join(f"'{c}'" for c in DEFAULT_CODES)})),
@@ -77,3 +94,12 @@ k AS (SELECT country_name, country_code, indicator_name, indicator_code,
 r AS (SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
                                    ORDER BY value, country_name, indicator_name) AS rn FROM k)
 SELECT country_name, country_code, indicator_name, indicator_code, year, value FROM r WHERE rn = 1"""
+
+COUNTRY_YEAR_PANEL_SQL = f"""
+WITH s AS ({INDICATOR_SERIES_SQL}),
+p AS (SELECT country_code, year, min(country_name) AS country_name,
+             max(value) FILTER (WHERE indicator_code = 'NY.GDP.MKTP.CD') AS gdp,
+             max(value) FILTER (WHERE indicator_code = 'SP.POP.GROW') AS population_growth,
+             max(value) FILTER (WHERE indicator_code = 'SH.XPD.CHEX.GD.ZS') AS health_share
+      FROM s GROUP BY country_code, year)
+SELECT *, gdp * health_share / 100 AS health_spending FROM p"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakemill.operators import joins, relational
+from lakemill.operators import aggregates, joins, relational
 from lakemill.session import fresh_dir, table_path
+from lakemill.sources.files import read_csv_strings
 
 # The small id-to-country lookup joined to the survey (ids are text).
 COUNTRY_LOOKUP = [
@@ -122,6 +123,20 @@ def replicate_countries(spark: SparkSession, tables_dir: str, n: int = 3, flatte
     return relational.repeat_rows(_survey(spark, tables_dir), "Country", n, flatten, keep=["ResponseId"])
 
 
+def pay_by_language(answers: DataFrame) -> DataFrame:
+    """Respondents and exact median yearly pay per programming language; an answer counts for each of
+    the languages it names, once."""
+    pay = F.col("ConvertedCompYearly").try_cast("double").alias("pay")
+    named = answers.select(F.explode(F.array_distinct(F.split("LanguageHaveWorkedWith", ";"))).alias("language"), pay).where("language != ''")
+    medians = aggregates.exact_medians(named, ["language"], "pay", "median_comp")
+    return named.groupBy("language").agg(F.count(F.lit(1)).alias("respondents")).join(medians, "language", "left")
+
+
+def pay_by_language_job(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Pay per language from a CSV export of the survey with a header, every column read as text."""
+    return pay_by_language(read_csv_strings(spark, csv_path))
+
+
 # ---- result SQL (DuckDB dialect, one view per input table) --------------------------------
 
 _LOOKUP = "(VALUES " + ", ".join(f"('{i}', '{c}')" for i, c in COUNTRY_LOOKUP) + ") AS l(ResponseId, lookup_country)"
@@ -161,3 +176,7 @@ SELECT ResponseId, Country FROM survey_responses ORDER BY ResponseId LIMIT 10"""
 
 REPLICATE_COUNTRIES_SQL = """
 SELECT ResponseId, Country FROM survey_responses, range(3)"""
+
+PAY_BY_LANGUAGE_SQL = """
+WITH n AS (SELECT unnest(list_distinct(string_split(LanguageHaveWorkedWith, ';'))) AS language, ConvertedCompYearly AS pay FROM survey_responses)
+SELECT language, count(*) AS respondents, median(pay) AS median_comp FROM n WHERE language != '' GROUP BY language"""

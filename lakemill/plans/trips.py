@@ -246,7 +246,7 @@ REPORT_SCHEMAS = {
 
 def read_trip_report(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read one written report back, pickup_date taken from the folder names."""
-    return read_csv_partitioned(spark, f"{out.rstrip('/')}/{name}", REPORT_SCHEMAS[name])
+    return read_csv_partitioned(spark, f"{out.rstrip('/')}/{name}", REPORT_SCHEMAS[name], ["pickup_date"])
 
 
 def trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

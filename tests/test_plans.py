@@ -18,7 +18,7 @@ LAZY_QUERIES = [
     survey.top_country_by_mean_pay, survey.respondent_ids_by_country, survey.respondent_ids_joined,
     survey.count_high_earners, survey.first_respondents, survey.replicate_countries,
     delays.delay_profile, delays.top_carriers_by_mean_delay, delays.top_airports_by_cancellations,
-    delays.delay_cause_ranking, delays.main_delay_cause, indicators.clean_numeric_cells,
+    delays.delay_cause_ranking, delays.main_delay_cause, indicators.clean_numeric_cells, indicators.country_year_panel, indicators.indicator_conflicts,
     metrics.service_metrics_5min, metrics.error_rate_alarm, metrics.alarm_episodes, events.user_sessions, delays.carrier_delay_trend, metrics.sum_results_from_logs,
     metrics.duration_percentiles_approx, events.enrich_delivery_records, events.daily_distinct_users_approx,
     text.word_frequencies, text.top_words, text.mean_word_length, text.word_length_histogram,
