@@ -31,6 +31,11 @@ def _register_trips(spark, a):
     trip_tables.register_trip_table(spark, a.name, a.path, exclude=a.exclude or ())
 
 
+def _compact_trips(spark, a):
+    from lakemill.plans import trip_tables
+    trip_tables.compact_trip_table(spark, a.path)
+
+
 def _passenger_reports(spark, a):
     from lakemill.plans import passengers
     raw = spark.read.format(a.format).options(header="true", inferSchema="true").load(a.input)
@@ -64,10 +69,10 @@ def _apply_user_requests(spark, a):
     users.apply_user_requests_job(spark, snapshot, spark.read.parquet(a.requests), a.out)
 
 
-def _stream_source(spark, a, file_options=None):
+def _stream_source(spark, a, file_options=None, topic_options=None):
     from lakemill.streaming.sources import read_event_stream
     if a.kafka_servers:
-        return read_event_stream(spark, "kafka", {"kafka.bootstrap.servers": a.kafka_servers, "subscribe": a.topic})
+        return read_event_stream(spark, "kafka", {"kafka.bootstrap.servers": a.kafka_servers, "subscribe": a.topic, **(topic_options or {})})
     schema = spark.read.parquet(a.schema_from).schema
     return read_event_stream(spark, "parquet", file_options or {}, a.source, schema)
 
@@ -81,8 +86,10 @@ def _clickstream(spark, a):
 
 def _deliver_records(spark, a):
     from lakemill.streaming import delivery
-    trigger = None if a.continuous else {"availableNow": True}
-    delivery.deliver_enriched_records(_stream_source(spark, a), a.out, a.checkpoint, trigger).awaitTermination()
+    limits, when_full = delivery.buffered_topic()
+    trigger = (when_full if a.kafka_servers else None) if a.continuous else {"availableNow": True}
+    source = _stream_source(spark, a, topic_options=limits if a.continuous else None)
+    delivery.deliver_enriched_records(source, a.out, a.checkpoint, trigger).awaitTermination()
 
 
 def _service_metrics(spark, a):
@@ -104,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--full", action="store_true", help="read every file, not only new ones")
     s.set_defaults(run=_trip_reports)
 
+    s = sub.add_parser("compact-trips", help="merge the small files of a date-partitioned trip table")
+    s.add_argument("--path", required=True)
+    s.set_defaults(run=_compact_trips)
+
     s = sub.add_parser("ingest-trips", help="append trip files no earlier run has taken")
     s.add_argument("--source", required=True)
     s.add_argument("--target", required=True)

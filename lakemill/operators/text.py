@@ -205,9 +205,10 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
     one chapter. The heading pattern must be the default one or another pattern whose matches
     start with ``Chapter`` for headings that run across lines to be found.
 
-    Numbering reads the kept pieces twice (block counts, then rows). With ``stage`` (a folder on
+    Only the pieces' places are numbered; their numbers are then joined to the text, which stays
+    spread by chapter. So the kept pieces are read more than once. With ``stage`` (a folder on
     shared storage) the pieces are written there once and numbered from the written table, so
-    the cut runs once; otherwise Spark evaluates the cut for each of the two reads.
+    the cut runs once; otherwise Spark evaluates the cut for each read.
     """
     counted = _heading_lines(lines, doc, order, text, heading, block_size)
     last_line = F.col("lines_before") == F.col("lines_total") - 1
@@ -232,8 +233,9 @@ def split_chapters(lines: DataFrame, doc: str = "book_id", order: str = "line_no
     if stage is not None:
         pieces.write.parquet(stage)
         pieces = lines.sparkSession.read.parquet(stage)
-    numbered = assign_ordinals(pieces, [doc], "piece", name="chapter_id", block_size=block_size)
-    return numbered.select(doc, F.col("chapter_id").cast("int"), "chapter_text")
+    place = F.struct(doc, "piece").alias("__place")
+    numbers = assign_ordinals(pieces.select(doc, "piece"), [doc], "piece", name="chapter_id", block_size=block_size).select(place, "chapter_id")
+    return pieces.select("*", place).join(numbers, "__place").select(doc, F.col("chapter_id").cast("int"), "chapter_text")
 
 
 def _chapter_tokens(chapters: DataFrame, keys: Sequence[str]) -> DataFrame:

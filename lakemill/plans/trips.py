@@ -111,6 +111,11 @@ FARE_QUARTILES = (0.25, 0.75)
 ROW_REPORTS = ("weekend_trips", "trip_endpoint_distance", "trip_duration_speed", "fare_anomalies")
 
 
+def _report_order(name: str) -> tuple:
+    """Order of the rows in a report's files: the busiest hours of a date come first."""
+    return ("pickup_date", F.desc("count"), "pickup_hour") if name == "congestion_peak_hours" else ()
+
+
 def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str = "append",
                        all_trips: DataFrame | None = None, quartiles: tuple[float, float] | None = None) -> dict[str, str]:
     """Write the seven reports as header CSV, one folder each, one sub-folder per pickup_date.
@@ -129,7 +134,6 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
     cleaned.hint("rebalance", "pickup_date").write.parquet(stage)
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_SCHEMAS}
     clustered = set(ROW_REPORTS)
-    order = {"congestion_peak_hours": ("pickup_date", F.desc("count"), "pickup_hour")}
     try:
         frames = trip_report_frames(spark.read.schema(cleaned.schema).parquet(stage), zones, quartiles)
         if all_trips is not None:
@@ -138,13 +142,21 @@ def write_trip_reports(cleaned: DataFrame, zones: DataFrame, out: str, mode: str
         # The seven writes are independent jobs; submitting them together lets Spark's scheduler
         # overlap them instead of waiting for each job's slowest task in turn.
         run_concurrently(partial(write_csv_partitioned, frame, paths[name], ["pickup_date"], mode,
-                                 sort_within=order.get(name, ()), cluster=name not in clustered)
+                                 sort_within=_report_order(name), cluster=name not in clustered)
                          for name, frame in frames.items())
     finally:
         remove_own_dir(spark, stage)
     return paths
 
 
+def write_trip_report(cleaned: DataFrame, zones: DataFrame, name: str, out: str, mode: str = "append") -> str:
+    """Write one of the seven reports on its own, as header CSV with a sub-folder per pickup_date;
+    returns its folder ``out/name``. "overwrite" replaces the pickup dates it writes."""
+    path = f"{out.rstrip('/')}/{name}"
+    write_csv_partitioned(trip_report_frames(cleaned, zones)[name], path, ["pickup_date"], mode, sort_within=_report_order(name))
+    return path
+
+
 def _last_reported(spark: SparkSession, marks: str) -> int:
     """The newest batch of trips that all reports include, -1 before the first."""
     return max((int(n[6:]) for n in list_dir(spark, marks) if n.startswith("batch=") and path_exists(spark, f"{marks}/{n}/_SUCCESS")), default=-1)

@@ -20,6 +20,10 @@ DEFAULT_CONF = {
 }
 
 
+# Private folder of each local application that runs without a shared one.
+_private_dirs: dict[str, str] = {}
+
+
 def build_session(master: str | None = None, app: str = "lakemill",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: UTC, AQE and skew joins on."""
@@ -47,8 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at storage every executor can reach. Only a local
-    session without the setting gets a fresh private folder, which is then recorded in the
-    session so later calls agree.
+    session without the setting gets a fresh private folder, the same for all its calls.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -57,8 +60,10 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="lakemill-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        app = spark.sparkContext.applicationId
+        if app not in _private_dirs:
+            _private_dirs[app] = tempfile.mkdtemp(prefix="lakemill-")
+        base = _private_dirs[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,12 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    scratch = tempfile.mkdtemp(prefix="lakemill-tests-")
-    session = build_session("local[4]", app="lakemill-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-    yield session
+    return build_session("local[4]", app="lakemill-tests", shuffle_partitions=4)
 
 
 @pytest.fixture(scope="session")

@@ -436,3 +436,25 @@ def test_next_row_across_blocks(spark):
     for size in (1, 8, 1000):
         got = {(r.k, r.i): r.next for r in relational.with_next(table, ["k"], "i", "v", block_size=size).collect()}
         assert got == {a[:2]: b[2] if a[0] == b[0] else None for a, b in zip(rows, [*rows[1:], ("", 0, 0)])}
+
+
+def test_project_and_sort(spark):
+    df = spark.createDataFrame([(2, "b", 0), (1, None, 1), (1, "a", 2)], "x int, y string, z int")
+    assert relational.project(df, ["y", "x"], {"x": "n"}).columns == ["y", "n"]
+    assert [r.z for r in relational.sort_rows(df, ["x", F.desc_nulls_last("y")]).collect()] == [2, 1, 0]
+
+
+def test_chapters_of_one_book_spread_over_tasks(spark):
+    lines = [(1, i, f"Chapter {'X' * (1 + i // 2)}" if i % 2 == 0 else f"{i} " + "word " * 300) for i in range(80)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        chapters = text.split_chapters(spark.createDataFrame(lines, "book_id long, line_no int, text string"))
+        got = chapters.select("chapter_id", F.substring_index("chapter_text", " ", 3).alias("start"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.chapter_id for r in got) == list(range(40)) and len({r.task for r in got}) > 1
+    assert all(r.start.split("\n")[1].startswith(str(2 * r.chapter_id + 1)) for r in got)

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 import os
+import subprocess
+import sys
 import uuid
 
 import pyarrow.parquet as pq
@@ -376,3 +378,34 @@ def test_passenger_reports_equal_their_queries_after_an_overwrite(spark, odd, tm
     want = passengers.survival_by_sex(spark, odd)
     got = spark.read.schema(want.schema).options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(str(tmp_path / "out" / "survival_by_sex"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_single_trip_reports(spark, sf001, tmp_path):
+    cleaned, zones = trips.clean_trips(spark, sf001), spark.read.parquet(os.path.join(sf001, "taxi_zones.parquet"))
+    for name in ("weekend_trips", "congestion_peak_hours"):
+        assert trips.write_trip_report(cleaned, zones, name, str(tmp_path), mode="overwrite") == str(tmp_path / name)
+        want = getattr(trips, name)(spark, sf001)
+        assert_same_rows(rows_of_spark(trips.read_trip_report(spark, str(tmp_path), name).select(*want.columns)), rows_of_spark(want))
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_topic_is_flushed_by_time_or_size():
+    from lakemill.streaming.delivery import buffered_topic
+
+    limits, trigger = buffered_topic(record_bytes=1000)
+    assert limits == {"minOffsetsPerTrigger": "50000", "maxTriggerDelay": "60s"} and trigger == {"processingTime": "1 second"}
+
+
+def test_local_sessions_work_without_a_shared_folder(tmp_path):
+    """In a process of its own, as the setting belongs to the whole session."""
+    code = """
+from lakemill.session import build_session, fresh_dir
+import lakemill.session as session
+spark = build_session("local[1]")
+assert not spark.conf.get("spark.checkpoint.dir", None)
+path = fresh_dir(spark, "trial")
+spark.range(3).write.parquet(path)
+assert spark.read.parquet(path).count() == 3 and session.shared_dir(spark) == session.shared_dir(spark)
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=120, cwd=os.path.dirname(os.path.dirname(__file__)),
+                   env=os.environ | {"SPARK_CONF_DIR": str(tmp_path)})
