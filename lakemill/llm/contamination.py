@@ -13,6 +13,9 @@ from lakemill.operators.joins import bounded_broadcast
 #: What lies between words: all of ASCII but digits and letters, after lower-casing.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Largest set of window hashes that is sent to every task, and what one takes there.
+HASH_SET_BYTES, HASH_BYTES = 256 << 20, 32
+
 
 def words_of(text: Column) -> Column:
     """Words of letters, digits and characters beyond ASCII, with A-Z in lower case."""
@@ -45,9 +48,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, m
     Null and empty texts have no words, as have benchmark items without any, which match nothing;
     null item ids are left out of ``items``. Rows are judged one by one, also with equal or null ids.
 
-    The benchmark's windows are broadcast as a hash set after a check of their number; a larger set
-    is joined by a shuffle. Only windows found are gathered, under a key made of the whole row, and
-    each is compared word for word with the text before it counts.
+    Only the distinct hashes of the benchmark's windows are broadcast, as a set of at most
+    HASH_SET_BYTES, so the texts' windows are scanned in place. The few that are found get the
+    words and items of their hash, are gathered under a key made of the whole row, and are compared
+    word for word with the text before they count. A larger set is joined by a shuffle.
     """
     windows = benchmark_windows(benchmark, width, text, item_id)
     sizes = [r["size"] for r in windows.select("size").distinct().orderBy("size").collect()]  # at most ``width`` numbers
@@ -56,7 +60,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, m
     keyed = docs.select(F.struct(*[column(c) for c in kept]).alias("row"), F.xxhash64(*hashable).alias("key"), column(text).alias("text"))
     hashes = F.array(*[F.struct(F.lit(s).alias("size"), window_hashes(F.col("words"), s).alias("hashes")) for s in sizes]) if sizes else F.array().cast("array<struct<size:int,hashes:array<bigint>>>")
     by_size = keyed.select("key", words_of(F.col("text")).alias("words")).select("key", F.explode(hashes).alias("of")).select("key", "of.size", F.posexplode("of.hashes").alias("at", "hash"))
-    found = by_size.join(bounded_broadcast(windows.select("size", "hash", "window", "items")), ["size", "hash"])
+    hashes_only = bounded_broadcast(windows.select("hash").distinct(), HASH_SET_BYTES // HASH_BYTES)
+    found = by_size.join(hashes_only, "hash", "left_semi").join(bounded_broadcast(windows.select("size", "hash", "window", "items")), ["size", "hash"])
     found = found.groupBy("key").agg(F.collect_set(F.struct("at", "size", "window", "items")).alias("found"))
     joined = keyed.drop("text").join(found, "key", "left").withColumn("words", words_of(F.col(f"row.`{text}`"))).select(
         "row", F.size("words").cast("long").alias("n_words"),

@@ -1,7 +1,9 @@
 import random
 import re
 
+from lakemill.llm import contamination
 from lakemill.llm.contamination import find_contamination
+from lakemill.operators.joins import bounded_broadcast
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -39,3 +41,21 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([("q", "a b")], "item_id string, text string")
     assert find_contamination(docs.limit(0), items).count() == 0
     assert not find_contamination(docs, items.limit(0)).first().contaminated
+
+
+def test_large_benchmarks_send_hashes_alone(spark, monkeypatch):
+    """With more windows than may be sent with their words, the texts' windows still aren't shuffled."""
+    monkeypatch.setattr(contamination, "bounded_broadcast", lambda df, rows=3: bounded_broadcast(df, rows))
+    items = spark.createDataFrame([(f"q{i}", " ".join(f"w{i + k}" for k in range(8))) for i in range(40)], "item_id string, text string")
+    texts = [" ".join(f"w{i + k}" for k in range(6)) + " x" * 90 for i in range(30)] + ["x y z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = find_contamination(docs, items, 5)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {r.doc_id: (r.n_hit, len(r["items"]), r.contaminated) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert got == {i: (lambda w: (w[1], len(w[2]), w[3]))(expected(t, [(r.item_id, r.text) for r in items.collect()], 5)) for i, t in enumerate(texts)}
