@@ -16,6 +16,8 @@ from lakemill.session import fresh_dir
 
 #: Fingerprints that are compared all with all at the bottom of a tree.
 LEAF = 512
+#: Fingerprints that the upper levels of the tree are planned on at most, 64 for each shard.
+SAMPLE = 1 << 17
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -122,11 +124,13 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2, tex
     empty table stays empty. The returned table holds no text.
 
     Equal fingerprints are one point, so copies cost nothing. A vantage-point tree, planned on a
-    sample of 64 points a shard, deals the points to shards by Hamming distance; points near a
+    sample of SAMPLE points at most, deals the points to shards by Hamming distance; points near a
     border go to both sides, so every link is inside some shard. A shard goes on with a tree of its
-    own and reports one link a point at most, enough to keep its groups together.
+    own and reports one link a point at most, enough to keep its groups together. Beyond a hundred
+    million distinct fingerprints the shards grow, by 8 bytes a point, and not their number. An
+    input column named like an added one gives way to it.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("component_id") if doc_id != "component_id" else docs
     path = fresh_dir(spark, "fingerprints")
     with_fingerprints(docs, shingle, text).drop(text).write.parquet(path)
     known = spark.read.parquet(path)
@@ -135,7 +139,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2, tex
     shards = -(-count // shard_size)
     tree = []
     if shards > 1:
-        share = min(1.0, 64 * shards / count)
+        share = min(1.0, min(SAMPLE, 64 * shards) / count)
         sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(share * (1 << 30))).select("fingerprint").toArrow()
         tree = plant(np.sort(sample["fingerprint"].to_numpy().view(np.uint64)), reach, int(shards - 1).bit_length() + 1)
 

@@ -63,6 +63,17 @@ def test_groups_match_all_pairs(spark, shard_size):
     assert {(r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in got} == want
 
 
+def test_the_planned_sample_is_bounded_and_names_may_clash(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SAMPLE", 200)
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefghij", k=30)), "x") for i in range(3000)], "doc_id long, text string, component_id string")
+    sizes, planned = [], simhash.plant
+    monkeypatch.setattr(simhash, "plant", lambda sample, *rest: sizes.append(len(sample)) or planned(sample, *rest))
+    got = simhash.group_near_duplicates(docs, shard_size=10)
+    assert got.columns == ["doc_id", "fingerprint", "component_id"] and got.where("component_id <= doc_id").count() == 3000
+    assert 0 < max(sizes) < 300
+
+
 def test_empty_table(spark):
     assert simhash.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
