@@ -2,6 +2,9 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from lakemill.llm import personal_data
 from lakemill.llm.personal_data import KINDS, find_personal_data
 from lakemill.llm.queries import personal_data_spans
 
@@ -84,3 +87,20 @@ def test_digest_names_kind_and_place_of_each_certain_find(spark, tmp_path):
     got = {r.doc_id: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
     assert got[1].base_sha256 == hashlib.sha256(b"email:2:7,ip:11:18").hexdigest() and got[1].spans == "email:2:7,ip:11:18"
     assert got[2].base_sha256 == hashlib.sha256(b"").hexdigest() and got[2].spans == ""
+
+
+def test_spans_that_no_earlier_one_reaches_into(spark):
+    rng = random.Random(6)
+    cases = [sorted((s, -(s + rng.randrange(1, 12)), 1) for s in (rng.randrange(size * 4) for _ in range(size))) for size in (0, 1, 7, 700)]
+    table = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, spans array<struct<start:int,back:int,rank:int>>")
+    got = {r.i: [(s.start, -s.back) for s in r.kept] for r in table.select("i", personal_data.first_apart(F.col("spans"), 16).alias("kept")).collect()}
+    for i, case in enumerate(cases):
+        assert got[i] == [(s, -b) for k, (s, b, _) in enumerate(case) if all(-other <= s for _, other, _ in case[:k])]
+
+
+def test_a_long_list_of_numbers(spark):
+    """Made-up numbers, all in one run without other characters."""
+    text = " +".join(f"49 {i % 900 + 100} {i % 9000 + 1000:07}" for i in range(4000))
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, "+" + text)], "doc_id long, text string")).first()
+    assert len(found.phone) > 0 and all(found.spans[k].end <= found.spans[k + 1].start for k in range(len(found.spans) - 1) if found.spans[k].kind == found.spans[k + 1].kind)
+    assert all(("+" + text)[s.start:s.end] == s.value for s in found.phone)
