@@ -103,12 +103,16 @@ def fit_positive_unlabelled(good: pa.Table, unlabelled: pa.Table, prior: float,
     return model
 
 
+#: Text scored at a time; its feature bags take many times as much memory.
+SCORED_BYTES = 2 << 20
+
+
 def _scored(docs: DataFrame, text: str, model: QualityModel) -> DataFrame:
     wrapped = rows.packed(docs, text)
 
     def score(batches):
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(batch, size=SCORED_BYTES):
                 yield pa.RecordBatch.from_arrays([part["row"], part["text"], pa.array(model.scores(part["text"]))], ["row", "text", "score"])
 
     return rows.unpacked(wrapped.mapInArrow(score, StructType([*wrapped.schema, StructField("score", DoubleType())])), docs, text)
