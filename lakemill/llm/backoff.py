@@ -72,7 +72,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, smoothing: float
     """
     n = exchange.chunk_count(docs, text, chunk_bytes)
     learn = F.coalesce(train.cast("boolean"), F.lit(False))
-    chunks = rows.packed(docs, text, learn=learn, chunk=rows.row_chunk(docs, n))
+    chunks = rows.packed(docs, text, learn=learn, chunk=rows.spread_chunk(docs, n))
 
     def ask(table):
         grams = Grams(table, order)

@@ -121,7 +121,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
     lines in arrays behind a minimal perfect hash, and the documents' chunks probe the arrays.
     """
     n = exchange.chunk_count(docs, text, chunk_bytes)
-    chunks = rows.packed(docs, text, chunk=rows.row_chunk(docs, n))
+    chunks = rows.packed(docs, text, chunk=rows.spread_chunk(docs, n))
 
     def ask(table):
         return Lines(table, min_chars).document_counts()

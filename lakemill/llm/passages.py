@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -12,17 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from lakemill.llm import exchange, rows
 from lakemill.llm.tokens import Texts, cut_out, window_hashes
 
-LAST = (1 << 63) - 1
-
-
-def id_ranges(docs: DataFrame, n: int) -> DataFrame:
-    """Add ``chunk``: the place of ``rank`` among about ``n`` ranges of equally many rows."""
-    cuts = docs.agg(F.percentile_approx(F.col("rank").cast("double"), [i / n for i in range(1, n)], 10 * n)).first()[0] if n > 1 else None
-    if not cuts:
-        return docs.withColumn("chunk", F.lit(0))
-    splits = [-np.inf, *sorted(set(cuts)), np.inf]
-    ranged = docs.withColumn("place", F.col("rank").cast("double"))
-    return Bucketizer(splits=splits, inputCol="place", outputCol="bucket").transform(ranged).withColumn("chunk", F.col("bucket").cast("int")).drop("place", "bucket")
+LAST = (1 << 64) - 1
 
 
 class Windows:
@@ -36,6 +26,18 @@ class Windows:
         self.at = whole[self.doc[whole] == self.doc[whole + width - 1]] if len(whole) else whole
         self.keys = window_hashes(texts.word_hashes(), self.at, self.at + width)
 
+    def earliest(self, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes in order, the lowest rank of a text that holds each, and where each
+        window's hash is among them."""
+        keys, place = np.unique(self.keys, return_inverse=True)
+        return keys, lowest(rank[self.doc[self.at]], place, len(keys)), place
+
+
+def lowest(values: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+    first = np.full(n, LAST, np.uint64)
+    np.minimum.at(first, place, values)
+    return first
+
 
 def drop_repeated_passages(docs: DataFrame, width: int = 50, text: str = "text", doc_id: str = "doc_id",
                            chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
@@ -44,31 +46,34 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50, text: str = "text",
 
     The rest of a text is its kept words with one space between them. Adds ``n_words``,
     ``n_removed`` and ``removed``, the maximal removed intervals as [first word, end) pairs.
-    Documents with equal ids don't affect each other; those without an id come after all others.
-    Null and empty texts have no words. An empty table gives an empty one.
+    Ids are whole numbers. Documents with equal ids don't affect each other; those without an id
+    come after all others. Null and empty texts have no words. An empty table gives an empty one.
 
-    Windows are compared by 64-bit Rabin-Karp hashes. Chunks are ranges of ids, so a window needs
-    no document in its message: a shard only tells each chunk which windows an earlier chunk has.
+    Windows are compared by 64-bit Rabin-Karp hashes. A chunk tells each shard the smallest id that
+    it has for a window, counted from the smallest of all, and learns whether another chunk has a
+    smaller one. So texts lie in any chunk, whatever their ids.
     """
     n = exchange.chunk_count(docs, text, chunk_bytes)
-    ranked = id_ranges(rows.packed(docs, text, rank=F.coalesce(rows.column(doc_id).cast("long"), F.lit(LAST))), n)
+    ids = rows.column(doc_id).cast("long")
+    low, high = docs.agg(F.min(ids), F.max(ids)).first()
+    base, unnamed = np.uint64((low or 0) % (1 << 64)), np.uint64(min((high or 0) - (low or 0) + 1, LAST))
+    chunks = rows.packed(docs, text, rank=ids, chunk=rows.spread_chunk(docs, n))
+
+    def ranks(table):
+        known = pc.fill_null(table["rank"], 0).to_numpy().astype(np.int64).view(np.uint64) - base
+        return np.where(table["rank"].is_null().to_numpy(), unnamed, known)
 
     def ask(table):
-        keys = np.unique(Windows(table, width).keys)
-        return keys, np.zeros(len(keys), np.uint64)
+        return Windows(table, width).earliest(ranks(table))[:2]
 
-    def answer(keys, _, chunks):
+    def answer(keys, values, _):
         distinct, place = np.unique(keys, return_inverse=True)
-        first = np.full(len(distinct), LAST)
-        np.minimum.at(first, place, chunks)
-        return (first[place] < chunks).astype(np.uint64), 0, 0
+        return (lowest(values, place, len(distinct))[place] < values).astype(np.uint64), 0, 0
 
     def use(table, earlier, _):
-        windows = Windows(table, width)
-        place = np.unique(windows.keys, return_inverse=True)[1]
-        rank = table["rank"].to_numpy()[windows.doc[windows.at]]
-        first = np.full(len(earlier), LAST)
-        np.minimum.at(first, place, rank)
+        windows, rank = Windows(table, width), ranks(table)
+        _, first, place = windows.earliest(rank)
+        rank = rank[windows.doc[windows.at]]
         copies = windows.at[(earlier[place] > 0) | (first[place] < rank)]
         covered = np.zeros(len(windows.doc) + 1, np.int64)
         np.add.at(covered, copies, 1)
@@ -94,6 +99,6 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50, text: str = "text",
                          "n_removed": pa.array(np.bincount(doc, gone, len(table)).astype(np.int64)),
                          "removed": pa.ListArray.from_arrays(pa.array(offsets), pairs)})
 
-    schema = StructType([ranked.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType()),
+    schema = StructType([chunks.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType()),
                          StructField("removed", ArrayType(ArrayType(LongType())))])
-    return rows.unpacked(exchange.ask_all(ranked, n, ask, answer, use, schema), docs, text)
+    return rows.unpacked(exchange.ask_all(chunks, n, ask, answer, use, schema), docs, text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,23 @@ def unpacked(done: DataFrame, like: DataFrame, text: str = "text") -> DataFrame:
     return done.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in kept], *own)
 
 
+def _hashable(docs: DataFrame) -> list[Column]:
+    return [column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def row_chunk(docs: DataFrame, n: int) -> Column:
     """Deal rows into ``n`` chunks by all their columns, so equal texts of different rows spread."""
-    hashed = [column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.xxhash64(*hashed), F.lit(n)).cast("int")
+    return F.pmod(F.xxhash64(*_hashable(docs)), F.lit(n)).cast("int")
+
+
+def spread_chunk(docs: DataFrame, n: int) -> Column:
+    """As ``row_chunk``, but rows that repeat in all columns spread too, by their places in their
+    Parquet files: unlike a row number, a place stays the same when a lost task runs again. Tables
+    that don't know it, as they come from a join, a grouping or other files, are dealt by
+    ``row_chunk``."""
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*place).schema
+    except AnalysisException:
+        return row_chunk(docs, n)
+    return F.pmod(F.xxhash64(*_hashable(docs), *place), F.lit(n)).cast("int")

@@ -43,3 +43,10 @@ def test_matches_plain_python(spark):
 
 def test_empty_table(spark):
     assert passages.drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_ids_of_any_size(spark):
+    top = (1 << 63) - 1
+    docs = spark.createDataFrame([(top, "a b c"), (-top, "a b c"), (0, "x a b c")], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in passages.drop_repeated_passages(docs, 3, chunk_bytes=4).collect()}
+    assert got == {top: 3, -top: 0, 0: 3}
