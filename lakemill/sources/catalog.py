@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import fnmatch
 import logging
+import re
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,15 +126,41 @@ def _parse_spec(spec: str) -> dict[str, str]:
     return out
 
 
+def _excluded_files(spark: SparkSession, path: str, exclude: Sequence[str]) -> str:
+    """Regular expression for the locations of files under ``path`` whose relative path, or that of
+    a folder above them, matches an ``exclude`` glob."""
+    fs, root = _fs(spark, path)
+    base = re.sub("^file:/+", "file:/+", re.escape(fs.makeQualified(root).toUri().toString().rstrip("/")))
+    globs = "|".join(fnmatch.translate(quote(pattern.rstrip("/"), safe="/*?[]!=,:@&+$;~'()")).removesuffix(r"\Z") for pattern in exclude)
+    return f"^{base}/(?:{globs})(?:/.*)?$"
+
+
+def _discover_without(spark: SparkSession, name: str, path: str, fmt: str, exclude: Sequence[str],
+                      options: dict) -> DataFrame:
+    """A table ``<name>_files`` over all files, and ``name`` as a view that leaves out the excluded
+    ones. Spark applies the view's condition when it lists files, so it never opens those."""
+    pattern = _excluded_files(spark, path, exclude)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles()
+    kept = [unquote(file) for file in listed if not re.match(pattern, file)]  # they come encoded as URLs
+    discover_table(spark, f"{name}_files", path, fmt, options=options, files=kept)
+    spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} AS SELECT * FROM {_qualified(name + '_files')} "
+              f"WHERE NOT _metadata.file_path RLIKE {_literal(pattern)}")
+    return spark.table(name)
+
+
 def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partition_cols: Sequence[str] = (), exclude: Sequence[str] = (),
-                   options: dict | None = None) -> DataFrame:
+                   options: dict | None = None, files: Sequence[str] = ()) -> DataFrame:
     """Infer a table's schema from its files and register or update it.
 
     New columns are added to an existing table, columns gone from the files are only logged, and
     partitions inherit the table's schema. New partition folders are registered; excluded ones
-    are skipped.
+    are skipped. Without partition columns, ``exclude`` applies to files and folders, and ``name``
+    becomes a view over the table ``<name>_files``. ``files`` limits what the schema is inferred
+    from.
     """
+    if exclude and not partition_cols:
+        return _discover_without(spark, name, path, fmt, exclude, dict(options or {}))
     opts = dict(options or {})
     if not partition_cols:
         opts.setdefault("recursiveFileLookup", "true")
@@ -142,7 +169,7 @@ def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     if fmt == "csv":
         opts.setdefault("header", "true")
         opts.setdefault("inferSchema", "true")
-    inferred = spark.read.format(fmt).options(**opts).load(path).schema
+    inferred = spark.read.format(fmt).options(**opts).load(list(files) or path).schema
     data_fields = [f for f in inferred.fields if f.name not in set(partition_cols)]
     part_fields = [f for c in partition_cols for f in inferred.fields if f.name == c]
     if not spark.catalog.tableExists(name):

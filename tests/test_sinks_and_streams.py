@@ -146,6 +146,19 @@ def test_catalog_discovery_adds_new_columns(spark, tmp_path):
     assert df.columns == ["id", "name", "score"] and df.count() == 2
 
 
+def test_discovery_leaves_out_excluded_files_without_partitions(spark, tmp_path):
+    path = str(tmp_path / "my t")
+    for folder, rows in (("p1", 3), ("old data/p2", 2), ("p3.tmp", 1)):
+        spark.range(rows).write.parquet(f"{path}/{folder}")
+    (tmp_path / "my t" / "notes.txt").write_text("no table")  # would fail the scan if it were opened
+    name = f"disc_{uuid.uuid4().hex[:8]}.t"
+    exclude = ["old data", "*.tmp/*", "*.txt"]
+    assert catalog.discover_table(spark, name, path, exclude=exclude).count() == 3
+    spark.createDataFrame([(9, "new")], "id long, name string").write.parquet(f"{path}/p4")
+    again = catalog.discover_table(spark, name, path, exclude=exclude)
+    assert again.columns == ["id", "name"] and again.count() == 4
+
+
 def test_click_stream_restart_has_no_loss_or_duplicates(spark, sf001, tmp_path):
     table = pq.read_table(os.path.join(sf001, "click_messages.parquet"))
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
