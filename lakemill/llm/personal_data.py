@@ -14,14 +14,16 @@ text grows with its length alone, also for texts without any space.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.llm.rows import column, row_chunk
+from lakemill.llm.rows import column
+from lakemill.session import fresh_dir, remove_own_dir, run_concurrently
 
 KINDS = ("email", "ip", "card", "phone")
 BYTE_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
@@ -216,27 +218,43 @@ class Judge:
         return reduce(lambda a, b: a + b, [F.lit(w) * tree_score(node, row) for w, node in self.trees])
 
 
-def train_judge(docs: DataFrame, text: Column, max_docs: int, false_share: float, trees: int) -> Judge | None:
-    """Fit on the proposals of about ``max_docs`` texts: those that overlap a certain find are true,
-    refuted ones are look-alikes, and those that are both or neither are left out. The threshold is the
-    score that at most ``false_share`` of the look-alikes in texts kept apart exceed, and zero (even
-    odds) at least. None: too few of either."""
-    suspects = docs.where(text.rlike(f"{RUN}|{AT}"))
-    share = min(1.0, max_docs / max(1, suspects.count()))
-    part = suspects.where(row_chunk(docs, 1 << 20) < int(share * (1 << 20)))
-    rows = search(part, text, (F.pmod(F.hash(text), F.lit(4)) == 3).alias("check")).select("check", F.explode("_proposals").alias("p"))
-    rows = rows.where("p.certain != p.refuted").select("check", F.col("p.certain").cast("double").alias("label"), F.col("p.f").alias("f"))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.select("label", "check", "f", "f.*")).cache()
+def train_judge(docs: DataFrame, text: Column, false_share: float, trees: int, parts: int = 4) -> Judge | None:
+    """Fit on the proposals of all texts: those that overlap a certain find are true, refuted ones are
+    look-alikes, and those that are both or neither are left out. Proposals with equal features are one
+    row with a weight, so the trees learn from each and still fit fast. The threshold is the score that
+    at most ``false_share`` of all look-alikes exceed, and zero (even odds) at least; each is scored by
+    trees fitted without its part of the texts, unless that leaves too few examples. None: too few in
+    all texts."""
+    spark = docs.sparkSession
+    found = search(docs, text, F.pmod(F.hash(text), F.lit(parts)).alias("part")).select("part", F.explode("_proposals").alias("p")).where("p.certain != p.refuted")
+    counts = found.groupBy("part", F.col("p.certain").cast("double").alias("label"), F.col("p.f").alias("f")).agg(F.count("*").alias("times")).sort("part", "label", "f")
+    folder = fresh_dir(spark, "personal-data-examples")
     try:
-        sizes = {r["label"]: r["count"] for r in rows.where("not check").groupBy("label").count().collect()}
-        if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 10:
+        # read back, as each of the many small jobs of a fit would carry the plan of the search along
+        counts.write.parquet(folder)
+        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spark.read.schema(counts.schema).parquet(folder).select("*", "f.*"))
+        sizes = rows.groupBy("part", "label").agg(F.sum("times").alias("times"), F.count("*").alias("rows")).collect()
+        count = lambda label, without: sum(r["times"] for r in sizes if r["label"] == label and r["part"] != without)
+        enough = lambda without: min(count(0.0, without), count(1.0, without)) >= 10
+        # Spark looks for splits in a sample of the rows if they are more than the square of the bins
+        bins = max(32, isqrt(sum(r["rows"] for r in sizes)) + 1)
+
+        def fit(without: int | None) -> Judge:
+            """Trees with ten examples or more in each leaf."""
+            least = 9.5 / (count(0.0, without) + count(1.0, without))
+            model = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=bins, featureSubsetStrategy="onethird", weightCol="times", minWeightFractionPerNode=least, seed=1)
+            return Judge(model.fit(rows if without is None else rows.where(F.col("part") != without)))
+
+        if not enough(None):
             return None
-        judge = Judge(GBTClassifier(maxIter=trees, maxDepth=3, featureSubsetStrategy="onethird", minInstancesPerNode=10, seed=1).fit(rows.where("not check")))
-        high = rows.where("check and label = 0").agg(F.percentile(judge.score(F.col("f")), F.lit(1 - false_share))).first()[0]
-        judge.threshold = max(0.0, high or 0.0)
+        apart = [k for k in range(parts) if enough(k)]
+        judge, *others = run_concurrently([partial(fit, k) for k in (None, *apart)])
+        scorers = dict(zip(apart, others))
+        score = F.coalesce(*[F.when(F.col("part") == k, scorers.get(k, judge).score(F.col("f"))) for k in range(parts)])
+        judge.threshold = max(0.0, rows.where("label = 0").agg(F.percentile(score, F.lit(1 - false_share), F.col("times"))).first()[0])
         return judge
     finally:
-        rows.unpersist()
+        remove_own_dir(spark, folder)
 
 
 def _kind(value: Column) -> Column:
@@ -252,19 +270,19 @@ def _accepted(judge: Judge) -> Column:
     return F.transform(first_apart(F.array_sort(placed)), lambda s: F.struct(s["rank"].alias("rank"), s["start"].alias("start"), (-s["back"]).alias("end")))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", max_docs: int = 20_000, false_share: float = 0.01, trees: int = 12) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", false_share: float = 0.01, trees: int = 12) -> DataFrame:
     """Add the certain finds of each text as arrays ``email``, ``ip``, ``card`` and ``phone``, and
     ``spans``: these and the proposals that the trees accept, as (kind, start, end) by kind and start.
 
     Places are code points, ends exclusive. Certain finds of one kind never overlap, those of two
     kinds may; an accepted proposal overlaps none. Null and empty texts have no spans. The trees are
-    fitted on about ``max_docs`` texts with something that resembles personal data; without enough
-    examples only the certain finds are returned. All texts are searched whole, row by row, without
-    a shuffle.
+    fitted on what resembles personal data in all texts; without enough examples only the certain finds
+    are returned. All texts are searched whole, row by row: once for the trees, which shuffles only
+    counts of equal examples, and once for the result.
     """
     body = F.coalesce(column(text).cast("string"), F.lit(""))
     kept = [column(c) for c in docs.columns if c not in (*KINDS, "spans", "_proposals", "_addresses", "_runs")]
-    judge = train_judge(docs, body, max_docs, false_share, trees)
+    judge = train_judge(docs, body, false_share, trees)
     found = search(docs, body, *kept)
     typed = lambda k: F.transform(k, lambda s: F.struct(F.lit(KINDS.index(k)).alias("rank"), s["start"].alias("start"), s["end"].alias("end")))
     everything = F.concat(*[typed(k) for k in KINDS], *([_accepted(judge)] if judge else []))

@@ -77,6 +77,16 @@ def test_common_disguised_data_is_found(spark):
         assert {tuple(s) for s in got[i].spans} - certain == ({want[i]} if want[i] else set()), text
 
 
+def test_trees_learn_from_every_text(spark):
+    """Invented addresses in 60,000 texts. Only 16 hold a look-alike, a made-up part number, and the trees
+    need ten."""
+    i = F.col("doc_id")
+    other = F.when(i == 5, "ann (at) example (dot) org").when(i % 3750 == 7, "x123456789b").otherwise("nobody")
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat(F.lit("write to joe"), i, F.lit("@example.org or "), other))
+    got = find_personal_data(docs).where((i == 5) | (i == 7)).orderBy(i).collect()
+    assert [[(s.kind, s.start) for s in r.spans] for r in got] == [[("email", 9), ("email", 29)], [("email", 9)]]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
