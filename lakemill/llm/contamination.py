op7_decontamination: compare windows before the join, so texts stay where they are

Symptom: the query shuffled more than it read, although its result holds no texts.
Evidence: at 0.51 GB it wrote and read 589 MB of shuffle, 568 MB of it whole documents sent to the join with their hits, where the words were compared. It took 464 CPU seconds a GB.
Fix: the words of a hit are compared in the scan that finds it, each window being hashed on its way and no longer in an array per text. The text is a column of its own in the join, so Spark drops it unless the caller selects it. Rows and hits meet by a 128-bit key instead of 64.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 498 -> 387 s, shuffle 0.72 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 3312 -> 2184 s, shuffle 7.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 102 -> 76 MB; with hot keys, at 0.6 GB of input CPU 295 -> 186 s, shuffle 0.22 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.llm import rows
 from lakemill.llm.rows import column
-from lakemill.operators.joins import bounded_broadcast
+from lakemill.operators.joins import bounded_broadcast, fits_broadcast
 
 #: What lies between words: all of ASCII but digits and letters, after lower-casing.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -23,12 +24,6 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(low, BETWEEN), ""), F.array().cast("array<string>"))
 
 
-def window_hashes(words: Column, width: int) -> Column:
-    """Hash of every run of ``width`` words, in order."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
-
-
 def benchmark_windows(benchmark: DataFrame, width: int, text: str, item_id: str) -> DataFrame:
     """Each distinct window of the benchmark with its hash, its words and the items that hold it. An
     item with fewer words than a window, but not none, is one window."""
@@ -38,6 +33,20 @@ def benchmark_windows(benchmark: DataFrame, width: int, text: str, item_id: str)
     return windows.groupBy("size", "window").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("window"))
 
 
+def benchmark_hits(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Places (``key``, ``at``, ``size``) of the texts' ``words`` that hold one of ``windows``, with its items."""
+    places = texts.select("*", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size")).where(F.size("words") >= F.col("size"))
+    places = places.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("at"))
+    window = F.slice("words", F.col("at") + 1, F.col("size"))
+    places = places.withColumn("hash", F.xxhash64(window))
+    hashes = windows.select("hash").distinct()
+    if fits_broadcast(hashes, HASH_SET_BYTES // HASH_BYTES):
+        met = places.join(F.broadcast(hashes), "hash", "left_semi")
+    else:  # places are shuffled without the words, which only those that are left get back
+        met = places.drop("words").join(hashes, "hash", "left_semi").join(texts.dropDuplicates(["key"]), "key")
+    return met.select("key", "at", "size", window.alias("window")).join(bounded_broadcast(windows.select("window", "items")), "window").drop("window")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, min_percent: int = 5,
                        text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Add what each text holds of the benchmark: ``n_words``, ``n_hit`` (words inside any benchmark
@@ -49,30 +58,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, m
     null item ids are left out of ``items``. Rows are judged one by one, also with equal or null ids.
 
     Only the distinct hashes of the benchmark's windows are broadcast, as a set of at most
-    HASH_SET_BYTES, so the texts' windows are scanned in place. The few that are found get the
-    words and items of their hash, are gathered under a key made of the whole row, and are compared
-    word for word with the text before they count. A larger set is joined by a shuffle.
+    HASH_SET_BYTES, so the texts' windows are scanned in place. The few that are found are compared
+    word for word with the benchmark's before they leave, and come back to their row under a key
+    made of all its columns. So a text is only shuffled if the caller wants it back. A larger set is
+    joined by a shuffle.
     """
     windows = benchmark_windows(benchmark, width, text, item_id)
     sizes = [r["size"] for r in windows.select("size").distinct().orderBy("size").collect()]  # at most ``width`` numbers
-    kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "hits", "contaminated")]
     hashable = [column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    keyed = docs.select(F.struct(*[column(c) for c in kept]).alias("row"), F.xxhash64(*hashable).alias("key"), column(text).alias("text"))
-    hashes = F.array(*[F.struct(F.lit(s).alias("size"), window_hashes(F.col("words"), s).alias("hashes")) for s in sizes]) if sizes else F.array().cast("array<struct<size:int,hashes:array<bigint>>>")
-    by_size = keyed.select("key", words_of(F.col("text")).alias("words")).select("key", F.explode(hashes).alias("of")).select("key", "of.size", F.posexplode("of.hashes").alias("at", "hash"))
-    hashes_only = bounded_broadcast(windows.select("hash").distinct(), HASH_SET_BYTES // HASH_BYTES)
-    found = by_size.join(hashes_only, "hash", "left_semi").join(bounded_broadcast(windows.select("size", "hash", "window", "items")), ["size", "hash"])
-    found = found.groupBy("key").agg(F.collect_set(F.struct("at", "size", "window", "items")).alias("found"))
-    joined = keyed.drop("text").join(found, "key", "left").withColumn("words", words_of(F.col(f"row.`{text}`"))).select(
-        "row", F.size("words").cast("long").alias("n_words"),
-        F.array_sort(F.filter(F.coalesce("found", F.array().cast(found.schema["found"].dataType)),
-                              lambda h: F.slice("words", h["at"] + 1, h["size"]) == h["window"])).alias("found"))
+    key = F.struct(F.xxhash64(*hashable).alias("first"), F.xxhash64(F.lit("second"), *hashable).alias("second"))  # 128 bits: rows don't share it by chance
+    words = words_of(column(text))
+    found = benchmark_hits(docs.select(key.alias("key"), words.alias("words")), windows, sizes or [width])
+    found = found.groupBy("key").agg(F.collect_set(F.struct("at", "size", "items")).alias("found"))
+    joined = rows.packed(docs, text, key=key, n_words=F.size(words).cast("long")).join(found, "key", "left").withColumn(
+        "found", F.array_sort(F.coalesce("found", F.array().cast(found.schema["found"].dataType))))
     # words covered by windows in order of their place: each adds what lies beyond the last end
     start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("hit"))
     covered = F.aggregate("found", start, lambda a, h: F.struct(
         F.greatest(a["end"], h["at"] + h["size"]).alias("end"),
         (a["hit"] + F.greatest(F.lit(0), h["at"] + h["size"] - F.greatest(a["end"], h["at"]))).alias("hit")), lambda a: a["hit"])
-    return joined.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], "n_words", covered.alias("n_hit"),
+    done = joined.select("row", "text", "n_words", covered.alias("n_hit"),
                          F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda h: h["items"])))).alias("items"),
-                         F.transform("found", lambda h: F.struct(h["at"].alias("at"), h["size"].alias("size"))).alias("hits"),
-                         ).withColumn("contaminated", F.expr(f"n_hit > 0 and 100 * n_hit >= {int(min_percent)} * n_words"))
+                         F.transform("found", lambda h: F.struct(h["at"].alias("at"), h["size"].alias("size"))).alias("hits"))
+    return rows.unpacked(done.withColumn("contaminated", F.expr(f"n_hit > 0 and 100 * n_hit >= {int(min_percent)} * n_words")), docs, text)

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from lakemill.llm import contamination
 from lakemill.llm.contamination import find_contamination
 from lakemill.operators.joins import bounded_broadcast
@@ -59,3 +61,25 @@ def test_large_benchmarks_send_hashes_alone(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert got == {i: (lambda w: (w[1], len(w[2]), w[3]))(expected(t, [(r.item_id, r.text) for r in items.collect()], 5)) for i, t in enumerate(texts)}
+
+
+def test_only_wanted_texts_are_shuffled(spark):
+    docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([("q", "a b")], "item_id string, text string")
+    plan = find_contamination(docs, items).select("doc_id", "n_words", "contaminated")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "doc_id:" in plan.schema().simpleString() and "text:" not in plan.schema().simpleString()
+
+
+@pytest.mark.parametrize("hash_set_bytes", [contamination.HASH_SET_BYTES, contamination.HASH_BYTES])
+def test_repeated_and_odd_rows(spark, monkeypatch, hash_set_bytes):
+    """Also with more hashes than may be sent to every task."""
+    monkeypatch.setattr(contamination, "HASH_SET_BYTES", hash_set_bytes)
+    items = [("q", "a b c d"), ("r", "c d e"), (None, "a b c"), ("s", "z")]
+    texts = ["x A b, c d e y", "x A b, c d e y", "a b c", None, None, "", "z z", "c d " * 20000 + "e"]
+    docs = spark.createDataFrame([(None if i % 3 else 1, t, {"m": 1}) for i, t in enumerate(texts)], "doc_id long, text string, `a.b` map<string,int>")
+    got = find_contamination(docs, spark.createDataFrame(items, "item_id string, text string"), 3)
+    assert got.columns == ["doc_id", "text", "a.b", "n_words", "n_hit", "items", "hits", "contaminated"]
+    want = [(None if i % 3 else 1, t, *(n, hit, [x for x in found if x != "null"], bad)) for i, t in enumerate(texts)
+            for n, hit, found, bad in [expected(t, [(item or "null", passage) for item, passage in items], 3)]]
+    assert sorted(((r.doc_id, r.text, r.n_words, r.n_hit, r["items"], r.contaminated) for r in got.collect()), key=str) == sorted(want, key=str)
