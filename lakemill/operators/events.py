@@ -116,11 +116,16 @@ def user_sessions(messages: DataFrame, gap_seconds: int = 1800, column: str = "v
 
     Messages with equal bytes are redeliveries and count once. Events without a user or a valid time
     text are left out; late ones count at their own time.
+
+    Messages are read before copies are dropped, so only the fields needed here are shuffled. A hash
+    of the bytes tells different messages apart that agree in these fields, user and second included.
     """
-    events = with_event_hour(parse_click_events(messages.select(column).distinct(), column)).where(F.col("user_id").isNotNull())
+    hashed = messages.select(column, F.xxhash64(column).alias("message"))
+    events = with_event_hour(parse_click_events(hashed, column, keep=["message"])).where(F.col("user_id").isNotNull())
     paid = F.col("action").eqNullSafe("checkout")
-    return merge_runs(events, ["user_id"], "event_ts", gap_seconds, start="session_start", end="session_end", sums={
-        "events": F.lit(1), "checkouts": paid.cast("int"), "spent": F.when(paid, F.col("price"))})
+    visits = events.select("user_id", "event_ts", paid.cast("int").alias("paid"), F.when(paid, F.col("price")).alias("price"), "message")
+    return merge_runs(visits, ["user_id"], "event_ts", gap_seconds, start="session_start", end="session_end", distinct=True, sums={
+        "events": F.lit(1), "checkouts": F.col("paid"), "spent": F.col("price")})
 
 
 def categorize_items(df: DataFrame, column: str = "item_id", name: str = "category") -> DataFrame:

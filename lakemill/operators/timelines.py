@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 
 
 def merge_runs(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int, sums: Mapping[str, Column],
-               maxima: Mapping[str, Column] | None = None, start: str = "start", end: str = "end") -> DataFrame:
+               maxima: Mapping[str, Column] | None = None, start: str = "start", end: str = "end", distinct: bool = False) -> DataFrame:
     """One row per run: rows of a key, in order of ``ts``, that follow each other by at most
     ``gap_seconds``. Gives the times of its first and last row, and ``sums`` and ``maxima`` over it.
 
     Rows may come in any order and however late. Rows without a time are left out; null keys are
     keys of their own. Rows within one period of the gap's length always belong together, so each
     key enters the window with at most one row per period.
+
+    With ``distinct``, rows that are equal in all columns count once. They have their key and period
+    in common, so the shuffle that brings these together serves for both.
     """
     maxima = maxima or {}
     gap = gap_seconds * 1_000_000
     micros = F.unix_micros(ts)
-    periods = df.where(F.col(ts).isNotNull()).groupBy(*keys, (micros - F.pmod(micros, F.lit(gap))).alias("__period")).agg(
+    timed = df.where(F.col(ts).isNotNull()).withColumn("__period", micros - F.pmod(micros, F.lit(gap)))
+    if distinct:
+        timed = timed.repartition(*keys, "__period").distinct()
+    periods = timed.groupBy(*keys, "__period").agg(
         F.min(ts).alias("__first"), F.max(ts).alias("__last"),
         *[F.sum(c).alias(n) for n, c in sums.items()], *[F.max(c).alias(n) for n, c in maxima.items()])
     in_time = Window.partitionBy(*keys).orderBy("__period")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lakemill.operators import events as click_ops
 from lakemill.operators import timelines
 from lakemill.plans import events, trips
 from tests.test_brute_force import SIZES, _parse_click, _table, _tables
@@ -117,3 +118,23 @@ def test_looking_back_follows_the_calendar(spark):
     got = timelines.look_back(spark.createDataFrame(rows, "k string, day int, v double"), ["k"], F.col("day"), {"week": ("v", 0, 6), "before": ("v", 7, 7)})
     assert sorted(map(tuple, got.collect())) == [("a", 1, 10.0, 10.0, None), ("a", 7, 20.0, 30.0, None), ("a", 8, 40.0, 60.0, 10.0), ("a", 20, None, None, None),
                                                  ("a", 27, 1.0, 1.0, None), ("b", 8, 5.0, 5.0, None)]
+
+
+def test_copies_of_messages_count_once_without_a_shuffle_of_their_own(spark):
+    # made-up clicks: copies, messages that differ only in a field that sessions don't use, and odd ones
+    click = '{"timestamp": "2025-01-01 10:00:00", "user_id": "u", "session_id": "%s", "action": "checkout", "price": 2.5}'
+    texts = [click % "s", click % "s", click % "t", '{"timestamp": "2025-01-01 10:00:00", "user_id": "u"}', '{"timestamp": "2025-01-01 10:30:00", "user_id": "u", "action": "checkout"}',
+             '{"timestamp": "2025-01-01 10:00:00", "user_id": null}', '{"timestamp": "10:00", "user_id": "u"}', "{", "", None, None]
+    messages = spark.createDataFrame([(None if t is None else bytearray(t.encode()),) for t in texts], "value binary").repartition(3)
+    got = click_ops.user_sessions(messages)
+    plan = click_ops.user_sessions(messages.coalesce(2))._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [("u", T0, at(30), 4, 3, 5.0)]
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert click_ops.user_sessions(messages.limit(0)).count() == 0
+
+
+def test_equal_rows_count_once_if_asked(spark):
+    rows = [("a", at(0), 1), ("a", at(0), 1), ("a", at(0), None), ("a", at(0), None), (None, at(0), 1), (None, at(0), 1), ("a", None, 1)]
+    df = spark.createDataFrame(rows, "user string, ts timestamp, v int")
+    runs = lambda **more: sorted(((r.user, r.n, r.v) for r in timelines.merge_runs(df, ["user"], "ts", 60, {"n": F.lit(1), "v": F.col("v")}, **more).collect()), key=str)
+    assert runs(distinct=True) == [("a", 2, 1), (None, 1, 1)] and runs() == [("a", 4, 2), (None, 2, 2)]
