@@ -142,7 +142,8 @@ class Routes:
         return told.groupBy("band", F.floor(F.col("source") / fan_out)).applyInArrow(give_back, "chunk int, source int, n long, total long, other long, numbers binary")
 
 
-def ask_all(docs: DataFrame, n: int, ask: Callable, answer: Callable, use: Callable, schema: StructType, fan_out: int | None = None) -> DataFrame:
+def ask_all(docs: DataFrame, n: int, ask: Callable, answer: Callable, use: Callable, schema: StructType, fan_out: int | None = None,
+            questions: DataFrame | None = None) -> DataFrame:
     """Run the three steps over ``docs``, which has an int column ``chunk`` from 0 to ``n`` - 1.
 
     ``ask(table)`` gives the sorted distinct 64-bit keys of a chunk and a number for each.
@@ -150,6 +151,9 @@ def ask_all(docs: DataFrame, n: int, ask: Callable, answer: Callable, use: Calla
     number for each key, and two totals that every chunk gets from every shard.
     ``use(table, answers, totals)`` gets the numbers in the order of the keys asked, and the sums
     of the totals over all shards, and gives the result rows as an Arrow table.
+
+    ``ask`` reads the rows of ``questions``, if given, instead of those of ``docs``: a narrower table
+    with the same chunks, so that the texts are shuffled for the last step only.
     """
     routes = Routes(n, fan_out or FAN_OUT)
     nothing = to_arrow_schema(schema).empty_table()
@@ -161,5 +165,5 @@ def ask_all(docs: DataFrame, n: int, ask: Callable, answer: Callable, use: Calla
         numbers = [unpack(v.as_buffer(), size) for size, v in zip(told["n"].to_pylist(), told["numbers"])]
         return use(table, np.concatenate(numbers), (sum(told["total"].to_pylist()), sum(told["other"].to_pylist())))
 
-    told = routes.answer(routes.ask(docs, ask), answer)
+    told = routes.answer(routes.ask(docs if questions is None else questions, ask), answer)
     return docs.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(uses, schema)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakemill.llm import exchange, rows
-from lakemill.llm.tokens import Texts, cut_out, mix, span_hashes
+from lakemill.llm.tokens import Texts, cut_out, mix, parts, span_hashes
 
 
 class PerfectHash:
@@ -97,15 +98,15 @@ class Lines:
             self.keyed, starts, ends = self.keyed[long], starts[long], ends[long]
         self.keys = span_hashes(texts.data, starts, ends)
 
-    def document_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct keys in order, and the number of documents of the chunk that hold each."""
-        order = np.argsort(self.keys, kind="stable")
-        keys, docs = self.keys[order], self.doc[self.keyed[order]]
+    def by_document(self) -> pa.Array:
+        """The distinct keys of each text."""
+        docs = self.doc[self.keyed]
+        order = np.lexsort((self.keys, docs))
+        keys, docs = self.keys[order], docs[order]
         new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        once = new.copy()
-        once[1:] |= docs[1:] != docs[:-1]
-        return keys[new], np.add.reduceat(once, np.flatnonzero(new), dtype=np.int64) if len(keys) else np.empty(0, np.int64)
+        new[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
+        ends = np.cumsum(np.bincount(docs[new], minlength=len(self.texts)))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(keys[new].view(np.int64)))
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text",
@@ -118,13 +119,19 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
     counts as one empty line and comes back empty. An empty table gives an empty one.
 
     Lines are never joined with documents: each shard of the key space holds the counts of its
-    lines in arrays behind a minimal perfect hash, and the documents' chunks probe the arrays.
+    lines in arrays behind a minimal perfect hash, and the documents' chunks probe the arrays. Keys
+    are taken where the texts are read, so these are shuffled once, to meet the counts.
     """
     n = exchange.chunk_count(docs, text, chunk_bytes)
     chunks = rows.packed(docs, text, chunk=rows.spread_chunk(docs, n))
 
+    def keys_of(batches):
+        for batch in batches:
+            for part in parts(batch, size=2 << 20):
+                yield pa.RecordBatch.from_arrays([part["chunk"], Lines(part, min_chars).by_document()], ["chunk", "keys"])
+
     def ask(table):
-        return Lines(table, min_chars).document_counts()
+        return np.unique(pc.list_flatten(table["keys"]).to_numpy().view(np.uint64), return_counts=True)
 
     def answer(keys, values, _):
         return LineCounts(keys, values)(keys), 0, 0
@@ -143,5 +150,6 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
                          "n_lines": pa.array(lines.number, pa.int64()),
                          "n_dropped": pa.array(np.bincount(lines.doc, drop, len(table)).astype(np.int64))})
 
+    keys = chunks.select("chunk", "text").mapInArrow(keys_of, "chunk int, keys array<long>")
     schema = StructType([chunks.schema["row"], StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    return rows.unpacked(exchange.ask_all(chunks, n, ask, answer, use, schema), docs, text)
+    return rows.unpacked(exchange.ask_all(chunks, n, ask, answer, use, schema, questions=keys), docs, text)

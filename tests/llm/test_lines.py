@@ -39,6 +39,21 @@ def test_empty_table(spark):
     assert lines.drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i % 3 or None, t) for i, t in enumerate(["a\nb", "a\nb", "a\na", "", None])], "doc_id long, text string")
+    done = lines.drop_shared_lines(docs, 3, chunk_bytes=4)
+    plan = done._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "FlatMapCoGroupsInArrow":
+        plan = plan.children().head()
+    assert "text" in plan.left().schema().simpleString()
+    asked = plan.right()
+    while asked.nodeName() != "MapInArrow":  # all that is shuffled on the way to the counts
+        assert "text" not in asked.schema().simpleString()
+        asked = asked.children().head()
+    assert sorted(((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in done.collect()), key=str) == sorted(
+        [(None, "b", 2, 1), (1, "b", 2, 1), (2, "", 2, 2), (None, "", 1, 0), (1, "", 1, 0)], key=str)
+
+
 def test_perfect_hash_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 64, 20000, dtype=np.uint64))
     index = lines.PerfectHash(keys)
